@@ -18,9 +18,15 @@ from clickfunnel.plans.common import (
     ORDERED_RUN,
     SHOP_FUNNEL,
     TIMED_RUN,
+    decoded_events_sql,
     decoded_timed_sessions,
+    funnel_counts_sql,
+    like_prefix_sql,
     out_dir,
     run_sessions,
+    sql_text,
+    step_times_sql,
+    timed_reached_sql,
 )
 from clickfunnel.sources import storage
 
@@ -192,3 +198,98 @@ def step_gap_distribution(spark: SparkSession, folder: str, steps: Sequence[str]
     rows = funnel.in_date_range(_stored_run(spark, folder, "timed_paths", TIMED_RUN), *FIRST_HALF)
     return reports.step_gap_distribution(rows.select(decode_timed_path(F.col("events")).alias("events")), steps)
 
+
+
+# Reference SQL (DuckDB) for the funnel jobs.
+def _range(run_id: int, start: str, end: str) -> str:
+    return f"run_id = {int(run_id)} AND event_dt BETWEEN DATE '{start}' AND DATE '{end}'"
+
+
+def _ordered_sql(run_id: int, start: str, end: str, steps, group: str = "") -> str:
+    sel = funnel_counts_sql(lambda k: f"events LIKE {like_prefix_sql(steps, k)}", len(steps))
+    head = f"SELECT {group + ', ' if group else ''}{sel} FROM session_paths WHERE {_range(run_id, start, end)}"
+    return head + (f" GROUP BY {group}" if group else "")
+
+
+def _timed_rows_sql(run_id: int, start: str, end: str, steps, extra: str = "") -> str:
+    return (
+        f"SELECT {extra + ', ' if extra else ''}{step_times_sql('d', steps)} FROM "
+        f"(SELECT {extra + ', ' if extra else ''}{decoded_events_sql('events')} AS d FROM timed_paths "
+        f"WHERE {_range(run_id, start, end)})"
+    )
+
+
+def _timed_sql(run_id: int, start: str, end: str, steps, gap: int = st.DEFAULT_MAX_GAP_MINUTES, group: str = "") -> str:
+    sel = funnel_counts_sql(lambda k: timed_reached_sql(k, gap), len(steps))
+    rows = _timed_rows_sql(run_id, start, end, steps, extra=group)
+    return f"SELECT {group + ', ' if group else ''}{sel} FROM ({rows})" + (f" GROUP BY {group}" if group else "")
+
+
+ORDERED_FUNNEL_SQL = _ordered_sql(ORDERED_RUN, *FIRST_HALF, SHOP_FUNNEL)
+TIMED_FUNNEL_SQL = _timed_sql(TIMED_RUN, *FIRST_HALF, SHOP_FUNNEL)
+ONE_DAY_GAP_FUNNEL_SQL = _timed_sql(1714618800000, "2024-04-15", "2024-04-30", SHOP_FUNNEL, gap=1440)
+FRAGMENT_FUNNEL_SQL = _ordered_sql(ORDERED_RUN, *FIRST_HALF, FRAGMENT_FUNNEL)
+EMPTY_RANGE_FUNNELS_SQL = (
+    f"SELECT 'ordered' AS job, * FROM ({_ordered_sql(1714528800000, '2024-06-01', '2024-06-30', SHOP_FUNNEL)}) "
+    f"UNION ALL SELECT 'timed' AS job, * FROM ({_timed_sql(1714618800000, '2024-06-01', '2024-06-30', SHOP_FUNNEL)})"
+)
+ORDERED_FUNNEL_BY_DAY_SQL = _ordered_sql(ORDERED_RUN, *FIRST_HALF, SHOP_FUNNEL, group="event_dt")
+TIMED_FUNNEL_BY_DAY_SQL = _timed_sql(TIMED_RUN, *FIRST_HALF, SHOP_FUNNEL, group="event_dt")
+
+ORDERED_DEPTH_SQL = (
+    "SELECT user_id, session_id, CAST("
+    + " + ".join(f"(CASE WHEN events LIKE {like_prefix_sql(SHOP_FUNNEL, k)} THEN 1 ELSE 0 END)" for k in range(1, 4))
+    + f" AS INTEGER) AS depth FROM (SELECT DISTINCT user_id, session_id, events FROM session_paths WHERE run_id = {ORDERED_RUN})"
+)
+TIMED_DEPTH_SQL = (
+    "SELECT user_id, session_id, CAST("
+    + " + ".join(f"(CASE WHEN {timed_reached_sql(k, 30)} THEN 1 ELSE 0 END)" for k in range(1, 4))
+    + f" AS INTEGER) AS depth FROM (SELECT user_id, session_id, {step_times_sql('d', SHOP_FUNNEL)} FROM "
+    f"(SELECT DISTINCT ON (user_id, session_id) user_id, session_id, {decoded_events_sql('events')} AS d "
+    f"FROM timed_paths WHERE run_id = {TIMED_RUN}))"
+)
+_TIMED_SESSION_TIMES = (
+    f"SELECT user_id, session_id, {step_times_sql('d', SHOP_FUNNEL)} FROM "
+    f"(SELECT DISTINCT ON (user_id, session_id) user_id, session_id, {decoded_events_sql('events')} AS d "
+    f"FROM timed_paths WHERE run_id = {TIMED_RUN})"
+)
+STEP_LAST_SEEN_SQL = f"WITH t AS ({_TIMED_SESSION_TIMES}) " + " UNION ALL ".join(
+    f"SELECT user_id, session_id, {k} AS step_index, {sql_text(s)} AS step, t{k} AS last_ts FROM t"
+    for k, s in enumerate(SHOP_FUNNEL, 1)
+)
+STEP_GAP_MINUTES_SQL = f"WITH t AS ({_TIMED_SESSION_TIMES}) " + " UNION ALL ".join(
+    f"SELECT user_id, session_id, {k} AS step_index, CAST(trunc(date_diff('second', t{k - 1}, t{k}) / 60.0) AS BIGINT) "
+    f"AS gap_minutes FROM t"
+    for k in range(2, 4)
+)
+STEP_GAP_HISTOGRAM_SQL = f"WITH t AS ({_timed_rows_sql(TIMED_RUN, *FIRST_HALF, SHOP_FUNNEL)}) " + " UNION ALL ".join(
+    f"SELECT {k} AS step_index, CAST(trunc(date_diff('second', t{k - 1}, t{k}) / 60.0) AS BIGINT) AS gap_minutes, "
+    f"CAST(count(*) AS BIGINT) AS sessions FROM t WHERE t{k - 1} IS NOT NULL AND t{k} IS NOT NULL GROUP BY 1, 2"
+    for k in range(2, 4)
+)
+DISTINCT_USER_FUNNEL_SQL = (
+    "SELECT CAST(count(DISTINCT user_id) AS BIGINT) AS total_users, "
+    + ", ".join(
+        f"CASE WHEN count(*) > 0 THEN CAST(count(DISTINCT CASE WHEN events LIKE {like_prefix_sql(SHOP_FUNNEL, k)} "
+        f"THEN user_id END) AS BIGINT) END AS users_step{k}"
+        for k in range(1, 4)
+    )
+    + f" FROM session_paths WHERE {_range(ORDERED_RUN, *FIRST_HALF)}"
+)
+DROP_OFF_SQL = f"WITH f AS ({ORDERED_FUNNEL_SQL}) " + " UNION ALL ".join(
+    f"SELECT {k} AS step_index, {sql_text(s)} AS step, funnel_step{k} AS reached, {prev} AS previous, "
+    f"{prev} - funnel_step{k} AS dropped, CASE WHEN {prev} > 0 THEN funnel_step{k} / {prev} END AS rate FROM f"
+    for k, s, prev in [(k, s, "total_events" if k == 1 else f"funnel_step{k - 1}") for k, s in enumerate(SHOP_FUNNEL, 1)]
+)
+CURRENT_SESSIONS_FUNNEL_SQL = (
+    "SELECT "
+    + funnel_counts_sql(lambda k: f"events LIKE {like_prefix_sql(SHOP_FUNNEL, k)}", 3)
+    + " FROM (SELECT DISTINCT run_id, user_id, session_id, event_dt, events FROM session_paths "
+    "QUALIFY run_id = max(run_id) OVER (PARTITION BY user_id, session_id)) "
+    "WHERE event_dt BETWEEN DATE '2024-03-01' AND DATE '2024-04-30'"
+)
+FUNNEL_CSV_LINE_SQL = (
+    "SELECT concat_ws(',', total_events, coalesce(CAST(funnel_step1 AS VARCHAR), ''), "
+    "coalesce(CAST(funnel_step2 AS VARCHAR), ''), coalesce(CAST(funnel_step3 AS VARCHAR), '')) AS line "
+    f"FROM ({ORDERED_FUNNEL_SQL})"
+)

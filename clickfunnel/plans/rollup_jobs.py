@@ -8,7 +8,18 @@ from pyspark.sql import functions as F
 from clickfunnel.functions import paths as pt
 from clickfunnel.operators import funnel, ingest, sessions
 from clickfunnel.operators.sessions import KEY
-from clickfunnel.plans.common import FIRST_HALF, ORDERED_RUN, SHOP_FUNNEL, good_log_events, out_dir
+from clickfunnel.plans.common import (
+    FACT_EVENTS_CTE,
+    FIRST_HALF,
+    LOG_LINES_CTE,
+    ORDERED_RUN,
+    SHOP_FUNNEL,
+    decoded_events_sql,
+    funnel_counts_sql,
+    good_log_events,
+    like_prefix_sql,
+    out_dir,
+)
 from clickfunnel.sources import logs, storage, tables
 
 ARRIVAL_WEEK_GLOB = "raw/2024-04-1[0-4]/*/*.log.gz"
@@ -162,3 +173,79 @@ def filter_date_range(
 ) -> DataFrame:
     """Sessions of a stored run whose start date lies in the range."""
     return funnel.in_date_range(tables.session_paths(spark, folder, run_id), start, end)
+
+
+# Reference SQL (DuckDB) for the rollup jobs.
+def _rollup_sql(source: str, bounds: str = "second", timed: bool = False, where: str = "") -> str:
+    lo, hi = "min(event_ts)", "max(event_ts)"
+    if bounds == "day":
+        lo, hi = f"CAST(CAST({lo} AS DATE) AS TIMESTAMP)", f"CAST(CAST({hi} AS DATE) AS TIMESTAMP)"
+    path = (
+        "list({'event_ts': event_ts, 'event': event} ORDER BY event_ts, event)"
+        if timed
+        else "string_agg(event, ',' ORDER BY event_ts, event)"
+    )
+    return (
+        f"SELECT user_id, session_id, CAST(min(event_ts) AS DATE) AS event_dt, {lo} AS session_min_ts, "
+        f"{hi} AS session_max_ts, {path} AS events FROM {source} {where} GROUP BY user_id, session_id"
+    )
+
+
+_WITH_LINES = "WITH " + LOG_LINES_CTE
+_WITH_FACTS = "WITH " + FACT_EVENTS_CTE
+
+SESSION_ROLLUP_SQL = _WITH_LINES + _rollup_sql("good_lines")
+SESSION_ROLLUP_DAY_BOUNDS_SQL = _WITH_LINES + _rollup_sql("good_lines", bounds="day")
+TIMED_SESSION_ROLLUP_SQL = _WITH_LINES + _rollup_sql("good_lines", timed=True)
+SESSION_BOUNDS_SQL = _WITH_LINES + (
+    "SELECT user_id, session_id, CAST(min(event_ts) AS DATE) AS event_dt, min(event_ts) AS session_min_ts, "
+    "max(event_ts) AS session_max_ts, CAST(count(*) AS BIGINT) AS n_events FROM good_lines GROUP BY user_id, session_id"
+)
+ARRIVAL_WEEK_ROLLUP_SQL = _WITH_LINES + _rollup_sql(
+    "good_lines", where=r"WHERE regexp_full_match(file_name, 'raw/2024-04-1[0-4]/[^/]*/[^/]*\.log\.gz')"
+)
+FACT_SESSION_ROLLUP_SQL = _WITH_FACTS + _rollup_sql("fact_events")
+FACT_TIMED_ROLLUP_SQL = _WITH_FACTS + _rollup_sql("fact_events", timed=True)
+FACT_TIMED_PATH_TEXT_SQL = _WITH_FACTS + (
+    "SELECT user_id, session_id, string_agg('[' || strftime(event_ts, '%Y-%m-%d %H:%M:%S') || ',' || event || ']', ',' "
+    "ORDER BY event_ts, event) AS events_text FROM fact_events GROUP BY user_id, session_id"
+)
+DECODED_TIMED_PATHS_SQL = (
+    f"SELECT DISTINCT ON (run_id, user_id, session_id) run_id, user_id, session_id, {decoded_events_sql('events')} AS events "
+    "FROM timed_paths"
+)
+LOGS_TO_FUNNEL_SQL = _WITH_LINES + (
+    f", s AS ({_rollup_sql('good_lines')}) SELECT "
+    + funnel_counts_sql(lambda k: f"events LIKE {like_prefix_sql(SHOP_FUNNEL, k)}", len(SHOP_FUNNEL))
+    + " FROM s WHERE event_dt BETWEEN DATE '2024-04-08' AND DATE '2024-04-14'"
+)
+STORED_RUN_SQL = (
+    "SELECT run_id, user_id, session_id, event_dt, session_min_ts, session_max_ts, events FROM session_paths "
+    "WHERE run_id = 1713751200000"
+)
+LATEST_RUN_SESSIONS_SQL = (
+    "SELECT DISTINCT run_id, user_id, session_id, event_dt, session_min_ts, session_max_ts, events FROM session_paths "
+    "QUALIFY run_id = max(run_id) OVER (PARTITION BY user_id, session_id)"
+)
+MERGED_TIMED_SESSIONS_SQL = f"""
+WITH rows AS (SELECT DISTINCT ON (run_id, user_id, session_id) run_id, user_id, session_id, events FROM timed_paths),
+pieces AS (SELECT run_id, user_id, session_id, unnest({decoded_events_sql('events')}) AS e FROM rows),
+per_row AS (
+  SELECT run_id, user_id, session_id, e.event_ts AS event_ts, e.event AS event, count(*) AS n
+  FROM pieces WHERE e.event_ts IS NOT NULL GROUP BY ALL
+),
+per_key AS (SELECT user_id, session_id, event_ts, event, max(n) AS n FROM per_row GROUP BY user_id, session_id, event_ts, event),
+copies AS (SELECT user_id, session_id, event_ts, event FROM per_key, range(n))
+SELECT user_id, session_id, CAST(min(event_ts) AS DATE) AS event_dt, min(event_ts) AS session_min_ts,
+       max(event_ts) AS session_max_ts, list({{'event_ts': event_ts, 'event': event}} ORDER BY event_ts, event) AS events
+FROM copies GROUP BY user_id, session_id
+"""
+SORTED_SESSION_POSITIONS_SQL = """
+SELECT user_id, session_id, session_min_ts,
+       CAST(row_number() OVER (ORDER BY session_min_ts, events, user_id, session_id) AS BIGINT) AS pos
+FROM (SELECT DISTINCT user_id, session_id, session_min_ts, events FROM timed_paths WHERE run_id = 1713236400000)
+"""
+DATE_RANGE_SESSIONS_SQL = (
+    "SELECT * FROM session_paths WHERE run_id = 1713146400000 "
+    "AND event_dt BETWEEN DATE '2024-04-01' AND DATE '2024-04-14'"
+)
