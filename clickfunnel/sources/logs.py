@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINES_SCHEMA = "file_name string, line_no bigint, value string"
@@ -29,6 +29,19 @@ def _root_uri(spark: SparkSession, root: str) -> str:
     return str(fs.makeQualified(p).toUri().toString()).rstrip("/") + "/"
 
 
+def _root_path(spark: SparkSession, root: str) -> str:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(p).toUri().getPath()).rstrip("/") + "/"
+
+
+def relative_file_name(file_path: Column, root_path: str) -> Column:
+    """Path of a scanned file relative to the scanned root, from ``_metadata.file_path``."""
+    no_scheme = F.regexp_replace(file_path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.substr(no_scheme, F.lit(len(root_path) + 1))
+
+
 def read_logs(spark: SparkSession, root: str, pattern: str = "**") -> DataFrame:
     """Read log files under ``root`` matching the Hadoop glob ``pattern``.
 
@@ -52,7 +65,7 @@ def read_logs(spark: SparkSession, root: str, pattern: str = "**") -> DataFrame:
     by_file = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(by_file), F.lit(0)))
     return raw.join(splits.select("_path", "_split", "_first", "_offset"), ["_path", "_split"]).select(
-        F.expr(f"substr(_path, {len(base) + 1})").alias("file_name"),
+        relative_file_name(F.col("_path"), _root_path(spark, root)).alias("file_name"),
         (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
         F.col("value"),
     )
