@@ -5,10 +5,10 @@ path matches ``'%' s1 '%' ... '%' sk '%'``, where ``%`` is any text, ``_`` any o
 character and every other character (backslash included) is literal.
 
 A multi-``%`` LIKE is a backtracking regex, which is slow on long paths. Since
-each prefix pattern is a chain of ``%``-separated fragments, the leftmost match
-of each fragment after the end of the previous one decides the whole match, so
-fragments without ``_`` are found with chained ``position`` calls, linear in the
-path length. From the first step holding ``_`` on, the exact LIKE is used.
+each prefix pattern is a chain of ``%``-separated fragments of fixed width, the
+leftmost match of each fragment after the end of the previous one decides the
+whole match, so the steps are matched by a chain of leftmost searches, linear
+in the path length, and all prefixes are decided in one pass.
 
 Timed funnels use whole tokens: t(s) is the latest time of an event whose token
 equals s, and step k is reached when t(s1)..t(sk) exist and every consecutive gap,
@@ -17,6 +17,7 @@ in whole minutes truncated toward zero, lies in [0, max_gap].
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -52,45 +53,30 @@ def _fragments(step: str) -> list[str]:
     return [f for f in step.split("%") if f]
 
 
-def _greedy_depth(events: Column, frags: Column) -> Column:
-    """Number of leading steps found in order by leftmost literal search.
-
-    ``frags`` is ``array<array<string>>``: the ``%``-free fragments of each step.
-    """
-    init = F.struct(F.lit(1).alias("pos"), F.lit(0).alias("depth"), F.lit(True).alias("alive"))
-
-    def find(p: Column, f: Column) -> Column:
-        at = F.position(f, events, p)
-        return F.when((p > 0) & (at > 0), at + F.length(f)).otherwise(F.lit(0))
-
-    def merge(acc: Column, step_frags: Column) -> Column:
-        p = F.aggregate(step_frags, acc["pos"], find)
-        ok = acc["alive"] & (p > 0)
-        return F.when(ok, F.struct(p.alias("pos"), (acc["depth"] + 1).alias("depth"), F.lit(True).alias("alive"))).otherwise(
-            F.struct(acc["pos"].alias("pos"), acc["depth"].alias("depth"), F.lit(False).alias("alive"))
-        )
-
-    return F.aggregate(frags, init, merge)["depth"]
+def fragment_regex(fragment: str) -> str:
+    """Java regex matching ``fragment`` (``_`` as any one character) and the rest of the text."""
+    body = "".join("." if c == "_" else ("\\" + c if c in string.punctuation else c) for c in fragment)
+    return "(?s)" + body + ".*"
 
 
 def ordered_depth(events: Column, steps: Sequence[str]) -> Column:
-    """Largest k such that ``events`` matches the LIKE prefix pattern of step k."""
+    """Largest k such that ``events`` matches the LIKE prefix pattern of step k.
+
+    The text after each fragment's leftmost match is carried to the next
+    fragment; a missing fragment turns the rest to null, which ends the chain.
+    Each fragment pattern is a literal, so it is compiled once per task.
+    """
     steps = check_steps(steps)
-    first_u = next((i for i, s in enumerate(steps) if "_" in s), len(steps))
-    literal = steps[:first_u]
-    if literal:
-        frags = F.array(*[F.array(*[F.lit(f) for f in _fragments(s)]).cast("array<string>") for s in literal])
-        depth = _greedy_depth(events, frags)
-    else:
-        depth = F.lit(0)
-    if first_u < len(steps):
-        # Prefix matches are nested, so the matching LIKE prefixes count the extra depth.
-        extra = sum(
-            (F.when(events.like(prefix_pattern(steps, k)), 1).otherwise(0) for k in range(first_u + 1, len(steps) + 1)),
-            F.lit(0),
-        )
-        depth = F.when(depth >= first_u, F.lit(first_u) + extra).otherwise(depth)
-    return depth.cast("int")
+    rest = events
+    reached = []
+    for s in steps:
+        for f in _fragments(s):
+            rest = F.substr(F.regexp_substr(rest, F.lit(fragment_regex(f))), F.lit(len(f) + 1))
+        reached.append(rest.isNotNull())
+    depth = F.lit(0)
+    for k, ok in enumerate(reached, start=1):
+        depth = F.when(ok, F.lit(k)).otherwise(depth)
+    return F.when(events.isNotNull(), depth).cast("int")
 
 
 def ordered_depth_dynamic(events: Column, steps: Column) -> Column:
