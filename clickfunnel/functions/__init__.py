@@ -6,9 +6,9 @@ from clickfunnel.functions.fields import (
     event_date,
     event_token,
     field,
+    split_fields,
     file_arrival_date,
     parse_event_time,
-    split_fields,
     truncate_to_second,
 )
 from clickfunnel.functions.paths import (
@@ -43,6 +43,7 @@ __all__ = [
     "event_date",
     "event_token",
     "field",
+    "split_fields",
     "file_arrival_date",
     "gap_minutes",
     "last_seen",
@@ -52,7 +53,6 @@ __all__ = [
     "path_text",
     "prefix_pattern",
     "sorted_events",
-    "split_fields",
     "step_times",
     "timed_depth",
     "timed_depth_from_times",

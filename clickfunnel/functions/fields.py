@@ -8,8 +8,6 @@ the executors that scan the text.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,12 +36,12 @@ REASON_BAD_TIME = "bad_time"
 def split_fields(value: Column, sep: str = SEPARATOR) -> Column:
     """Split a line at every ``sep`` and drop trailing empty fields.
 
-    A blank line, or one made only of separators, gives an empty array.
+    A blank line, or one made only of separators, gives an empty array. The
+    separator is a single literal character, so the split needs no regex.
     """
-    esc = re.escape(sep)
-    trimmed = F.regexp_replace(value, f"(?:{esc})+\\z", "")
+    trimmed = F.rtrim(value, F.lit(sep))
     return F.when(trimmed == F.lit(""), F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, esc, -1)
+        F.split(trimmed, "\\" + sep, -1)
     )
 
 

@@ -79,33 +79,37 @@ def ordered_depth(events: Column, steps: Sequence[str]) -> Column:
     return F.when(events.isNotNull(), depth).cast("int")
 
 
+def fragment_regex_column(fragment: Column) -> Column:
+    """:func:`fragment_regex` without the trailing ``.*``, built from a fragment column."""
+    escaped = F.regexp_replace(fragment, r"([^\p{Alnum}_\s])", r"\\$1")
+    return F.concat(F.lit("(?s)"), F.replace(escaped, F.lit("_"), F.lit(".")))
+
+
 def ordered_depth_dynamic(events: Column, steps: Column) -> Column:
-    """:func:`ordered_depth` for a step list held in an ``array<string>`` column."""
-    first_u = F.array_position(F.transform(steps, lambda s: F.contains(s, F.lit("_"))), True)
-    escaped = F.transform(steps, lambda s: F.replace(s, F.lit("\\"), F.lit("\\\\")))
-    info = F.transform(
-        steps,
-        lambda s, i: F.struct(
-            F.filter(F.split(s, "%", -1), lambda f: f != F.lit("")).alias("frags"),
-            ((first_u > 0) & (i + 1 >= first_u)).alias("use_like"),
-            F.concat(F.lit("%"), F.array_join(F.slice(escaped, 1, i + 1), "%"), F.lit("%")).alias("pattern"),
-        ),
-    )
+    """:func:`ordered_depth` for a step list held in an ``array<string>`` column.
+
+    Literal fragments are found with ``position``; a fragment holding ``_`` is
+    found with a regex search from the current position. Rows sharing a step
+    list reuse the compiled regex, so callers should keep such rows together.
+    """
+    frags = F.transform(steps, lambda s: F.filter(F.split(s, "%", -1), lambda f: f != F.lit("")))
     init = F.struct(F.lit(1).alias("pos"), F.lit(0).alias("depth"), F.lit(True).alias("alive"))
 
     def find(p: Column, f: Column) -> Column:
-        at = F.position(f, events, p)
-        return F.when((p > 0) & (at > 0), at + F.length(f)).otherwise(F.lit(0))
-
-    def merge(acc: Column, st: Column) -> Column:
-        p = F.aggregate(st["frags"], acc["pos"], find)
-        ok = acc["alive"] & F.when(st["use_like"], F.like(events, st["pattern"])).otherwise(p > 0)
-        new_pos = F.when(st["use_like"], acc["pos"]).otherwise(p)
-        return F.when(ok, F.struct(new_pos.alias("pos"), (acc["depth"] + 1).alias("depth"), F.lit(True).alias("alive"))).otherwise(
+        n = F.length(f)
+        literal = F.nullif(F.position(f, events, p), F.lit(0)) + n
+        wild = F.nullif(F.regexp_instr(F.substr(events, p), fragment_regex_column(f)), F.lit(0)) + p - 1 + n
+        found = F.when(F.contains(f, F.lit("_")), wild).otherwise(literal)
+        return F.when(p > 0, F.coalesce(found, F.lit(0))).otherwise(F.lit(0))
+
+    def merge(acc: Column, step_frags: Column) -> Column:
+        p = F.aggregate(step_frags, acc["pos"], find)
+        ok = acc["alive"] & (p > 0)
+        return F.when(ok, F.struct(p.alias("pos"), (acc["depth"] + 1).alias("depth"), F.lit(True).alias("alive"))).otherwise(
             F.struct(acc["pos"].alias("pos"), acc["depth"].alias("depth"), F.lit(False).alias("alive"))
         )
 
-    return F.aggregate(info, init, merge)["depth"].cast("int")
+    return F.when(events.isNotNull(), F.aggregate(frags, init, merge)["depth"]).cast("int")
 
 
 def _as_steps(steps: Sequence[str] | Column) -> Column:

@@ -23,17 +23,12 @@ EVENT_COLUMNS = ["event_dt", "session_id", "user_id", "event_ts", "event"]
 EVENT_SCHEMA = "event_dt date, session_id string, user_id string, event_ts timestamp_ntz, event string"
 
 
-def split_line(value: Column) -> Column:
-    return fl.split_fields(value)
-
-
 def parse_log_fields(lines: DataFrame) -> DataFrame:
     """Per line: field count, ``ok`` (enough fields) and the six named fields.
 
     Keeps every input column; the six fields are null on short lines.
     """
-    arr = split_line(F.col("value"))
-    parsed = lines.withColumn("_f", arr)
+    parsed = lines.withColumn("_f", fl.split_fields(F.col("value")))
     n = F.size(F.col("_f")).cast("int")
     ok = n >= fl.MIN_FIELDS
 
@@ -73,19 +68,30 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, projected to ``columns``, in one pass.
+
+    Each row yields itself or nothing. Unlike a filter, this is not pushed below
+    the projection that parses the line (or below a repartition feeding it), so
+    the parse is evaluated once per line, on the tasks that hold the line.
+    """
+    kept = F.when(condition, F.array(F.struct(*[F.col(c) for c in columns])))
+    return df.select(F.inline(kept))
+
+
 def good_events(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Event rows of the good lines; bad lines are skipped.
 
     ``keep`` names extra input columns to carry along (for example ``file_name``).
     """
     p = parse_lines(lines)
-    return p.where(F.col("reason").isNull()).select(*EVENT_COLUMNS, *(keep or []))
+    return rows_where(p, F.col("reason").isNull(), [*EVENT_COLUMNS, *(keep or [])])
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Quarantine rows: each bad input row with its ``reason``."""
     p = parse_lines(lines)
-    return p.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason")
+    return rows_where(p, F.col("reason").isNotNull(), ["file_name", "line_no", "value", "reason"])
 
 
 def events_or_fail(lines: DataFrame) -> DataFrame:

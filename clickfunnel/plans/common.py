@@ -25,9 +25,14 @@ def out_dir(spark: SparkSession, name: str, given: str | None) -> str:
     return given or storage.new_scratch_dir(spark, name)
 
 
+def log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored raw log lines, spread over at least one task per core for parsing."""
+    return tables.spread(tables.log_lines(spark, folder))
+
+
 def good_log_events(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
     """Good lines of ``log_lines`` as event rows."""
-    return ingest.good_events(tables.log_lines(spark, folder), keep=keep)
+    return ingest.good_events(log_lines(spark, folder), keep=keep)
 
 
 def run_sessions(spark: SparkSession, folder: str, run_id: int) -> DataFrame:

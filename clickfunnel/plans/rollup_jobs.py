@@ -18,6 +18,7 @@ from clickfunnel.plans.common import (
     funnel_counts_sql,
     good_log_events,
     like_prefix_sql,
+    log_lines,
     out_dir,
 )
 from clickfunnel.sources import logs, storage, tables
@@ -61,7 +62,7 @@ def session_rollup_glob(
     spark: SparkSession, folder: str, pattern: str = ARRIVAL_WEEK_GLOB, root: str | None = None
 ) -> DataFrame:
     """Session rollup over only the log files whose name matches ``pattern``."""
-    lines = logs.select_files(tables.log_lines(spark, folder), pattern)
+    lines = logs.select_files(log_lines(spark, folder), pattern)
     rows = sessions.rollup_sessions(ingest.good_events(lines))
     return _store_run(spark, rows, "session-rollup-glob", root)
 
