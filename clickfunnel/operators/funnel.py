@@ -148,3 +148,18 @@ def drop_off(funnel_row: DataFrame, steps: Sequence[str]) -> DataFrame:
         (F.col("previous") - F.col("reached")).cast("bigint").alias("dropped"),
         F.when(F.col("previous") > 0, F.col("reached") / F.col("previous")).cast("double").alias("rate"),
     )
+
+
+def conversion_minutes_by_day(
+    timed_rows: DataFrame, steps: Sequence[str], max_gap_minutes: int = st.DEFAULT_MAX_GAP_MINUTES
+) -> DataFrame:
+    """Sessions per (start date, whole minutes from the first to the last step) among completed funnels.
+
+    ``timed_rows`` holds ``event_dt`` and decoded ``events``. A session counts
+    when it passes every step under the gap rule of the timed funnel.
+    """
+    steps = st.check_steps(steps)
+    t = timed_rows.select("event_dt", st.step_times(F.col("events"), steps).alias("_t"))
+    done = t.where(st.timed_depth_from_times(F.col("_t"), max_gap_minutes) == len(steps))
+    minutes = st.gap_minutes(F.col("_t")[0], F.col("_t")[len(steps) - 1]).cast("bigint")
+    return done.groupBy("event_dt", minutes.alias("minutes_to_convert")).agg(F.count(F.lit(1)).alias("sessions"))

@@ -217,3 +217,9 @@ def frequent_sequences(sessions: DataFrame, min_share: float = 0.02, max_len: in
     triples = mid.join(c, [*KEY, "c"]).where(F.col("c_last") > F.col("b_at"))
     f3 = triples.groupBy("a", "b", "c").agg(F.count(F.lit(1)).alias("sessions")).where(F.col("sessions") >= min_support)
     return out.unionByName(f3.select(F.array("a", "b", "c").alias("steps"), F.lit(3).alias("n_steps"), "sessions"))
+
+
+def session_length_histogram(events: DataFrame) -> DataFrame:
+    """Sessions per (start date, number of events); repeated events count."""
+    b = session_bounds(events)
+    return b.groupBy("event_dt", "n_events").agg(F.count(F.lit(1)).alias("sessions"))

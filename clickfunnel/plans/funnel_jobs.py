@@ -193,6 +193,16 @@ def sink_funnel_csv(spark: SparkSession, folder: str, report_dir: str | None = N
     return storage.read_text_lines(spark, base)
 
 
+def funnel_time_to_convert(
+    spark: SparkSession, folder: str, run_id: int = TIMED_RUN, start: str = FIRST_HALF[0], end: str = FIRST_HALF[1],
+    steps: Sequence[str] = SHOP_FUNNEL,
+) -> DataFrame:
+    """Minutes from the first to the last step of completed timed funnels, per start date."""
+    rows = funnel.in_date_range(_stored_run(spark, folder, "timed_paths", run_id), start, end)
+    decoded = rows.select("event_dt", decode_timed_path(F.col("events")).alias("events"))
+    return funnel.conversion_minutes_by_day(decoded, steps)
+
+
 def step_gap_distribution(spark: SparkSession, folder: str, steps: Sequence[str] = SHOP_FUNNEL) -> DataFrame:
     """Histogram of whole-minute gaps between consecutive funnel steps."""
     rows = funnel.in_date_range(_stored_run(spark, folder, "timed_paths", TIMED_RUN), *FIRST_HALF)
@@ -293,3 +303,13 @@ FUNNEL_CSV_LINE_SQL = (
     "coalesce(CAST(funnel_step2 AS VARCHAR), ''), coalesce(CAST(funnel_step3 AS VARCHAR), '')) AS line "
     f"FROM ({ORDERED_FUNNEL_SQL})"
 )
+CONVERSION_MINUTES_SQL = (
+    f"SELECT event_dt, CAST(trunc(date_diff('second', t1, t3) / 60.0) AS BIGINT) AS minutes_to_convert, "
+    f"CAST(count(*) AS BIGINT) AS sessions FROM ({_timed_rows_sql(TIMED_RUN, *FIRST_HALF, SHOP_FUNNEL, extra='event_dt')}) "
+    f"WHERE {timed_reached_sql(3, 30)} GROUP BY 1, 2"
+)
+MERGED_TIMED_FUNNEL_SQL = (
+    "SELECT " + funnel_counts_sql(lambda k: timed_reached_sql(k, 30), len(SHOP_FUNNEL))
+    + f" FROM (SELECT {step_times_sql('events', SHOP_FUNNEL)} FROM ({rollup_jobs.MERGED_TIMED_SESSIONS_SQL}) "
+    "WHERE event_dt BETWEEN DATE '2024-04-01' AND DATE '2024-04-30')"
+)

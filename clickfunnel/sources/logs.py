@@ -19,8 +19,14 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickfunnel.sources.storage import scratch_root
+
 LINES_SCHEMA = "file_name string, line_no bigint, value string"
 
+# The per-split summary (one row of about 100 bytes per file split) is broadcast
+# up to this many splits; beyond it the lines are joined to it with a shuffle.
+BROADCAST_MAX_SPLITS = 2_000_000
+
 
 def _root_uri(spark: SparkSession, root: str) -> str:
     jvm = spark.sparkContext._jvm
@@ -63,8 +69,14 @@ def read_logs(spark: SparkSession, root: str, pattern: str = "**") -> DataFrame:
     )
     splits = raw.groupBy("_path", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     by_file = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(by_file), F.lit(0)))
-    return raw.join(splits.select("_path", "_split", "_first", "_offset"), ["_path", "_split"]).select(
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(by_file), F.lit(0))).select(
+        "_path", "_split", "_first", "_offset"
+    )
+    scratch_root(spark)
+    splits = splits.checkpoint(eager=True)
+    if splits.count() <= BROADCAST_MAX_SPLITS:
+        splits = F.broadcast(splits)
+    return raw.join(splits, ["_path", "_split"]).select(
         relative_file_name(F.col("_path"), _root_path(spark, root)).alias("file_name"),
         (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
         F.col("value"),
