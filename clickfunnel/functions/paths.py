@@ -50,6 +50,24 @@ def encode_timed_path(timed: Column) -> Column:
     )
 
 
+def path_pieces(text: Column) -> Column:
+    """The ``time,token`` pieces of timed path text, in string order."""
+    inner = F.regexp_replace(F.regexp_replace(text, r"\A\[", ""), r"\]\z", "")
+    return F.split(inner, r"\],\[", -1)
+
+
+def piece_token(p: Column) -> Column:
+    """Token of a piece: everything after its first comma."""
+    comma = F.instr(p, ",")
+    return F.when(comma > 0, F.substr(p, comma + 1)).otherwise(F.lit(""))
+
+
+def piece_time(p: Column) -> Column:
+    """Time of a piece: the text before its first comma, fractions dropped, null when invalid."""
+    comma = F.instr(p, ",")
+    return parse_full_time(F.when(comma > 0, F.substring(p, F.lit(1), comma - 1)).otherwise(p))
+
+
 def decode_timed_path(text: Column) -> Column:
     """Parse timed path text back into an array of (event_ts, event), one per piece.
 
@@ -57,16 +75,14 @@ def decode_timed_path(text: Column) -> Column:
     ``],[``. A piece's time is the text before its first ``,`` (fractions dropped,
     null when not a real date and time); its token is everything after that comma.
     """
-    inner = F.regexp_replace(F.regexp_replace(text, r"\A\[", ""), r"\]\z", "")
-    pieces = F.split(inner, r"\],\[", -1)
+    return F.transform(
+        path_pieces(text), lambda p: F.struct(piece_time(p).alias("event_ts"), piece_token(p).alias("event"))
+    )
 
-    def piece(p: Column) -> Column:
-        comma = F.instr(p, ",")
-        time_text = F.when(comma > 0, F.substring(p, F.lit(1), comma - 1)).otherwise(p)
-        token = F.when(comma > 0, F.substr(p, comma + 1)).otherwise(F.lit(""))
-        return F.struct(parse_full_time(time_text).alias("event_ts"), token.alias("event"))
 
-    return F.transform(pieces, piece)
+def last_seen_in_text(text_pieces: Column, step: Column) -> Column:
+    """Latest valid time of a piece whose token equals ``step``; only those pieces are parsed."""
+    return F.array_max(F.transform(F.filter(text_pieces, lambda p: piece_token(p) == step), piece_time))
 
 
 def last_seen(timed: Column, step: Column) -> Column:

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickfunnel.functions.paths import last_seen
+from clickfunnel.functions.paths import last_seen, last_seen_in_text, path_pieces
 
 DEFAULT_MAX_GAP_MINUTES = 30
 
@@ -127,6 +127,15 @@ def step_times(timed: Column, steps: Sequence[str] | Column) -> Column:
     return F.transform(_as_steps(steps), lambda s: last_seen(timed, s))
 
 
+def step_times_from_text(text: Column, steps: Sequence[str] | Column) -> Column:
+    """:func:`step_times` straight from timed path text, parsing only the step tokens' times."""
+    steps_col = _as_steps(steps)
+    # Split the text once and share the pieces among all steps.
+    return F.transform(
+        F.array(path_pieces(text)), lambda pieces: F.transform(steps_col, lambda s: last_seen_in_text(pieces, s))
+    )[0]
+
+
 def gap_minutes(earlier: Column, later: Column) -> Column:
     """Whole minutes from ``earlier`` to ``later``, truncated toward zero."""
     return F.timestamp_diff("MINUTE", earlier, later)

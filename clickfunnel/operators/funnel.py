@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickfunnel.functions import steps as st
-from clickfunnel.functions.paths import decode_timed_path
 
 
 def _date(value: str | dt.date, name: str) -> dt.date:
@@ -59,8 +58,10 @@ def with_timed_depth(sessions: DataFrame, steps: Sequence[str], max_gap_minutes:
     """Timed depth of rows whose ``events`` is timed path text or an array."""
     ev = F.col("events")
     if dict(sessions.dtypes)["events"] == "string":
-        ev = decode_timed_path(ev)
-    return sessions.withColumn("depth", st.timed_depth(ev, steps, max_gap_minutes))
+        times = st.step_times_from_text(ev, steps)
+    else:
+        times = st.step_times(ev, steps)
+    return sessions.withColumn("depth", st.timed_depth_from_times(times, max_gap_minutes))
 
 
 def ordered_funnel(sessions: DataFrame, steps: Sequence[str], start, end) -> DataFrame:

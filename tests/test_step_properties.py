@@ -81,3 +81,23 @@ def test_timed_depth_matches_model(spark, rows, steps, gap):
     df = spark.createDataFrame([([{"event_ts": t, "event": e} for t, e in r],) for r in rows], f"events {TIMED_PATH_TYPE}")
     got = [r.d for r in df.select(st.timed_depth(F.col("events"), steps, gap).alias("d")).collect()]
     assert got == [timed_model(r, steps, gap) for r in rows]
+
+
+piece_times = S.sampled_from(["2024-04-01 10:00:00", "2024-04-01 10:31:00.250", "2024-03-32 10:00:00", "2024-04-01", "x"])
+piece_tokens = S.sampled_from(["a", "b", "a,b", "c]", "b "])
+
+
+@settings(max_examples=25, deadline=None)
+@given(paths=S.lists(S.lists(S.tuples(piece_times, piece_tokens), min_size=1, max_size=6), min_size=1, max_size=8))
+def test_times_from_text_equal_decoded_times(spark, paths):
+    from clickfunnel.functions.paths import decode_timed_path
+
+    texts = [",".join(f"[{t},{e}]" for t, e in p) for p in paths]
+    df = spark.createDataFrame([(t,) for t in texts], "events string")
+    steps = ["a", "b", "c]"]
+    rows = df.select(
+        st.step_times_from_text(F.col("events"), steps).alias("fast"),
+        st.step_times(decode_timed_path(F.col("events")), steps).alias("slow"),
+    ).collect()
+    for r in rows:
+        assert r.fast == r.slow
