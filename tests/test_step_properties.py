@@ -10,7 +10,7 @@ from hypothesis import strategies as S
 from pyspark.sql import functions as F
 
 from clickfunnel.functions import steps as st
-from clickfunnel.functions.paths import TIMED_PATH_TYPE
+from clickfunnel.functions.paths import TIMED_PATH_TYPE, decode_timed_path
 
 ALPHABET = "ab:%_\\,"
 
@@ -90,8 +90,6 @@ piece_tokens = S.sampled_from(["a", "b", "a,b", "c]", "b "])
 @settings(max_examples=25, deadline=None)
 @given(paths=S.lists(S.lists(S.tuples(piece_times, piece_tokens), min_size=1, max_size=6), min_size=1, max_size=8))
 def test_times_from_text_equal_decoded_times(spark, paths):
-    from clickfunnel.functions.paths import decode_timed_path
-
     texts = [",".join(f"[{t},{e}]" for t, e in p) for p in paths]
     df = spark.createDataFrame([(t,) for t in texts], "events string")
     steps = ["a", "b", "c]"]
