@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickfunnel.functions import times
+
 # Field separator of the collector logs.
 SEPARATOR = "|"
 
@@ -78,7 +80,7 @@ def event_date(ts: Column) -> Column:
 
 def truncate_to_second(ts: Column) -> Column:
     """Drop the fraction of a timestamp, keeping TIMESTAMP_NTZ."""
-    return F.date_trunc("second", ts).cast("timestamp_ntz")
+    return times.truncate_to_second(ts)
 
 
 def file_arrival_date(file_name: Column) -> Column:

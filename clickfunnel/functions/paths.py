@@ -14,12 +14,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickfunnel.functions.fields import parse_full_time
+from clickfunnel.functions.times import time_text
 
 TIMED_EVENT_TYPE = "struct<event_ts:timestamp_ntz,event:string>"
 TIMED_PATH_TYPE = f"array<{TIMED_EVENT_TYPE}>"
 
 PATH_SEPARATOR = ","
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def timed_event(ts: Column, event: Column) -> Column:
@@ -43,7 +43,7 @@ def encode_timed_path(timed: Column) -> Column:
         F.transform(
             timed,
             lambda e: F.concat(
-                F.lit("["), F.date_format(e["event_ts"], TIME_FORMAT), F.lit(","), e["event"], F.lit("]")
+                F.lit("["), time_text(e["event_ts"]), F.lit(","), e["event"], F.lit("]")
             ),
         ),
         PATH_SEPARATOR,

@@ -24,6 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickfunnel.functions.paths import last_seen, last_seen_in_text, path_pieces
+from clickfunnel.functions.times import whole_minutes_between
 
 DEFAULT_MAX_GAP_MINUTES = 30
 
@@ -138,7 +139,7 @@ def step_times_from_text(text: Column, steps: Sequence[str] | Column) -> Column:
 
 def gap_minutes(earlier: Column, later: Column) -> Column:
     """Whole minutes from ``earlier`` to ``later``, truncated toward zero."""
-    return F.timestamp_diff("MINUTE", earlier, later)
+    return whole_minutes_between(earlier, later)
 
 
 def timed_depth_from_times(times: Column, max_gap: int | Column = DEFAULT_MAX_GAP_MINUTES) -> Column:

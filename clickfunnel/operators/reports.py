@@ -8,7 +8,6 @@ one-row-per-slice summary is ordered per session to stitch the slices.
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 from collections.abc import Sequence
 
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clickfunnel.functions import steps as st
 from clickfunnel.functions.fields import file_arrival_date
+from clickfunnel.functions.times import MICROS_PER_SECOND, epoch_micros, whole_seconds_between
 from clickfunnel.operators.sessions import KEY, session_bounds
 
 
@@ -26,7 +26,7 @@ def token_counts_daily(events: DataFrame) -> DataFrame:
 
 
 def _duration_s() -> F.Column:
-    return F.timestamp_diff("SECOND", F.col("session_min_ts"), F.col("session_max_ts"))
+    return whole_seconds_between(F.col("session_min_ts"), F.col("session_max_ts"))
 
 
 def session_stats_daily(events: DataFrame) -> DataFrame:
@@ -75,8 +75,7 @@ def token_transitions(events: DataFrame, slice_seconds: int = 60) -> DataFrame:
     transition across each slice border joins the last event of one slice to the
     first of the next non-empty one, found over the per-slice summary.
     """
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
-    ev = events.withColumn("_slice", F.floor(F.timestamp_diff("SECOND", epoch, F.col("event_ts")) / F.lit(slice_seconds)))
+    ev = events.withColumn("_slice", F.floor(epoch_micros(F.col("event_ts")) / F.lit(slice_seconds * MICROS_PER_SECOND)))
     in_slice = Window.partitionBy(*KEY, "_slice").orderBy("event_ts", "event")
     inner = (
         ev.select(*KEY, "_slice", "event", F.lead("event").over(in_slice).alias("_next"))

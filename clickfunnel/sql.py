@@ -15,6 +15,19 @@ from clickfunnel.functions.steps import DEFAULT_MAX_GAP_MINUTES, check_steps, pr
 
 TIMED_FUNNEL_FUNCTION = "timed_funnel_passed"
 
+
+def _micros_sql(ts: str) -> str:
+    """Zone-free microseconds since 1970-01-01 of a TIMESTAMP_NTZ expression."""
+    return (
+        f"unix_micros(make_timestamp(year({ts}), month({ts}), day({ts}), hour({ts}), minute({ts}), "
+        f"date_part('SECOND', {ts}), 'UTC'))"
+    )
+
+
+def _minutes_sql(earlier: str, later: str) -> str:
+    """Whole minutes between two TIMESTAMP_NTZ expressions, truncated toward zero."""
+    return f"(({_micros_sql(later)} - {_micros_sql(earlier)}) div 60000000)"
+
 # Body of the SQL function: 1 when a timed path text passes every listed step
 # (last time of each exact token, gap in whole minutes within the limit), else 0.
 TIMED_FUNNEL_FUNCTION_SQL = f"""
@@ -34,7 +47,7 @@ RETURN CASE WHEN path IS NULL OR steps IS NULL THEN NULL ELSE
         named_struct('depth', 0, 'alive', true, 'prev', CAST(NULL AS TIMESTAMP_NTZ)),
         (acc, cur) -> CASE
           WHEN acc.alive AND cur IS NOT NULL
-               AND (acc.depth = 0 OR timestampdiff(MINUTE, acc.prev, cur) BETWEEN 0 AND {DEFAULT_MAX_GAP_MINUTES})
+               AND (acc.depth = 0 OR {_minutes_sql("acc.prev", "cur")} BETWEEN 0 AND {DEFAULT_MAX_GAP_MINUTES})
           THEN named_struct('depth', acc.depth + 1, 'alive', true, 'prev', cur)
           ELSE named_struct('depth', acc.depth, 'alive', false, 'prev', acc.prev) END
       ).depth = size(split(steps, ',', -1)) THEN 1 ELSE 0 END

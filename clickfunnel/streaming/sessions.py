@@ -30,6 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickfunnel.functions import paths as pt
 from clickfunnel.functions import steps as st
+from clickfunnel.functions.times import epoch_micros
 from clickfunnel.operators import sessions
 from clickfunnel.operators.sessions import KEY, SESSION_COLUMNS
 from clickfunnel.sources import storage
@@ -121,10 +122,7 @@ def _track_session(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
 
 def session_changes(lines: DataFrame) -> DataFrame:
     """Streaming: per touched session, its new and previous (date, path)."""
-    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
-    events = parsed_events_with_quality(lines).select(
-        *KEY, F.timestamp_diff("MICROSECOND", epoch, F.col("event_ts")).alias("ts_us"), "event"
-    )
+    events = parsed_events_with_quality(lines).select(*KEY, epoch_micros(F.col("event_ts")).alias("ts_us"), "event")
     return events.groupBy(*KEY).applyInPandasWithState(
         _track_session, _CHANGE_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )

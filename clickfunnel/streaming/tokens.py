@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickfunnel.functions.times import as_instant, truncate_to_hour
 from clickfunnel.streaming.ingest import parsed_events_with_quality
 
 DEFAULT_LATENESS = "6 hours"
@@ -20,17 +21,14 @@ DEFAULT_LATENESS = "6 hours"
 
 def hourly_token_counts(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Streaming counts of (event hour, token), finalized by the watermark."""
-    events = parsed_events_with_quality(lines).select(F.col("event_ts").cast("timestamp").alias("event_time"), "event")
+    events = parsed_events_with_quality(lines).select(
+        as_instant(F.col("event_ts")).alias("event_time"), truncate_to_hour(F.col("event_ts")).alias("hour_start"), "event"
+    )
     return (
         events.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 hour").alias("hour"), "event")
+        .groupBy(F.window("event_time", "1 hour").alias("hour"), "hour_start", "event")
         .agg(F.count(F.lit(1)).alias("n"))
-        .select(
-            F.col("hour.start").cast("timestamp_ntz").alias("hour_start"),
-            F.col("hour.end").cast("timestamp_ntz").alias("hour_end"),
-            "event",
-            "n",
-        )
+        .select("hour_start", "event", "n")
     )
 
 
