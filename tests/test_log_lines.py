@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from builders import lines_df, log_line
 from clickfunnel.operators import ingest
+from clickfunnel.plans.ingest_jobs import ingest_events
+from clickfunnel.sources import storage
 
 
 def parse(spark, values):
@@ -55,8 +59,6 @@ def test_tokens_verbatim(spark):
 
 
 def test_strict_ingest_fails_without_leaving_a_table(spark, tmp_path):
-    from clickfunnel.sources import storage
-
     bad = lines_df(spark, [log_line("u1", "2016-11-19 10:00:00", "shop:view:product", "s"), "short|line"])
     target = str(tmp_path / "events")
     try:
@@ -67,3 +69,11 @@ def test_strict_ingest_fails_without_leaving_a_table(spark, tmp_path):
     assert raised
     assert not (tmp_path / "events").exists()
     assert [p.name for p in tmp_path.iterdir()] == []
+
+
+def test_strict_ingest_job_fails_on_stored_lines_and_writes_nothing(spark, small, tmp_path):
+    target = tmp_path / "events"
+    with pytest.raises(Exception, match="bad log line"):
+        ingest_events(spark, small, target=str(target))
+    assert not target.exists()
+    assert list(tmp_path.iterdir()) == []
