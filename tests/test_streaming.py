@@ -5,7 +5,7 @@ from __future__ import annotations
 import gzip
 import time
 
-from builders import FUNNEL, GOLDEN, log_line
+from builders import FUNNEL, GOLDEN, golden_lines, log_line
 from clickfunnel.operators import funnel, ingest, sessions
 from clickfunnel.streaming import ingest as stream_ingest
 from clickfunnel.streaming import sessions as stream_sessions
@@ -57,8 +57,6 @@ def test_session_and_funnel_streams_match_batch(spark, tmp_path):
     q = stream_sessions.start_session_rollup(log_line_stream(spark, landing, max_files_per_trigger=4), sink, ckpt, available_now=True)
     q.awaitTermination()
     current = stream_sessions.read_current_sessions(spark, sink)
-    from builders import golden_lines
-
     batch = sessions.rollup_sessions(ingest.good_events(golden_lines(spark)))
     assert sorted(map(tuple, current.collect())) == sorted(map(tuple, batch.select(*current.columns).collect()))
 
