@@ -42,12 +42,16 @@ def test_ingest_stream_restarts_exactly_once(spark, tmp_path):
     q = stream_ingest.start_event_ingest(log_line_stream(spark, str(tmp_path / "landing"), max_files_per_trigger=3), table, ckpt)
     wait_batches(q, 2)
     q.stop()
+    seen = stream_ingest.batch_quality(q)
+    assert seen and all(b["lines"] > 0 for b in seen)
     # A re-delivered file adds nothing.
     write_golden_files(tmp_path / "landing", with_bad=False)
     q = stream_ingest.start_event_ingest(log_line_stream(spark, str(tmp_path / "landing")), table, ckpt, available_now=True)
     q.awaitTermination()
+    quality = stream_ingest.batch_quality(q)
     got = stream_ingest.read_event_table(spark, table)
     assert got.count() == sum(len(e) for _, _, e, _, _ in GOLDEN)
+    assert all(b["bad_lines"] <= b["lines"] for b in quality)
 
 
 def test_session_and_funnel_streams_match_batch(spark, tmp_path):
