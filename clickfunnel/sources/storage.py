@@ -62,15 +62,17 @@ def scratch_root(spark: SparkSession) -> str:
     folder; on a cluster the folder must be configured, since a machine-local
     path would not be visible to the executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master or ""
+        master = sc.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
         root = tempfile.mkdtemp(prefix="clickfunnel-")
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -110,21 +112,13 @@ def write_partitioned(
     try:
         writer.mode("errorifexists").parquet(staging)
         if path_exists(spark, path):
-            if mode != "overwrite":
-                raise FileExistsError(f"path already exists: {path}")
-            writer_target_delete(spark, path)
+            raise FileExistsError(f"path was created by another writer meanwhile: {path}")
         _rename(spark, staging, path)
     finally:
         _delete_own(spark, staging)
     return path
 
 
-def writer_target_delete(spark: SparkSession, path: str) -> None:
-    """Remove a table that an overwrite-mode write is replacing."""
-    fs, p = _fs_path(spark, path)
-    fs.delete(p, True)
-
-
 def new_run_id(spark: SparkSession, root: str) -> int:
     """Epoch milliseconds of now, bumped past any run already under ``root``."""
     run_id = int(time.time() * 1000)
