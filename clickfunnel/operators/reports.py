@@ -18,6 +18,7 @@ from clickfunnel.functions import steps as st
 from clickfunnel.functions.fields import file_arrival_date
 from clickfunnel.functions.times import MICROS_PER_SECOND, epoch_micros, whole_seconds_between
 from clickfunnel.operators.sessions import KEY, session_bounds
+from clickfunnel.sources.storage import scratch_root
 
 
 def token_counts_daily(events: DataFrame) -> DataFrame:
@@ -184,6 +185,7 @@ def frequent_sequences(sessions: DataFrame, min_share: float = 0.02, max_len: in
     """
     if max_len < 1 or max_len > 3:
         raise ValueError("max_len must be 1, 2 or 3")
+    scratch_root(sessions.sparkSession)
     sid = sessions.select(*KEY, "events")
     n = sid.count()
     min_support = max(1, math.ceil(min_share * n))

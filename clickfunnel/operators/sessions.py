@@ -92,13 +92,15 @@ def session_bounds(events: DataFrame) -> DataFrame:
 def sort_for_write(timed_sessions: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Lay timed sessions out so each written date file is sorted by start, then path text.
 
-    User and session id break the remaining ties, so the order is total.
+    User and session id break the remaining ties, so the order is total. Rows
+    whose ``events`` is already stored text are ordered by that text.
 
     Range partitioning on (date, start, path) splits a busy day over several
     tasks; each task sorts its slice, and the sort leads with the partition
     column, so the partitioned writer keeps the order in every file.
     """
-    keyed = timed_sessions.withColumn("_order_text", pt.encode_timed_path(F.col("events")))
+    events_text = F.col("events") if dict(timed_sessions.dtypes)["events"] == "string" else pt.encode_timed_path(F.col("events"))
+    keyed = timed_sessions.withColumn("_order_text", events_text)
     order = ["event_dt", "session_min_ts", "_order_text", "user_id", "session_id"]
     n = num_partitions or int(timed_sessions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return keyed.repartitionByRange(n, *order).sortWithinPartitions(*order).drop("_order_text")

@@ -160,9 +160,16 @@ def merge_split_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.merge_timed_pieces(rows).withColumn("events", F.col("events").cast(pt.TIMED_PATH_TYPE))
 
 
-def sessions_sorted(spark: SparkSession, folder: str, run_id: int = 1713236400000) -> DataFrame:
-    """Position of each timed session of a run in start-then-path order."""
+def sessions_sorted(spark: SparkSession, folder: str, run_id: int = 1713236400000, root: str | None = None) -> DataFrame:
+    """Position of each timed session of a run in start-then-path order.
+
+    The run's sessions are also written, partitioned by date, with every file in
+    that order.
+    """
     rows = tables.timed_paths(spark, folder, run_id).dropDuplicates(KEY)
+    storage.write_run(
+        sessions.sort_for_write(rows.select(*sessions.SESSION_COLUMNS)), out_dir(spark, "sorted-sessions", root)
+    )
     ordered = sessions.with_global_position(
         rows.select(*KEY, "session_min_ts", "events"), ["session_min_ts", "events", "user_id", "session_id"]
     )
