@@ -5,11 +5,10 @@ from __future__ import annotations
 import contextlib
 import io
 
-from clickfunnel.operators import ingest, sessions
+from clickfunnel.operators import funnel, ingest, sessions
 from clickfunnel.plans import funnel_jobs
 from clickfunnel.plans.common import SHOP_FUNNEL
-from clickfunnel.operators import funnel
-from clickfunnel.sources import tables
+from clickfunnel.sources import storage, tables
 
 
 def plan_text(df) -> str:
@@ -53,3 +52,12 @@ def test_rollup_shuffles_once_on_the_session_key(spark, small):
 def test_bounds_are_combinable(spark, small):
     plan = plan_text(sessions.session_bounds(ingest.good_events(tables.log_lines(spark, small))))
     assert plan.count("HashAggregate") >= 2 and plan.count("Exchange") == 1
+
+
+def test_funnel_over_a_written_run_prunes_date_partitions(spark, small, tmp_path):
+    rows = sessions.rollup_sessions(ingest.good_events(tables.log_lines(spark, small)))
+    run_id = storage.write_run(rows, str(tmp_path / "runs"))
+    stored = storage.read_run(spark, str(tmp_path / "runs"), run_id)
+    plan = plan_text(funnel.ordered_funnel(stored, SHOP_FUNNEL, "2024-04-08", "2024-04-14"))
+    assert "PartitionFilters: [isnotnull(event_dt" in plan and "event_dt#" in plan
+    assert "ReadSchema: struct<events:string>" in plan
