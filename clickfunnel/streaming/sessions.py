@@ -6,7 +6,9 @@ it arrives. The rollup is Spark's stateful streaming aggregation keyed on
 the state of the sessions it touches. Changed sessions are upserted into a
 log-structured sink: every batch writes the new versions of its sessions into
 its own ``batch_id=<n>`` folder (rewritten whole if the batch is replayed), and
-the current table is each session's row from its highest batch.
+the current table is each session's row from its highest batch. Every few
+batches a snapshot of the current rows is written, so readers combine the
+latest snapshot with the batches after it.
 
 The per-day funnel needs each changed session's previous version as well, so a
 pandas stateful operator keeps every session's events in the state store and
@@ -60,17 +62,75 @@ def session_updates(lines: DataFrame) -> DataFrame:
     )
 
 
-def _write_batch(rows: DataFrame, sink: str, batch_id: int) -> None:
+BASE_FOLDER = "_base"
+DEFAULT_COMPACT_EVERY = 20
+
+
+def _batch_ids(spark: SparkSession, sink: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in storage.list_dirs(spark, sink) if n.startswith(f"{BATCH_COLUMN}="))
+
+
+def _latest_base(spark: SparkSession, sink: str) -> int | None:
+    base = f"{sink.rstrip('/')}/{BASE_FOLDER}"
+    done = [
+        int(n.split("=", 1)[1])
+        for n in storage.list_dirs(spark, base)
+        if n.startswith("upto=") and storage.path_exists(spark, f"{base}/{n}/_SUCCESS")
+    ]
+    return max(done) if done else None
+
+
+def _versions(spark: SparkSession, sink: str, upto: int | None = None) -> DataFrame | None:
+    """Session rows of the latest snapshot and of every batch after it (up to ``upto``)."""
+    sink = sink.rstrip("/")
+    base_id = _latest_base(spark, sink)
+    parts = []
+    if base_id is not None:
+        parts.append(spark.read.parquet(f"{sink}/{BASE_FOLDER}/upto={base_id}").withColumn(BATCH_COLUMN, F.lit(base_id)))
+    later = [b for b in _batch_ids(spark, sink) if (base_id is None or b > base_id) and (upto is None or b <= upto)]
+    if later:
+        batches = spark.read.parquet(sink).where(F.col(BATCH_COLUMN).isin(later))
+        parts.append(batches.select(*SESSION_COLUMNS, F.col(BATCH_COLUMN).cast("int")))
+    if not parts:
+        return None
+    out = parts[0].select(*SESSION_COLUMNS, F.col(BATCH_COLUMN).cast("int"))
+    for p in parts[1:]:
+        out = out.unionByName(p.select(*SESSION_COLUMNS, F.col(BATCH_COLUMN).cast("int")))
+    return out
+
+
+def compact_sessions(spark: SparkSession, sink: str, upto: int) -> None:
+    """Write each session's latest row as of batch ``upto`` as a snapshot readers start from."""
+    rows = _versions(spark, sink, upto)
+    if rows is None:
+        return
+    current = sessions.latest_version(rows, BATCH_COLUMN).select(*SESSION_COLUMNS)
+    current.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/{BASE_FOLDER}/upto={int(upto)}")
+
+
+def _write_batch(rows: DataFrame, sink: str, batch_id: int, compact_every: int) -> None:
     rows.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact_sessions(rows.sparkSession, sink, batch_id)
 
 
-def start_session_rollup(lines: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Start maintaining session rows from a line stream, upserting into ``sink``."""
+def start_session_rollup(
+    lines: DataFrame,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = False,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
+) -> StreamingQuery:
+    """Start maintaining session rows from a line stream, upserting into ``sink``.
+
+    Every ``compact_every`` batches the current rows are written as a snapshot,
+    so reading the sink never needs more than that many batch folders.
+    """
     writer = (
         session_updates(lines)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: _write_batch(df, sink, batch_id))
+        .foreachBatch(lambda df, batch_id: _write_batch(df, sink, batch_id, compact_every))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -79,10 +139,10 @@ def start_session_rollup(lines: DataFrame, sink: str, checkpoint: str, available
 
 def read_current_sessions(spark: SparkSession, sink: str) -> DataFrame:
     """Each session's latest row from an upsert sink."""
-    versions = spark.read.parquet(sink)
-    return sessions.latest_version(versions.select(*SESSION_COLUMNS, BATCH_COLUMN), BATCH_COLUMN).select(
-        *SESSION_COLUMNS
-    )
+    rows = _versions(spark, sink)
+    if rows is None:
+        raise FileNotFoundError(f"no session rows under {sink}")
+    return sessions.latest_version(rows, BATCH_COLUMN).select(*SESSION_COLUMNS)
 
 
 # Per-session state of the funnel operator: event times (epoch microseconds) and tokens.

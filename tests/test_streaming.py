@@ -58,8 +58,11 @@ def test_session_and_funnel_streams_match_batch(spark, tmp_path):
     write_golden_files(tmp_path / "landing")
     landing = str(tmp_path / "landing")
     sink, ckpt = str(tmp_path / "sessions"), str(tmp_path / "ckpt")
-    q = stream_sessions.start_session_rollup(log_line_stream(spark, landing, max_files_per_trigger=4), sink, ckpt, available_now=True)
+    q = stream_sessions.start_session_rollup(
+        log_line_stream(spark, landing, max_files_per_trigger=2), sink, ckpt, available_now=True, compact_every=3
+    )
     q.awaitTermination()
+    assert (tmp_path / "sessions" / "_base").exists()
     current = stream_sessions.read_current_sessions(spark, sink)
     batch = sessions.rollup_sessions(ingest.good_events(golden_lines(spark)))
     assert sorted(map(tuple, current.collect())) == sorted(map(tuple, batch.select(*current.columns).collect()))
