@@ -30,7 +30,7 @@ def _store_run(spark: SparkSession, rows: DataFrame, name: str, root: str | None
     """Write ``rows`` as a new run under ``root`` and read that run back."""
     base = out_dir(spark, name, root)
     run_id = storage.write_run(rows, base)
-    return storage.read_run(spark, base, run_id).select(
+    return storage.read_run(spark, base, run_id, merge_schema=False).select(
         *[F.col(c).cast("date") if c == "event_dt" else F.col(c) for c in sessions.SESSION_COLUMNS]
     )
 

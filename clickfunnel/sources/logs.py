@@ -48,13 +48,23 @@ def relative_file_name(file_path: Column, root_path: str) -> Column:
     return F.substr(no_scheme, F.lit(len(root_path) + 1))
 
 
-def read_logs(spark: SparkSession, root: str, pattern: str = "**") -> DataFrame:
+def read_logs(spark: SparkSession, root: str, pattern: str = "**", line_numbers: bool = True) -> DataFrame:
     """Read log files under ``root`` matching the Hadoop glob ``pattern``.
 
     ``pattern`` is relative to ``root`` (for example ``raw/*/*/*.log.gz``); plain and
-    gzip files may be mixed. Blank lines are kept as empty values.
+    gzip files may be mixed. Blank lines are kept as empty values. Numbering the
+    lines takes a second pass over the text; ingest, which needs only the lines,
+    reads once with ``line_numbers=False`` (``line_no`` is then null).
     """
     base = _root_uri(spark, root)
+    if not line_numbers:
+        plain = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true" if pattern == "**" else "false")
+        lines = plain.text(base + (pattern if pattern != "**" else "*"))
+        return lines.select(
+            relative_file_name(F.col("_metadata.file_path"), _root_path(spark, root)).alias("file_name"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            F.col("value"),
+        )
     glob = pattern if pattern != "**" else "*"
     raw = (
         spark.read.option("lineSep", "\n")

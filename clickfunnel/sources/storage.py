@@ -87,14 +87,17 @@ def write_partitioned(
     mode: str = "errorifexists",
     partition_by: str = PARTITION_COLUMN,
     dynamic_overwrite: bool = False,
+    atomic: bool = False,
 ) -> str:
     """Write ``df`` as Parquet partitioned by ``partition_by``.
 
-    In the default mode an existing ``path`` is an error and nothing changes. New
-    tables are written to a sibling staging folder and moved into place only when
-    every task has succeeded, so a failed job (for instance on a bad input line)
-    leaves no partial table. ``mode="overwrite"`` with ``dynamic_overwrite`` replaces
-    only the partitions present in ``df``.
+    In the default mode an existing ``path`` is an error and nothing changes.
+    Spark's committer publishes data files only when the whole job succeeds. With
+    ``atomic=True`` a new table is written to a sibling staging folder and moved
+    into place on success, so a failed job (for instance on a bad input line)
+    leaves no folder at all; on object stores that move is a copy, so it is
+    opt-in. ``mode="overwrite"`` with ``dynamic_overwrite`` replaces only the
+    partitions present in ``df``.
     """
     spark = df.sparkSession
     exists = path_exists(spark, path)
@@ -108,6 +111,9 @@ def write_partitioned(
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.mode(mode).parquet(path)
         return path
+    if not atomic:
+        writer.mode("errorifexists" if mode in ("error", "errorifexists") else mode).parquet(path)
+        return path
     staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
     try:
         writer.mode("errorifexists").parquet(staging)

@@ -62,7 +62,7 @@ def test_strict_ingest_fails_without_leaving_a_table(spark, tmp_path):
     bad = lines_df(spark, [log_line("u1", "2016-11-19 10:00:00", "shop:view:product", "s"), "short|line"])
     target = str(tmp_path / "events")
     try:
-        storage.write_partitioned(ingest.events_or_fail(bad), target)
+        storage.write_partitioned(ingest.events_or_fail(bad), target, atomic=True)
         raised = False
     except Exception:
         raised = True

@@ -93,3 +93,12 @@ def test_glob_to_regex():
     assert not re.match(rx, "raw/2024-04-15/web-000/web-000.2024-04-15-01.log.gz")
     assert not re.match(rx, "raw/2024-04-12/a/b/c.log.gz")
     assert re.match(logs.glob_to_regex("x/{a,b}?.txt"), "x/b1.txt")
+
+
+def test_read_logs_single_pass_keeps_every_line(spark, tmp_path):
+    (tmp_path / "raw" / "d" / "h").mkdir(parents=True)
+    with gzip.open(tmp_path / "raw" / "d" / "h" / "a.log.gz", "wb") as fh:
+        fh.write(b"x|1\n\ny|2\n")
+    rows = logs.read_logs(spark, str(tmp_path), "raw/*/*/*", line_numbers=False).collect()
+    assert sorted(r.value for r in rows) == ["", "x|1", "y|2"]
+    assert {r.file_name for r in rows} == {"raw/d/h/a.log.gz"} and all(r.line_no is None for r in rows)
