@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clickfunnel.functions import paths as pt
 from clickfunnel.functions.fields import truncate_to_second
+from clickfunnel.functions.times import MICROS_PER_SECOND, epoch_micros
 from clickfunnel.sources.storage import scratch_root
 
 KEY = ["user_id", "session_id"]
@@ -29,22 +30,44 @@ def facts_as_events(click_events: DataFrame) -> DataFrame:
     )
 
 
-def _collect_sorted(events: DataFrame) -> DataFrame:
-    return events.groupBy(*KEY).agg(
-        F.min("event_ts").alias("session_min_ts"),
-        F.max("event_ts").alias("session_max_ts"),
-        pt.sorted_events(F.collect_list(pt.timed_event(F.col("event_ts"), F.col("event")))).alias("_timed"),
+def _collect_sorted(events: DataFrame, presort_by_hour: bool = False) -> DataFrame:
+    """Bounds and time-ordered event list per session.
+
+    With ``presort_by_hour`` each (session, hour) slice is collected and sorted in
+    its own group first, so a very long session is sorted by many tasks; the
+    session's slices are then concatenated in hour order. This adds a shuffle.
+    """
+    if not presort_by_hour:
+        return events.groupBy(*KEY).agg(
+            F.min("event_ts").alias("session_min_ts"),
+            F.max("event_ts").alias("session_max_ts"),
+            pt.sorted_events(F.collect_list(pt.timed_event(F.col("event_ts"), F.col("event")))).alias("_timed"),
+        )
+    hour = F.floor(epoch_micros(F.col("event_ts")) / F.lit(3600 * MICROS_PER_SECOND))
+    slices = events.groupBy(*KEY, hour.alias("_hour")).agg(
+        F.min("event_ts").alias("_lo"),
+        F.max("event_ts").alias("_hi"),
+        pt.sorted_events(F.collect_list(pt.timed_event(F.col("event_ts"), F.col("event")))).alias("_part"),
+    )
+    merged = slices.groupBy(*KEY).agg(
+        F.min("_lo").alias("session_min_ts"),
+        F.max("_hi").alias("session_max_ts"),
+        F.array_sort(F.collect_list(F.struct("_hour", "_part"))).alias("_parts"),
+    )
+    return merged.select(
+        *KEY, "session_min_ts", "session_max_ts", F.flatten(F.transform("_parts", lambda p: p["_part"])).alias("_timed")
     )
 
 
-def rollup_sessions(events: DataFrame, bounds: str = "second") -> DataFrame:
+def rollup_sessions(events: DataFrame, bounds: str = "second", presort_by_hour: bool = False) -> DataFrame:
     """One row per session with its date, bounds and time-ordered token path.
 
     Events are ordered by time, ties by token in code-point order; repeats are
     kept. ``bounds="day"`` stores both bounds at midnight of their dates, as
-    older stored runs do.
+    older stored runs do. ``presort_by_hour`` spreads the sorting of very long
+    sessions over more tasks (see :func:`_collect_sorted`).
     """
-    g = _collect_sorted(events)
+    g = _collect_sorted(events, presort_by_hour)
     lo, hi = F.col("session_min_ts"), F.col("session_max_ts")
     if bounds == "day":
         lo, hi = F.to_date(lo).cast("timestamp_ntz"), F.to_date(hi).cast("timestamp_ntz")
@@ -60,9 +83,9 @@ def rollup_sessions(events: DataFrame, bounds: str = "second") -> DataFrame:
     )
 
 
-def rollup_timed_sessions(events: DataFrame) -> DataFrame:
+def rollup_timed_sessions(events: DataFrame, presort_by_hour: bool = False) -> DataFrame:
     """As :func:`rollup_sessions`, keeping every event's time in ``events``."""
-    g = _collect_sorted(events)
+    g = _collect_sorted(events, presort_by_hour)
     return g.select(
         "user_id",
         "session_id",

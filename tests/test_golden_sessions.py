@@ -9,6 +9,7 @@ from builders import FUNNEL, GOLDEN, golden_lines
 from clickfunnel.functions import steps as st
 from clickfunnel.functions.paths import decode_timed_path, encode_timed_path
 from clickfunnel.operators import funnel, ingest, sessions
+from clickfunnel.plans.common import good_log_events
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +72,11 @@ def test_missing_dates_and_empty_steps_are_rejected(rolled):
         funnel.ordered_funnel(plain, FUNNEL + [""], "2016-11-19", "2016-11-20")
     with pytest.raises(ValueError):
         funnel.ordered_funnel(plain, [], "2016-11-19", "2016-11-20")
+
+
+def test_hour_presorted_rollups_equal_single_pass(spark, small):
+    events = good_log_events(spark, small)
+    for build in (sessions.rollup_sessions, sessions.rollup_timed_sessions):
+        one = sorted(map(tuple, build(events).collect()))
+        two = sorted(map(tuple, build(events, presort_by_hour=True).collect()))
+        assert one == two
