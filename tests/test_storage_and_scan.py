@@ -102,3 +102,17 @@ def test_read_logs_single_pass_keeps_every_line(spark, tmp_path):
     rows = logs.read_logs(spark, str(tmp_path), "raw/*/*/*", line_numbers=False).collect()
     assert sorted(r.value for r in rows) == ["", "x|1", "y|2"]
     assert {r.file_name for r in rows} == {"raw/d/h/a.log.gz"} and all(r.line_no is None for r in rows)
+
+
+def test_line_numbers_without_broadcast(spark, tmp_path, monkeypatch):
+    (tmp_path / "raw" / "d" / "h").mkdir(parents=True)
+    big = [f"row-{i:05d}|" + "y" * 40 for i in range(2000)]
+    (tmp_path / "raw" / "d" / "h" / "p.log").write_text("".join(line + "\n" for line in big))
+    monkeypatch.setattr(logs, "BROADCAST_MAX_SPLITS", 0)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        got = {r.line_no: r.value for r in logs.read_logs(spark, str(tmp_path), "raw/*/*/*").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == {i + 1: v for i, v in enumerate(big)}
