@@ -80,3 +80,10 @@ def test_hour_presorted_rollups_equal_single_pass(spark, small):
         one = sorted(map(tuple, build(events).collect()))
         two = sorted(map(tuple, build(events, presort_by_hour=True).collect()))
         assert one == two
+
+
+def test_timed_funnel_result_can_be_cached(rolled):
+    _, timed = rolled
+    row = funnel.timed_funnel(timed, FUNNEL, "2016-11-19", "2016-11-19", cache=True)
+    assert row.storageLevel.useMemory and tuple(row.first()) == (13, 11, 6, 2)
+    row.unpersist()
