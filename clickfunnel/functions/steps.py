@@ -63,17 +63,25 @@ def fragment_regex(fragment: str) -> str:
 def ordered_depth(events: Column, steps: Sequence[str]) -> Column:
     """Largest k such that ``events`` matches the LIKE prefix pattern of step k.
 
-    The text after each fragment's leftmost match is carried to the next
-    fragment; a missing fragment turns the rest to null, which ends the chain.
-    Each fragment pattern is a literal, so it is compiled once per task.
+    Fragments are matched leftmost, each after the end of the previous match.
+    Literal fragments are found with ``position`` from the current offset; from
+    the first fragment holding ``_`` on, the rest of the text is carried and each
+    fragment is found with a literal regex (compiled once per task). A missing
+    fragment turns the state to null, which ends the chain.
     """
     steps = check_steps(steps)
-    rest = events
+    pos = F.lit(1)
+    rest = None
     reached = []
     for s in steps:
         for f in _fragments(s):
+            if rest is None and "_" not in f:
+                pos = F.nullif(F.position(F.lit(f), events, pos), F.lit(0)) + F.lit(len(f))
+                continue
+            if rest is None:
+                rest = F.substr(events, pos)
             rest = F.substr(F.regexp_substr(rest, F.lit(fragment_regex(f))), F.lit(len(f) + 1))
-        reached.append(rest.isNotNull())
+        reached.append((pos if rest is None else rest).isNotNull())
     depth = F.lit(0)
     for k, ok in enumerate(reached, start=1):
         depth = F.when(ok, F.lit(k)).otherwise(depth)
