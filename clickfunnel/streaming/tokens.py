@@ -45,3 +45,12 @@ def start_token_counts(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start(sink)
+
+
+def late_rows_dropped(query: StreamingQuery) -> int:
+    """Rows the query's watermark has dropped as too late, over the batches it reported."""
+    total = 0
+    for p in query.recentProgress:
+        for op in p.get("stateOperators") or []:
+            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
+    return total

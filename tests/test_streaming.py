@@ -9,6 +9,7 @@ from builders import FUNNEL, GOLDEN, golden_lines, log_line
 from clickfunnel.operators import funnel, ingest, sessions
 from clickfunnel.streaming import ingest as stream_ingest
 from clickfunnel.streaming import sessions as stream_sessions
+from clickfunnel.streaming import tokens as stream_tokens
 from clickfunnel.streaming.sources import log_line_stream
 
 
@@ -77,3 +78,25 @@ def test_session_and_funnel_streams_match_batch(spark, tmp_path):
     rows = funnel.with_ordered_depth(batch.select("event_dt", "events"), FUNNEL)
     want = {str(r.event_dt): tuple(r)[1:] for r in funnel.funnel_by_day(rows, len(FUNNEL)).collect()}
     assert by_day == want
+
+
+def test_token_counts_close_hours_and_count_late_rows(spark, tmp_path):
+    # Made-up lines: the second file arrives after the watermark has passed its hour.
+    root = tmp_path / "landing" / "raw" / "d" / "h"
+    root.mkdir(parents=True)
+    early = [log_line("u1", f"2016-11-19 {h:02d}:10:00", "shop:view:product", "s1") for h in range(0, 12)]
+    with gzip.open(root / "a.log.gz", "wb") as fh:
+        fh.write("".join(line + "\n" for line in early).encode())
+    q = stream_tokens.start_token_counts(
+        log_line_stream(spark, str(tmp_path / "landing")), str(tmp_path / "out"), str(tmp_path / "ckpt"), lateness="1 hour"
+    )
+    q.processAllAvailable()
+    late = [log_line("u2", "2016-11-19 01:20:00", "shop:view:product", "s2")]
+    with gzip.open(root / "b.log.gz", "wb") as fh:
+        fh.write("".join(line + "\n" for line in late).encode())
+    q.processAllAvailable()
+    q.stop()
+    rows = {(str(r.hour_start), r.n) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert ("2016-11-19 01:00:00", 1) in rows
+    assert all(n == 1 for _, n in rows)
+    assert stream_tokens.late_rows_dropped(q) == 1
