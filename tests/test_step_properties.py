@@ -10,7 +10,7 @@ from hypothesis import strategies as S
 from pyspark.sql import functions as F
 
 from clickfunnel.functions import steps as st
-from clickfunnel.functions.paths import TIMED_PATH_TYPE, decode_timed_path
+from clickfunnel.functions.paths import TIMED_PATH_TYPE, decode_timed_path, encode_timed_path
 
 ALPHABET = "ab:%_\\,"
 
@@ -99,3 +99,17 @@ def test_times_from_text_equal_decoded_times(spark, paths):
     ).collect()
     for r in rows:
         assert r.fast == r.slow
+
+
+codec_tokens = S.text(alphabet="ab,][:% ", min_size=0, max_size=6).filter(lambda t: "],[" not in t)
+codec_times = S.integers(0, 10**6).map(lambda s: BASE + dt.timedelta(seconds=s))
+
+
+@settings(max_examples=30, deadline=None)
+@given(paths=S.lists(S.lists(S.tuples(codec_times, codec_tokens), min_size=1, max_size=6), min_size=1, max_size=6))
+def test_encode_then_decode_gives_the_array_back(spark, paths):
+    rows = [([{"event_ts": t, "event": e} for t, e in p],) for p in paths]
+    df = spark.createDataFrame(rows, f"events {TIMED_PATH_TYPE}")
+    back = df.select("events", decode_timed_path(encode_timed_path(F.col("events"))).alias("again")).collect()
+    for r in back:
+        assert r.again == r.events
