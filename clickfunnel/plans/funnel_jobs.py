@@ -127,7 +127,9 @@ def step_gap_minutes(spark: SparkSession, folder: str, run_id: int = TIMED_RUN,
             for k in range(2, len(steps) + 1)
         ]
     )
-    return s.select(*KEY, F.explode(entries).alias("e")).select(*KEY, "e.step_index", F.col("e.gap_minutes").cast("bigint"))
+    return s.select(*KEY, F.explode(entries).alias("e")).select(
+        *KEY, "e.step_index", F.col("e.gap_minutes").cast("bigint").alias("gap_minutes")
+    )
 
 
 def funnel_by_day(
