@@ -8,8 +8,8 @@ import pytest
 
 from builders import lines_df, log_line
 from clickfunnel.operators import ingest
-from clickfunnel.plans.ingest_jobs import ingest_events
-from clickfunnel.sources import storage
+from clickfunnel.plans.ingest_jobs import ingest_events, ingest_events_quarantine
+from clickfunnel.sources import storage, tables
 
 
 def parse(spark, values):
@@ -77,3 +77,11 @@ def test_strict_ingest_job_fails_on_stored_lines_and_writes_nothing(spark, small
         ingest_events(spark, small, target=str(target))
     assert not target.exists()
     assert list(tmp_path.iterdir()) == []
+
+
+def test_quarantine_and_event_table_add_up_to_the_input(spark, small, tmp_path):
+    root = tmp_path / "ingest"
+    quarantine = ingest_events_quarantine(spark, small, target=str(root))
+    events = spark.read.parquet(str(root / "events"))
+    assert quarantine.count() + events.count() == tables.log_lines(spark, small).count()
+    assert {r.reason for r in quarantine.select("reason").distinct().collect()} <= {"short", "bad_time"}
