@@ -164,3 +164,17 @@ def conversion_minutes_by_day(
     done = t.where(st.timed_depth_from_times(F.col("_t"), max_gap_minutes) == len(steps))
     minutes = st.gap_minutes(F.col("_t")[0], F.col("_t")[len(steps) - 1]).cast("bigint")
     return done.groupBy("event_dt", minutes.alias("minutes_to_convert")).agg(F.count(F.lit(1)).alias("sessions"))
+
+
+def funnel_by_segment(segmented_sessions: DataFrame, steps: Sequence[str], start, end) -> DataFrame:
+    """Ordered funnel counts per (device, country) segment of the sessions in a date range.
+
+    ``segmented_sessions`` holds ``event_dt``, ``device``, ``country`` and ``events``.
+    Segments without sessions in the range give no row.
+    """
+    steps = st.check_steps(steps)
+    rows = in_date_range(segmented_sessions, start, end).select("device", "country", "events")
+    with_depth = with_ordered_depth(rows, steps)
+    return with_depth.groupBy("device", "country").agg(
+        F.count(F.lit(1)).alias("total_events"), *step_counts(F.col("depth"), len(steps))
+    )

@@ -68,6 +68,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_line_fields(lines: DataFrame, positions: dict[str, int]) -> DataFrame:
+    """Add named raw fields (zero-based positions) of each line, null when absent."""
+    parts = fl.split_fields(F.col("value"))
+    return lines.withColumns({name: fl.field(parts, pos) for name, pos in positions.items()})
+
+
 def rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
     """Rows of ``df`` meeting ``condition``, projected to ``columns``, in one pass.
 

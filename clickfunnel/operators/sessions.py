@@ -202,3 +202,23 @@ def merge_timed_pieces(decoded: DataFrame) -> DataFrame:
         "session_max_ts",
         F.col("events").cast(pt.TIMED_PATH_TYPE).alias("events"),
     )
+
+
+def rollup_segmented_sessions(events: DataFrame) -> DataFrame:
+    """Plain session rows tagged with the device and country of the session's first event.
+
+    ``events`` carries ``device`` and ``country`` per event. The first event is
+    the earliest, ties broken by token, then device and country.
+    """
+    g = events.groupBy(*KEY).agg(
+        F.min("event_ts").alias("session_min_ts"),
+        F.min(F.struct("event_ts", "event", "device", "country")).alias("_first"),
+        pt.sorted_events(F.collect_list(pt.timed_event(F.col("event_ts"), F.col("event")))).alias("_timed"),
+    )
+    return g.select(
+        *KEY,
+        F.to_date("session_min_ts").alias("event_dt"),
+        F.col("_first.device").alias("device"),
+        F.col("_first.country").alias("country"),
+        pt.path_text(F.col("_timed")).alias("events"),
+    )

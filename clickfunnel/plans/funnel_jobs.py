@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickfunnel.functions import steps as st
 from clickfunnel.functions.paths import decode_timed_path
-from clickfunnel.operators import funnel, reports
+from clickfunnel.operators import funnel, ingest, reports, sessions
 from clickfunnel.operators.sessions import KEY
 from clickfunnel.plans import rollup_jobs
 from clickfunnel.plans.common import (
@@ -18,10 +18,12 @@ from clickfunnel.plans.common import (
     ORDERED_RUN,
     SHOP_FUNNEL,
     TIMED_RUN,
+    LOG_LINES_CTE,
     decoded_events_sql,
     decoded_timed_sessions,
     funnel_counts_sql,
     like_prefix_sql,
+    log_lines,
     out_dir,
     run_sessions,
     sql_text,
@@ -205,6 +207,22 @@ def funnel_time_to_convert(
     return funnel.conversion_minutes_by_day(decoded, steps)
 
 
+# Zero-based positions of the segment fields in a raw log line.
+SEGMENT_FIELDS = {"country": 12, "device": 14}
+
+
+def funnel_by_segment(
+    spark: SparkSession, folder: str, start: str = FIRST_HALF[0], end: str = FIRST_HALF[1], steps: Sequence[str] = SHOP_FUNNEL
+) -> DataFrame:
+    """Ordered funnel per device and country, sessions rolled up from the raw lines.
+
+    A session's segment is the device and country of its first event.
+    """
+    lines = ingest.with_line_fields(log_lines(spark, folder), SEGMENT_FIELDS)
+    events = ingest.good_events(lines, keep=["device", "country"])
+    return funnel.funnel_by_segment(sessions.rollup_segmented_sessions(events), steps, start, end)
+
+
 def step_gap_distribution(spark: SparkSession, folder: str, steps: Sequence[str] = SHOP_FUNNEL) -> DataFrame:
     """Histogram of whole-minute gaps between consecutive funnel steps."""
     rows = funnel.in_date_range(_stored_run(spark, folder, "timed_paths", TIMED_RUN), *FIRST_HALF)
@@ -315,3 +333,20 @@ MERGED_TIMED_FUNNEL_SQL = (
     + f" FROM (SELECT {step_times_sql('events', SHOP_FUNNEL)} FROM ({rollup_jobs.MERGED_TIMED_SESSIONS_SQL}) "
     "WHERE event_dt BETWEEN DATE '2024-04-01' AND DATE '2024-04-30')"
 )
+SEGMENT_FUNNEL_SQL = (
+    "WITH "
+    + LOG_LINES_CTE.replace(
+        "CASE WHEN len(f) >= 28 THEN f[28] END AS session_id",
+        "CASE WHEN len(f) >= 28 THEN f[28] END AS session_id, f[13] AS country, f[15] AS device",
+    ).replace(
+        "category || ':' || action || ':' || event_name AS event\n",
+        "category || ':' || action || ':' || event_name AS event, device, country\n",
+    )
+    + ", s AS (SELECT CAST(min(event_ts) AS DATE) AS event_dt, "
+    "arg_min(device, (event_ts, event, device, country)) AS device, "
+    "arg_min(country, (event_ts, event, device, country)) AS country, "
+    "string_agg(event, ',' ORDER BY event_ts, event) AS events FROM good_lines GROUP BY user_id, session_id) "
+    "SELECT device, country, "
+    + funnel_counts_sql(lambda k: f"events LIKE {like_prefix_sql(SHOP_FUNNEL, k)}", len(SHOP_FUNNEL))
+    + f" FROM s WHERE event_dt BETWEEN DATE '{FIRST_HALF[0]}' AND DATE '{FIRST_HALF[1]}' GROUP BY device, country"
+)
