@@ -60,6 +60,7 @@ class Words:
     """Words of consecutive documents: document i has words ``first[i]`` to ``first[i + 1]``."""
 
     data: np.ndarray
+    offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     hashes: np.ndarray
@@ -101,7 +102,23 @@ def words(column: pa.Array, lower: bool = False) -> Words:
         block = _LETTER[data[low : ends[to - 1]]]
         hashes[at:to] = run_hashes(block, starts[at:to] - low, ends[at:to] - low, _LETTER_BASE)
         at = to
-    return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
+    return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
+
+
+def joined(found: Words, kept: np.ndarray) -> pa.Array:
+    """Text of each document's kept words, one space between them."""
+    before = np.concatenate([[0], np.cumsum(kept)])
+    docs = np.repeat(np.arange(len(found.counts)), found.counts)
+    follows = kept & (before[:-1] > before[found.first[:-1]][docs])
+    step = np.zeros(len(found.data) + 1, np.int8)
+    # The separator before a word becomes its space; words that touch can't be two words.
+    step[found.starts[kept] - follows[kept]] += 1
+    step[found.ends[kept]] -= 1
+    inside = np.cumsum(step[:-1], dtype=np.int8).view(bool)
+    data = found.data.copy()
+    data[found.starts[follows] - 1] = 32
+    offsets = np.concatenate([[0], np.cumsum(inside)])[found.offsets]
+    return pa.LargeStringArray.from_buffers(len(found.counts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[inside]))
 
 
 def pieces(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
