@@ -60,9 +60,10 @@ def _cells(anchors: np.ndarray, bits: int) -> list[np.ndarray]:
 def _partition_sketches(batches: Iterator[pa.RecordBatch], size: int, bits: int) -> Iterator[pa.RecordBatch]:
     """Sketch of one partition: for each block of cells those hit once and those hit more often."""
     anchors = [_anchored(ta.words(x.column("text")), size)[2] for x in ta.pieces(batches, "text")]
-    if not anchors:
+    anchors = np.concatenate([np.zeros(0, np.uint64), *anchors])
+    if not len(anchors):
         return
-    for row, cells in enumerate(_cells(np.concatenate(anchors), bits)):
+    for row, cells in enumerate(_cells(anchors, bits)):
         cells, counts = np.unique(cells, return_counts=True)
         block, at = np.unique(cells >> np.uint64(_BLOCK_BITS), return_index=True)
         ends = np.append(at[1:], len(cells))
