@@ -11,15 +11,15 @@ runs in these steps:
    bucket's most central member, the one that shares most buckets with others.
    Pairs whose signatures promise enough similarity are confirmed on full sets.
 3. Buckets that still hold several components are finished exactly: every member
-   outside the bucket's largest component is compared with all members of other
-   components. Large groups of copies have collapsed by then, so neither all
-   pairs nor a cap on bucket sizes is needed.
+   outside the bucket's largest component is compared with that component and with the
+   other members outside. That happens in blocks, first on signatures, then on full sets, and only
+   links leave a block, so neither all pairs nor a cap on bucket sizes is needed.
 
 With 40 bands of 6 minima a pair at similarity 0.8 shares no bucket with
 probability 5e-6, and less above it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,7 @@ from clickfunnel.llm.components import components
 from clickfunnel.llm.tables import documents, stored
 
 BANDS, ROWS = 40, 6
+BLOCK_ROWS = 250
 _random = np.random.default_rng(20240402)
 _SLOPES = _random.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
@@ -134,6 +135,75 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(enough, f"a {kind}, b {kind}")
 
 
+def _in_blocks(outside: DataFrame, members: DataFrame, values: DataFrame, match: Callable) -> DataFrame:
+    """Compare documents outside a component with its members and with each other, in blocks of bounded size.
+
+    ``outside`` has ``doc_id``, its own ``component`` and the ``target`` component; ``values`` has what ``match``
+    compares. Returns one match ``a``, ``b`` for each document, block and component that it meets there.
+    """
+    targets = outside.select("target").distinct()
+    inside = members.join(targets, F.col("component") == F.col("target")).select("doc_id", "component", "target")
+    sides = stored(
+        outside.withColumn("asks", F.lit(True)).union(inside.union(outside.select(*inside.columns)).withColumn("asks", F.lit(False))), "block-rows"
+    )
+    counts = sides.groupBy("target").agg(F.count_if("asks").alias("n_a"), F.count_if(~F.col("asks")).alias("n_b"))
+    blocks = [F.ceil(F.col(x) / BLOCK_ROWS) for x in ("n_a", "n_b")]
+    own, other = F.when(F.col("asks"), blocks[0]).otherwise(blocks[1]), F.when(F.col("asks"), blocks[1]).otherwise(blocks[0])
+    rows = sides.join(counts, "target").join(values, "doc_id")
+    rows = rows.select("doc_id", "component", "target", "asks", "value", F.pmod(F.xxhash64("doc_id"), own).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), other - 1)).alias("other"))
+    cell = F.when(F.col("asks"), F.struct("own", F.col("other").alias("b"))).otherwise(F.struct(F.col("other").alias("own"), F.col("own").alias("b")))
+    groups = sides.count() // (4 * BLOCK_ROWS) + 1
+    rows = rows.select("doc_id", "component", "target", "asks", "value", F.xxhash64("target", cell).alias("cell"))
+    kind = members.schema["doc_id"].dataType.simpleString()
+
+    def compared(rows: pa.Table) -> pa.Table:
+        cells, asks = rows.column("cell").to_numpy(), rows.column("asks").to_numpy()
+        ids, parts = rows.column("doc_id").to_pylist(), rows.column("component").to_pylist()
+        order, found = np.argsort(cells, kind="stable"), {}
+        for same in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1):
+            left, right = same[asks[same]], same[~asks[same]]
+            if len(left) and len(right):
+                target = rows.column("target")[int(left[0])].as_py()
+                values = [rows.column("value").take(pa.array(x)) for x in (left, right)]
+                for i, hits in zip(left, match(*values), strict=True):
+                    for j in right[hits]:
+                        if parts[i] != parts[j]:
+                            found[ids[i], target, parts[j]] = ids[j]
+        a, target = [x[0] for x in found], [x[1] for x in found]
+        return pa.table({"a": a, "b": list(found.values()), "target": target}, schema=pa.schema([(x, rows.schema.field("doc_id").type) for x in ("a", "b", "target")]))
+
+    return rows.groupBy(F.pmod("cell", F.lit(groups))).applyInArrow(compared, f"a {kind}, b {kind}, target {kind}")
+
+
+def _alike(least: float) -> Callable:
+    """Match signatures that agree in at least a share ``least`` of their minima."""
+
+    def match(left: pa.ChunkedArray, right: pa.ChunkedArray) -> Iterator[np.ndarray]:
+        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1) for x in (left, right))
+        return ((b == x).mean(axis=1) >= least for x in a)
+
+    return match
+
+
+def _linked(shingle_words: int, percent: int) -> Callable:
+    """Match texts whose full shingle sets share at least ``percent`` of their union."""
+
+    def match(left: pa.ChunkedArray, right: pa.ChunkedArray) -> Iterator[np.ndarray]:
+        (keys_a, at_a), (keys_b, at_b) = (shingle_sets(pa.concat_arrays(x.chunks), shingle_words) for x in (left, right))
+        owner, sizes = np.repeat(np.arange(len(right)), np.diff(at_b)), np.diff(at_b)
+        order = np.argsort(keys_b, kind="stable")
+        keys_b, owner = keys_b[order], owner[order]
+        for i in range(len(left)):
+            keys = keys_a[at_a[i] : at_a[i + 1]]
+            low, high = np.searchsorted(keys_b, keys, "left"), np.searchsorted(keys_b, keys, "right")
+            n = high - low
+            hits = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
+            shared = np.bincount(owner[hits], minlength=len(right))
+            yield 100 * shared >= percent * (len(keys) + sizes - shared)
+
+    return match
+
+
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Class of every document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -163,7 +233,8 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
         .agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("b"))
     )
     clustered = stored(heads.select("doc_id", "signature").join(weight.select("doc_id"), "doc_id", "left_semi"), "clustered")
-    texts = docs.select("doc_id", "text").join(clustered.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Without the hint small inputs would be joined in another way, and say little about large ones.
+    texts = docs.select("doc_id", "text").hint("merge").join(clustered.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     texts = stored(texts, "clustered-texts")
 
     pairs = entries.join(central, "band").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
@@ -172,24 +243,16 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
     links = stored(_confirmed(best, texts, shingle_words, percent), "links")
     found = components(links)
 
-    entries = stored(
-        entries.join(found, entries["doc_id"] == found["node"], "left")
-        .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")),
-        "bucket-components",
-    )
+    members = clustered.select("doc_id").join(found, F.col("doc_id") == F.col("node"), "left")
+    members = stored(members.select("doc_id", F.coalesce("component", "doc_id").alias("component")), "first-components")
+    entries = entries.select("band", "doc_id").join(members, "doc_id")
     sizes = entries.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = (
-        sizes.groupBy("band")
-        .agg(F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("main"))
-        .where("parts > 1")
-    )
-    open_entries = entries.join(main, "band")
-    outside = open_entries.where("component != main").select("band", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
-    others = open_entries.select("band", F.col("doc_id").alias("b"), F.col("component").alias("of_b"), "main")
-    rest = outside.join(others, "band").where("of_a != of_b and (of_b = main or a < b)").select("a", "b").distinct()
-    rest = stored(_promising(rest, clustered, percent / 100), "remaining-pairs")
-    more = _confirmed(rest, texts, shingle_words, percent)
-
+    largest = sizes.groupBy("band").agg(F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("target"))
+    outside = entries.join(largest.where("parts > 1"), "band").where("component != target")
+    outside = stored(outside.select("doc_id", "component", "target").distinct(), "outside")
+    near = _in_blocks(outside, members, clustered.withColumnRenamed("signature", "value"), _alike(percent / 100 - _SLACK))
+    outside = stored(outside.join(near.select(F.col("a").alias("doc_id"), "target").distinct(), ["doc_id", "target"]), "near-outside")
+    more = _in_blocks(outside, members, texts.withColumnRenamed("text", "value"), _linked(shingle_words, percent)).select("a", "b")
     found = components(links.union(more))
     named = same.withColumn("head", F.coalesce("first_id", "doc_id"))
     joined = named.join(found, named["head"] == found["node"], "left")
