@@ -1,61 +1 @@
 """Column expressions: log fields, event tokens, times, path encodings and step tests."""
-
-from clickfunnel.functions.fields import (
-    MIN_FIELDS,
-    SEPARATOR,
-    event_date,
-    event_token,
-    field,
-    split_fields,
-    file_arrival_date,
-    parse_event_time,
-    truncate_to_second,
-)
-from clickfunnel.functions.paths import (
-    TIMED_PATH_TYPE,
-    decode_timed_path,
-    encode_timed_path,
-    last_seen,
-    path_text,
-    sorted_events,
-    timed_event,
-)
-from clickfunnel.functions.steps import (
-    DEFAULT_MAX_GAP_MINUTES,
-    check_steps,
-    gap_minutes,
-    ordered_depth,
-    ordered_depth_dynamic,
-    prefix_pattern,
-    step_times,
-    timed_depth,
-    timed_depth_from_times,
-)
-
-__all__ = [
-    "DEFAULT_MAX_GAP_MINUTES",
-    "MIN_FIELDS",
-    "SEPARATOR",
-    "TIMED_PATH_TYPE",
-    "check_steps",
-    "decode_timed_path",
-    "encode_timed_path",
-    "event_date",
-    "event_token",
-    "field",
-    "split_fields",
-    "file_arrival_date",
-    "gap_minutes",
-    "last_seen",
-    "ordered_depth",
-    "ordered_depth_dynamic",
-    "parse_event_time",
-    "path_text",
-    "prefix_pattern",
-    "sorted_events",
-    "step_times",
-    "timed_depth",
-    "timed_depth_from_times",
-    "timed_event",
-    "truncate_to_second",
-]

@@ -1,31 +1 @@
 """Sources and sinks: raw log scans, stored tables, partitioned and run-versioned Parquet, CSV."""
-
-from clickfunnel.sources.logs import glob_to_regex, read_logs, select_files
-from clickfunnel.sources.storage import (
-    csv_line,
-    new_run_id,
-    new_scratch_dir,
-    read_run,
-    read_table,
-    read_text_lines,
-    scratch_root,
-    write_csv_report,
-    write_partitioned,
-    write_run,
-)
-
-__all__ = [
-    "csv_line",
-    "glob_to_regex",
-    "new_run_id",
-    "new_scratch_dir",
-    "read_logs",
-    "read_run",
-    "read_table",
-    "read_text_lines",
-    "scratch_root",
-    "select_files",
-    "write_csv_report",
-    "write_partitioned",
-    "write_run",
-]

@@ -6,10 +6,10 @@ Log files are UTF-8 text, plain or gzip, one event per ``\\n``-terminated line.
 ``value``.
 
 Line numbers are exact without a per-file sort: a file split is read in order
-by one task, so ``monotonically_increasing_id`` is contiguous inside a split. A
-small per-split summary (first id, line count) gives each split its offset in
-its file through a running sum over the file's splits, which is joined back.
-The summary holds one row per file split, not per line.
+by one task, so ``monotonically_increasing_id`` is contiguous inside a split. The
+lines are written once with these ids, since a second scan could split the files
+in another way. A small summary of that copy, one row per file split, gives each
+split its offset in its file through a running sum, and is joined back.
 """
 
 from __future__ import annotations
@@ -19,14 +19,10 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickfunnel.sources.storage import scratch_root
+from clickfunnel.sources.storage import new_scratch_dir
 
 LINES_SCHEMA = "file_name string, line_no bigint, value string"
 
-# The per-split summary (one row of about 100 bytes per file split) is broadcast
-# up to this many splits; beyond it the lines are joined to it with a shuffle.
-BROADCAST_MAX_SPLITS = 2_000_000
-
 
 def _root_uri(spark: SparkSession, root: str) -> str:
     jvm = spark.sparkContext._jvm
@@ -53,8 +49,8 @@ def read_logs(spark: SparkSession, root: str, pattern: str = "**", line_numbers:
 
     ``pattern`` is relative to ``root`` (for example ``raw/*/*/*.log.gz``); plain and
     gzip files may be mixed. Blank lines are kept as empty values. Numbering the
-    lines takes a second pass over the text; ingest, which needs only the lines,
-    reads once with ``line_numbers=False`` (``line_no`` is then null).
+    lines writes a copy of them to the session's scratch folder; ingest, which needs
+    only the lines, reads once with ``line_numbers=False`` (``line_no`` is then null).
     """
     base = _root_uri(spark, root)
     if not line_numbers:
@@ -77,15 +73,14 @@ def read_logs(spark: SparkSession, root: str, pattern: str = "**", line_numbers:
             F.monotonically_increasing_id().alias("_id"),
         )
     )
+    copy = new_scratch_dir(spark, "log-lines")
+    raw.write.parquet(copy)
+    raw = spark.read.schema(raw.schema).parquet(copy)
     splits = raw.groupBy("_path", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     by_file = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(by_file), F.lit(0))).select(
         "_path", "_split", "_first", "_offset"
     )
-    scratch_root(spark)
-    splits = splits.checkpoint(eager=True)
-    if splits.count() <= BROADCAST_MAX_SPLITS:
-        splits = F.broadcast(splits)
     return raw.join(splits, ["_path", "_split"]).select(
         relative_file_name(F.col("_path"), _root_path(spark, root)).alias("file_name"),
         (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"),

@@ -88,6 +88,7 @@ def write_partitioned(
     partition_by: str = PARTITION_COLUMN,
     dynamic_overwrite: bool = False,
     atomic: bool = False,
+    keep_layout: bool = False,
 ) -> str:
     """Write ``df`` as Parquet partitioned by ``partition_by``.
 
@@ -97,7 +98,9 @@ def write_partitioned(
     into place on success, so a failed job (for instance on a bad input line)
     leaves no folder at all; on object stores that move is a copy, so it is
     opt-in. ``mode="overwrite"`` with ``dynamic_overwrite`` replaces only the
-    partitions present in ``df``.
+    partitions present in ``df``. Rows are first brought together by partition, small ones in
+    one file and large ones in several, so the number of files follows the data and not
+    tasks times partitions; ``keep_layout=True`` writes rows as they lie, for data sorted beforehand.
     """
     spark = df.sparkSession
     exists = path_exists(spark, path)
@@ -105,6 +108,8 @@ def write_partitioned(
         raise FileExistsError(f"path already exists: {path}")
     if mode == "ignore" and exists:
         return path
+    if not keep_layout:
+        df = df.hint("rebalance", F.col(partition_by))
     writer = df.write.partitionBy(partition_by)
     if exists and mode in ("append", "overwrite"):
         if dynamic_overwrite:
@@ -137,11 +142,13 @@ def run_path(root: str, run_id: int) -> str:
     return f"{root.rstrip('/')}/{int(run_id)}"
 
 
-def write_run(df: DataFrame, root: str, run_id: int | None = None, partition_by: str = PARTITION_COLUMN) -> int:
+def write_run(
+    df: DataFrame, root: str, run_id: int | None = None, partition_by: str = PARTITION_COLUMN, keep_layout: bool = False
+) -> int:
     """Store ``df`` as a new run ``<root>/<run_id>``, partitioned by date; returns the run id."""
     spark = df.sparkSession
     rid = new_run_id(spark, root) if run_id is None else int(run_id)
-    write_partitioned(df, run_path(root, rid), mode="errorifexists", partition_by=partition_by)
+    write_partitioned(df, run_path(root, rid), mode="errorifexists", partition_by=partition_by, keep_layout=keep_layout)
     return rid
 
 

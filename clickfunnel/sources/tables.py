@@ -41,16 +41,3 @@ def timed_paths(spark: SparkSession, folder: str, run_id: int | None = None) ->
 def funnel_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Submitted funnel job requests."""
     return table(spark, folder, "funnel_requests")
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a scan at least as many partitions as the session has cores.
-
-    A table stored in a few large row groups is read by a few tasks, so per-line
-    parsing would run on a few cores. Large inputs already have many more
-    splits than cores and pass through unchanged, with no shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -17,7 +17,7 @@ from clickfunnel.sources import storage, tables
 def test_each_date_file_is_sorted(spark, small, tmp_path):
     timed = sessions.rollup_timed_sessions(good_log_events(spark, small))
     root = str(tmp_path / "runs")
-    run_id = storage.write_run(sessions.sort_for_write(timed, num_partitions=5), root)
+    run_id = storage.write_run(sessions.sort_for_write(timed, num_partitions=5), root, keep_layout=True)
     files = glob.glob(os.path.join(root, str(run_id), "event_dt=*", "*.parquet"))
     assert len(files) > 20
     back = storage.read_run(spark, root, run_id)
@@ -34,7 +34,7 @@ def test_each_date_file_is_sorted(spark, small, tmp_path):
 def test_stored_text_sessions_written_in_position_order(spark, small, tmp_path):
     rows = tables.timed_paths(spark, small, 1713236400000).dropDuplicates(["user_id", "session_id"])
     root = str(tmp_path / "sorted")
-    run_id = storage.write_run(sessions.sort_for_write(rows.select(*sessions.SESSION_COLUMNS), num_partitions=4), root)
+    run_id = storage.write_run(sessions.sort_for_write(rows.select(*sessions.SESSION_COLUMNS), num_partitions=4), root, keep_layout=True)
     for path in glob.glob(os.path.join(root, str(run_id), "event_dt=*", "*.parquet")):
         t = pq.read_table(path, columns=["session_min_ts", "events", "user_id", "session_id"]).to_pylist()
         keys = [(r["session_min_ts"], r["events"], r["user_id"], r["session_id"]) for r in t]

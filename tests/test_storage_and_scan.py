@@ -104,15 +104,24 @@ def test_read_logs_single_pass_keeps_every_line(spark, tmp_path):
     assert {r.file_name for r in rows} == {"raw/d/h/a.log.gz"} and all(r.line_no is None for r in rows)
 
 
-def test_line_numbers_without_broadcast(spark, tmp_path, monkeypatch):
+def test_line_numbers_do_not_depend_on_how_files_are_split_later(spark, tmp_path):
     (tmp_path / "raw" / "d" / "h").mkdir(parents=True)
     big = [f"row-{i:05d}|" + "y" * 40 for i in range(2000)]
     (tmp_path / "raw" / "d" / "h" / "p.log").write_text("".join(line + "\n" for line in big))
-    monkeypatch.setattr(logs, "BROADCAST_MAX_SPLITS", 0)
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
     try:
-        got = {r.line_no: r.value for r in logs.read_logs(spark, str(tmp_path), "raw/*/*/*").collect()}
+        lines = logs.read_logs(spark, str(tmp_path), "raw/*/*/*")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "3k")
+        got = {r.line_no: r.value for r in lines.collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == {i + 1: v for i, v in enumerate(big)}
+
+
+def test_number_of_files_follows_the_data(spark, tmp_path):
+    rows = spark.range(3000).repartition(12).select(
+        F.col("id").alias("n"), F.date_add(F.lit("2016-11-01").cast("date"), (F.col("id") % 10).cast("int")).alias("event_dt")
+    )
+    storage.write_partitioned(rows, str(tmp_path / "t"))
+    assert len(list((tmp_path / "t").glob("event_dt=*/*.parquet"))) == 10
