@@ -28,7 +28,7 @@ ACTION_POS = 5
 SESSION_ID_POS = 27
 
 # Accepted time text: a date, optionally a time of day, optionally a fraction after it.
-TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?)?$"
+TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?)?\z"
 
 # Reasons a line is rejected.
 REASON_SHORT = "short"
@@ -69,7 +69,7 @@ def parse_event_time(text: Column) -> Column:
 
 def parse_full_time(text: Column) -> Column:
     """Like :func:`parse_event_time` but the time of day is required."""
-    shape = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+    shape = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
     return F.when(text.rlike(shape), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
 
 

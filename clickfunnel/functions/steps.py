@@ -17,7 +17,6 @@ in whole minutes truncated toward zero, lies in [0, max_gap].
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -40,83 +39,41 @@ def check_steps(steps: Sequence[str]) -> list[str]:
     return steps
 
 
-def like_escape(step: str) -> str:
-    """Make backslashes literal in a LIKE fragment; ``%`` and ``_`` stay wildcards."""
-    return step.replace("\\", "\\\\")
-
-
-def prefix_pattern(steps: Sequence[str], k: int) -> str:
-    """LIKE pattern for reaching step ``k`` (1-based)."""
-    return "%" + "%".join(like_escape(s) for s in steps[:k]) + "%"
-
-
 def _fragments(step: str) -> list[str]:
     return [f for f in step.split("%") if f]
 
 
-def fragment_regex(fragment: str) -> str:
-    """Java regex matching ``fragment`` (``_`` as any one character) and the rest of the text."""
-    body = "".join("." if c == "_" else ("\\" + c if c in string.punctuation else c) for c in fragment)
-    return "(?s)" + body + ".*"
-
-
-def ordered_depth(events: Column, steps: Sequence[str]) -> Column:
-    """Largest k such that ``events`` matches the LIKE prefix pattern of step k.
-
-    Fragments are matched leftmost, each after the end of the previous match.
-    Literal fragments are found with ``position`` from the current offset; from
-    the first fragment holding ``_`` on, the rest of the text is carried and each
-    fragment is found with a literal regex (compiled once per task). A missing
-    fragment turns the state to null, which ends the chain.
-    """
-    steps = check_steps(steps)
-    pos = F.lit(1)
-    rest = None
-    reached = []
-    for s in steps:
-        for f in _fragments(s):
-            if rest is None and "_" not in f:
-                pos = F.nullif(F.position(F.lit(f), events, pos), F.lit(0)) + F.lit(len(f))
-                continue
-            if rest is None:
-                rest = F.substr(events, pos)
-            rest = F.substr(F.regexp_substr(rest, F.lit(fragment_regex(f))), F.lit(len(f) + 1))
-        reached.append((pos if rest is None else rest).isNotNull())
-    depth = F.lit(0)
-    for k, ok in enumerate(reached, start=1):
-        depth = F.when(ok, F.lit(k)).otherwise(depth)
-    return F.when(events.isNotNull(), depth).cast("int")
-
-
-def fragment_regex_column(fragment: Column) -> Column:
-    """:func:`fragment_regex` without the trailing ``.*``, built from a fragment column."""
+def fragment_regex(fragment: Column) -> Column:
+    """Java regex matching ``fragment``, with ``_`` as any one character and all else literal."""
     escaped = F.regexp_replace(fragment, r"([^\p{Alnum}_\s])", r"\\$1")
     return F.concat(F.lit("(?s)"), F.replace(escaped, F.lit("_"), F.lit(".")))
 
 
-def ordered_depth_dynamic(events: Column, steps: Column) -> Column:
-    """:func:`ordered_depth` for a step list held in an ``array<string>`` column.
+def ordered_depth(events: Column, steps: Sequence[str] | Column) -> Column:
+    """Largest k such that ``events`` matches the LIKE prefix pattern of step k.
 
-    Literal fragments are found with ``position``; a fragment holding ``_`` is
-    found with a regex search from the current position. Rows sharing a step
-    list reuse the compiled regex, so callers should keep such rows together.
+    ``steps`` is a list, or a column of type ``array<string>``. Fragments are matched
+    leftmost, each after the end of the previous match: literal ones with ``position``, one
+    holding ``_`` with a regex search. The fragments are data of one expression, so
+    its size does not depend on the number of steps.
     """
-    frags = F.transform(steps, lambda s: F.filter(F.split(s, "%", -1), lambda f: f != F.lit("")))
-    init = F.struct(F.lit(1).alias("pos"), F.lit(0).alias("depth"), F.lit(True).alias("alive"))
+    if isinstance(steps, Column):
+        frags = F.transform(steps, lambda s: F.filter(F.split(s, "%", -1), lambda f: f != F.lit("")))
+    else:
+        frags = F.array(*[F.array(*[F.lit(f) for f in _fragments(s)]).cast("array<string>") for s in check_steps(steps)])
+    init = F.struct(F.lit(1).alias("pos"), F.lit(0).alias("depth"))
 
     def find(p: Column, f: Column) -> Column:
-        n = F.length(f)
-        literal = F.nullif(F.position(f, events, p), F.lit(0)) + n
-        wild = F.nullif(F.regexp_instr(F.substr(events, p), fragment_regex_column(f)), F.lit(0)) + p - 1 + n
-        found = F.when(F.contains(f, F.lit("_")), wild).otherwise(literal)
-        return F.when(p > 0, F.coalesce(found, F.lit(0))).otherwise(F.lit(0))
+        # A position of 0 means not found, and stays.
+        wild = F.regexp_instr(F.substr(events, p), fragment_regex(f))
+        at = F.when(F.contains(f, F.lit("_")), F.when(wild > 0, wild + p - 1).otherwise(0)).otherwise(F.position(f, events, p))
+        return F.when(p > 0, F.transform(F.array(at), lambda x: F.when(x > 0, x + F.length(f)).otherwise(0))[0]).otherwise(0)
 
     def merge(acc: Column, step_frags: Column) -> Column:
-        p = F.aggregate(step_frags, acc["pos"], find)
-        ok = acc["alive"] & (p > 0)
-        return F.when(ok, F.struct(p.alias("pos"), (acc["depth"] + 1).alias("depth"), F.lit(True).alias("alive"))).otherwise(
-            F.struct(acc["pos"].alias("pos"), acc["depth"].alias("depth"), F.lit(False).alias("alive"))
-        )
+        after = F.aggregate(step_frags, acc["pos"], find)
+        return F.transform(
+            F.array(after), lambda p: F.struct(p.alias("pos"), (acc["depth"] + F.when(p > 0, 1).otherwise(0)).alias("depth"))
+        )[0]
 
     return F.when(events.isNotNull(), F.aggregate(frags, init, merge)["depth"]).cast("int")
 

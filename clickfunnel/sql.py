@@ -10,10 +10,12 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickfunnel.functions.steps import DEFAULT_MAX_GAP_MINUTES, check_steps, prefix_pattern
+from clickfunnel.functions.steps import DEFAULT_MAX_GAP_MINUTES, check_steps
 
 TIMED_FUNNEL_FUNCTION = "timed_funnel_passed"
+ORDERED_DEPTH_FUNCTION = "ordered_funnel_depth"
 
 
 def _micros_sql(ts: str) -> str:
@@ -28,6 +30,8 @@ def _minutes_sql(earlier: str, later: str) -> str:
     """Whole minutes between two TIMESTAMP_NTZ expressions, truncated toward zero."""
     return f"(({_micros_sql(later)} - {_micros_sql(earlier)}) div 60000000)"
 
+_FRAGMENT_REGEX_SQL = r"""concat('(?s)', replace(regexp_replace(f, r'([^\p{Alnum}_\s])', r'\\$1'), '_', '.'))"""
+
 # Body of the SQL function: 1 when a timed path text passes every listed step
 # (last time of each exact token, gap in whole minutes within the limit), else 0.
 TIMED_FUNNEL_FUNCTION_SQL = f"""
@@ -39,7 +43,7 @@ RETURN CASE WHEN path IS NULL OR steps IS NULL THEN NULL ELSE
       split(regexp_replace(regexp_replace(path, '\\\\A\\\\[', ''), '\\\\]\\\\z', ''), '\\\\],\\\\[', -1),
       p -> named_struct(
         'event_ts', CASE
-          WHEN substring_index(p, ',', 1) RLIKE '^\\\\d{{4}}-\\\\d{{2}}-\\\\d{{2}} \\\\d{{2}}:\\\\d{{2}}:\\\\d{{2}}(\\\\.\\\\d+)?$'
+          WHEN substring_index(p, ',', 1) RLIKE '^\\\\d{{4}}-\\\\d{{2}}-\\\\d{{2}} \\\\d{{2}}:\\\\d{{2}}:\\\\d{{2}}(\\\\.\\\\d+)?\\\\z'
           THEN try_cast(substring(substring_index(p, ',', 1), 1, 19) AS TIMESTAMP_NTZ) END,
         'event', CASE WHEN instr(p, ',') > 0 THEN substr(p, instr(p, ',') + 1) ELSE '' END))),
     d -> CASE WHEN aggregate(
@@ -56,22 +60,42 @@ END
 """
 
 
+# Body of the SQL function that tells how many leading steps a path holds in order. Each
+# fragment is searched after the end of the one before; position 0 means not found.
+ORDERED_DEPTH_FUNCTION_SQL = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION {ORDERED_DEPTH_FUNCTION}(path STRING, steps ARRAY<STRING>)
+RETURNS INT
+RETURN CASE WHEN path IS NOT NULL THEN aggregate(
+  transform(steps, s -> filter(split(s, '%', -1), f -> f <> '')),
+  named_struct('pos', 1, 'depth', 0),
+  (acc, fragments) -> transform(
+    array(aggregate(fragments, acc.pos, (p, f) -> CASE WHEN p > 0 THEN transform(
+      array(CASE
+        WHEN NOT contains(f, '_') THEN position(f, path, p)
+        WHEN regexp_instr(substr(path, p), {_FRAGMENT_REGEX_SQL}) > 0
+        THEN regexp_instr(substr(path, p), {_FRAGMENT_REGEX_SQL}) + p - 1
+        ELSE 0 END),
+      x -> CASE WHEN x > 0 THEN x + length(f) ELSE 0 END)[0] ELSE 0 END)),
+    p -> named_struct('pos', p, 'depth', acc.depth + CASE WHEN p > 0 THEN 1 ELSE 0 END))[0]
+  ).depth END
+"""
+
+
 def register_functions(spark: SparkSession) -> list[str]:
     """Register the SQL functions of this package for the session; returns their names."""
     spark.sql(TIMED_FUNNEL_FUNCTION_SQL)
-    return [TIMED_FUNNEL_FUNCTION]
+    spark.sql(ORDERED_DEPTH_FUNCTION_SQL)
+    return [TIMED_FUNNEL_FUNCTION, ORDERED_DEPTH_FUNCTION]
 
 
 def ordered_funnel_statement(n_steps: int, view: str) -> str:
-    """SQL text of the ordered funnel over ``view`` with ``n_steps`` bound patterns."""
+    """SQL text of the ordered funnel over ``view`` with ``n_steps`` steps, bound as one array."""
     if not view.replace("_", "").isalnum():
         raise ValueError(f"not a plain view name: {view!r}")
-    steps = ",\n  ".join(
-        f"sum(CASE WHEN events LIKE :p{k} THEN 1 ELSE 0 END) AS funnel_step{k}" for k in range(1, n_steps + 1)
-    )
+    steps = ",\n  ".join(f"sum(CASE WHEN depth >= {k} THEN 1 ELSE 0 END) AS funnel_step{k}" for k in range(1, n_steps + 1))
     return (
-        f"SELECT count(1) AS total_events,\n  {steps}\nFROM {view}\n"
-        "WHERE run_id = :run_id AND event_dt BETWEEN :start_date AND :end_date"
+        f"SELECT count(1) AS total_events,\n  {steps}\nFROM (SELECT {ORDERED_DEPTH_FUNCTION}(events, :steps) AS depth FROM {view}\n"
+        "WHERE run_id = :run_id AND event_dt BETWEEN :start_date AND :end_date)"
     )
 
 
@@ -90,6 +114,6 @@ def ordered_funnel_sql(
         "start_date": dt.date.fromisoformat(str(start)),
         "end_date": dt.date.fromisoformat(str(end)),
     }
-    for k in range(1, len(steps) + 1):
-        args[f"p{k}"] = prefix_pattern(steps, k)
+    args["steps"] = F.array(*[F.lit(s) for s in steps])
+    register_functions(spark)
     return spark.sql(ordered_funnel_statement(len(steps), view), args=args)

@@ -32,7 +32,7 @@ def ordered_model(path: str, steps: list[str]) -> int:
 
 
 paths = S.text(alphabet=ALPHABET, max_size=14)
-step_lists = S.lists(S.text(alphabet=ALPHABET, min_size=1, max_size=3), min_size=1, max_size=3)
+step_lists = S.lists(S.text(alphabet=ALPHABET, min_size=1, max_size=3), min_size=1, max_size=12)
 
 
 @settings(max_examples=25, deadline=None)
@@ -41,7 +41,7 @@ def test_ordered_depth_matches_like_model(spark, rows, steps):
     df = spark.createDataFrame([(p,) for p in rows], "events string")
     literal = df.select("events", st.ordered_depth(F.col("events"), steps).alias("d")).collect()
     dynamic = df.select(
-        st.ordered_depth_dynamic(F.col("events"), F.array(*[F.lit(s) for s in steps])).alias("d")
+        st.ordered_depth(F.col("events"), F.array(*[F.lit(s) for s in steps])).alias("d")
     ).collect()
     for r, dyn in zip(literal, dynamic):
         want = ordered_model(r.events, steps)
@@ -113,3 +113,9 @@ def test_encode_then_decode_gives_the_array_back(spark, paths):
     back = df.select("events", decode_timed_path(encode_timed_path(F.col("events"))).alias("again")).collect()
     for r in back:
         assert r.again == r.events
+
+
+def test_twenty_steps(spark):
+    steps = [f"s{i}" for i in range(20)]
+    df = spark.createDataFrame([(",".join(steps),), (",".join(steps[:7] + steps[8:]),)], "events string")
+    assert [r.d for r in df.select(st.ordered_depth(F.col("events"), steps).alias("d")).collect()] == [20, 7]
