@@ -11,7 +11,7 @@ assembled by one task; everything that needs only bounds or counts
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickfunnel.functions import paths as pt
@@ -20,6 +20,7 @@ from clickfunnel.functions.times import MICROS_PER_SECOND, epoch_micros
 from clickfunnel.sources.storage import scratch_root
 
 KEY = ["user_id", "session_id"]
+RANGE_PREFIX_CHARS = 64
 SESSION_COLUMNS = ["user_id", "session_id", "event_dt", "session_min_ts", "session_max_ts", "events"]
 
 
@@ -112,36 +113,48 @@ def session_bounds(events: DataFrame) -> DataFrame:
     )
 
 
+def _range_keys(order: list[str], text: str = "_order_text") -> list[Column]:
+    """The leading columns of ``order``, ending with a short prefix of ``text`` where it has that column.
+
+    Rows with equal keys share a partition, so cutting the text keeps the global order.
+    """
+    if text not in order:
+        return [F.col(c) for c in order]
+    return [*[F.col(c) for c in order[: order.index(text)]], F.substring(text, 1, RANGE_PREFIX_CHARS)]
+
+
 def sort_for_write(timed_sessions: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Lay timed sessions out so each written date file is sorted by start, then path text.
 
     User and session id break the remaining ties, so the order is total. Rows
     whose ``events`` is already stored text are ordered by that text.
 
-    Range partitioning on (date, start, path) splits a busy day over several
-    tasks; each task sorts its slice, and the sort leads with the partition
-    column, so the partitioned writer keeps the order in every file.
+    Range partitioning on date, start and the first characters of the path splits a
+    busy day over several tasks. Whole paths stay out of the range keys, which are sampled
+    and sent to every task. Each task sorts its slice by the full text, and the sort leads
+    with the partition column, so the partitioned writer keeps the order in every file.
     """
     events_text = F.col("events") if dict(timed_sessions.dtypes)["events"] == "string" else pt.encode_timed_path(F.col("events"))
     keyed = timed_sessions.withColumn("_order_text", events_text)
     order = ["event_dt", "session_min_ts", "_order_text", "user_id", "session_id"]
     n = num_partitions or int(timed_sessions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return keyed.repartitionByRange(n, *order).sortWithinPartitions(*order).drop("_order_text")
+    return keyed.repartitionByRange(n, *_range_keys(order)).sortWithinPartitions(*order).drop("_order_text")
 
 
-def with_global_position(df: DataFrame, order: list, pos_col: str = "pos") -> DataFrame:
+def with_global_position(df: DataFrame, order: list[str], pos_col: str = "pos", text: str = "events") -> DataFrame:
     """Add the 1-based position of each row in a global order, without one-task windows.
 
     Rows are range-partitioned and sorted within partitions; each row's id is
     contiguous inside its partition, so a per-partition count table (one row per
     partition) yields every partition's starting offset. The sorted, tagged rows
     are checkpointed to the session's checkpoint folder so the ids are computed
-    once. ``order`` must make the order total.
+    once. ``order`` must make the order total; a column named ``text`` in it may hold long
+    texts, of which only a prefix serves as range key.
     """
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
-        df.repartitionByRange(n, *order)
+        df.repartitionByRange(n, *_range_keys(order, text))
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_id", F.monotonically_increasing_id())

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickfunnel.functions.paths import decode_timed_path
 from clickfunnel.operators import ingest
 from clickfunnel.operators.sessions import KEY
 from clickfunnel.sources import storage, tables
@@ -26,8 +25,8 @@ def out_dir(spark: SparkSession, name: str, given: str | None) -> str:
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored raw log lines, spread over at least one task per core for parsing."""
-    return tables.spread(tables.log_lines(spark, folder))
+    """Stored raw log lines."""
+    return tables.log_lines(spark, folder)
 
 
 def good_log_events(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
@@ -40,12 +39,6 @@ def run_sessions(spark: SparkSession, folder: str, run_id: int) -> DataFrame:
     return tables.session_paths(spark, folder, run_id).dropDuplicates(KEY)
 
 
-def decoded_timed_sessions(spark: SparkSession, folder: str, run_id: int) -> DataFrame:
-    """One row per session of a stored timed run, ``events`` decoded to an array."""
-    rows = tables.timed_paths(spark, folder, run_id).dropDuplicates(KEY)
-    return rows.withColumn("events", decode_timed_path(F.col("events")))
-
-
 # Reference SQL for DuckDB over the stored tables (views named like the tables),
 # used as an independent statement of what the jobs return.
 

@@ -20,17 +20,15 @@ from clickfunnel.plans.common import (
     TIMED_RUN,
     LOG_LINES_CTE,
     decoded_events_sql,
-    decoded_timed_sessions,
     funnel_counts_sql,
     like_prefix_sql,
     log_lines,
     out_dir,
-    run_sessions,
     sql_text,
     step_times_sql,
     timed_reached_sql,
 )
-from clickfunnel.sources import storage
+from clickfunnel.sources import storage, tables
 
 
 def _stored_run(spark: SparkSession, folder: str, name: str, run_id: int) -> DataFrame:
@@ -97,22 +95,29 @@ def funnel_empty_range(
     return ordered.select(F.lit("ordered").alias("job"), "*").unionByName(timed.select(F.lit("timed").alias("job"), "*"))
 
 
+def _run_step_times(spark: SparkSession, folder: str, run_id: int, steps: Sequence[str]) -> DataFrame:
+    """Last-seen times ``_t`` of the steps per session; repeated rows go once the paths are reduced to them."""
+    rows = tables.timed_paths(spark, folder, run_id)
+    return rows.select(*KEY, st.step_times_from_text(F.col("events"), steps).alias("_t")).dropDuplicates(KEY)
+
+
 def match_ordered_steps(spark: SparkSession, folder: str, run_id: int = ORDERED_RUN, steps: Sequence[str] = SHOP_FUNNEL) -> DataFrame:
     """How many leading funnel steps each session's path holds in order."""
-    s = run_sessions(spark, folder, run_id)
-    return s.select(*KEY, st.ordered_depth(F.col("events"), steps).alias("depth"))
+    s = tables.session_paths(spark, folder, run_id)
+    return s.select(*KEY, st.ordered_depth(F.col("events"), steps).alias("depth")).dropDuplicates(KEY)
 
 
 def match_timed_steps(spark: SparkSession, folder: str, run_id: int = TIMED_RUN, steps: Sequence[str] = SHOP_FUNNEL) -> DataFrame:
     """How many leading funnel steps each timed session passes within the gap limit."""
-    s = decoded_timed_sessions(spark, folder, run_id)
-    return s.select(*KEY, st.timed_depth(F.col("events"), steps).alias("depth"))
+    times = st.step_times_from_text(F.col("events"), steps)
+    s = tables.timed_paths(spark, folder, run_id).select(*KEY, st.timed_depth_from_times(times).alias("depth"))
+    return s.dropDuplicates(KEY)
 
 
 def step_last_seen(spark: SparkSession, folder: str, run_id: int = TIMED_RUN, steps: Sequence[str] = SHOP_FUNNEL) -> DataFrame:
     """Last time each timed session saw each funnel step's exact token."""
     steps = st.check_steps(steps)
-    s = decoded_timed_sessions(spark, folder, run_id).select(*KEY, st.step_times(F.col("events"), steps).alias("_t"))
+    s = _run_step_times(spark, folder, run_id, steps)
     entries = F.array(
         *[F.struct(F.lit(k).alias("step_index"), F.lit(x).alias("step"), F.col("_t")[k - 1].alias("last_ts")) for k, x in enumerate(steps, 1)]
     )
@@ -122,7 +127,7 @@ def step_last_seen(spark: SparkSession, folder: str, run_id: int = TIMED_RUN, st
 def step_gap_minutes(spark: SparkSession, folder: str, run_id: int = TIMED_RUN, steps: Sequence[str] = SHOP_FUNNEL) -> DataFrame:
     """Whole minutes between the last-seen times of consecutive funnel steps."""
     steps = st.check_steps(steps)
-    s = decoded_timed_sessions(spark, folder, run_id).select(*KEY, st.step_times(F.col("events"), steps).alias("_t"))
+    s = _run_step_times(spark, folder, run_id, steps)
     entries = F.array(
         *[
             F.struct(F.lit(k).alias("step_index"), st.gap_minutes(F.col("_t")[k - 2], F.col("_t")[k - 1]).alias("gap_minutes"))
@@ -177,16 +182,31 @@ def funnel_current_sessions(
     spark: SparkSession, folder: str, start: str = "2024-03-01", end: str = "2024-04-30", steps: Sequence[str] = SHOP_FUNNEL
 ) -> DataFrame:
     """Ordered funnel over each session's latest stored version."""
-    current = rollup_jobs.current_sessions(spark, folder)
-    return funnel.ordered_funnel(current, steps, start, end)
+    rows = funnel.with_ordered_depth(tables.session_paths(spark, folder), steps)
+    latest = sessions.latest_version(rows.select("run_id", *KEY, "event_dt", "depth"))
+    return funnel.funnel_from_depth(funnel.in_date_range(latest, start, end), len(steps))
 
 
 def funnel_merged_timed(
     spark: SparkSession, folder: str, start: str = "2024-04-01", end: str = "2024-04-30", steps: Sequence[str] = SHOP_FUNNEL
 ) -> DataFrame:
-    """Timed funnel over sessions merged across stored runs."""
-    merged = rollup_jobs.merge_split_sessions(spark, folder)
-    return funnel.timed_funnel(merged, steps, start, end)
+    """Timed funnel over sessions merged across stored runs.
+
+    A merged session's date and last-seen times are the extremes over its stored rows, so no
+    path needs to be put together.
+    """
+    steps = st.check_steps(steps)
+    events = decode_timed_path(F.col("events"))
+    rows = tables.timed_paths(spark, folder).select(
+        *KEY,
+        F.array_min(F.transform(events, lambda e: e["event_ts"])).alias("_first"),
+        st.step_times_from_text(F.col("events"), steps).alias("_t"),
+    )
+    merged = rows.groupBy(*KEY).agg(
+        F.to_date(F.min("_first")).alias("event_dt"), F.array(*[F.max(F.col("_t")[k]) for k in range(len(steps))]).alias("_t")
+    )
+    depths = funnel.in_date_range(merged, start, end).select(st.timed_depth_from_times(F.col("_t")).alias("depth"))
+    return funnel.funnel_from_depth(depths, len(steps))
 
 
 def sink_funnel_csv(spark: SparkSession, folder: str, report_dir: str | None = None) -> DataFrame:

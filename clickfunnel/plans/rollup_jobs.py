@@ -26,10 +26,10 @@ from clickfunnel.sources import logs, storage, tables
 ARRIVAL_WEEK_GLOB = "raw/2024-04-1[0-4]/*/*.log.gz"
 
 
-def _store_run(spark: SparkSession, rows: DataFrame, name: str, root: str | None) -> DataFrame:
-    """Write ``rows`` as a new run under ``root`` and read that run back."""
+def _store_run(spark: SparkSession, rows: DataFrame, name: str, root: str | None, in_order: bool = False) -> DataFrame:
+    """Write ``rows`` as a new run under ``root``, ``in_order`` if they are sorted, and read that run back."""
     base = out_dir(spark, name, root)
-    run_id = storage.write_run(rows, base)
+    run_id = storage.write_run(rows, base, keep_layout=in_order)
     return storage.read_run(spark, base, run_id, merge_schema=False).select(
         *[F.col(c).cast("date") if c == "event_dt" else F.col(c) for c in sessions.SESSION_COLUMNS]
     )
@@ -50,7 +50,7 @@ def session_rollup_day_bounds(spark: SparkSession, folder: str, root: str | None
 def timed_session_rollup(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Raw logs to stored timed sessions, each date's files sorted by start then path text."""
     rows = sessions.sort_for_write(sessions.rollup_timed_sessions(good_log_events(spark, folder)))
-    return _store_run(spark, rows, "timed-rollup", root)
+    return _store_run(spark, rows, "timed-rollup", root, in_order=True)
 
 
 def session_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def timed_sessions_from_facts(spark: SparkSession, folder: str) -> DataFrame:
 def timed_rollup_from_facts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Timed session rollup built from the ingested event table."""
     rows = sessions.sort_for_write(timed_sessions_from_facts(spark, folder))
-    return _store_run(spark, rows, "timed-rollup-facts", root)
+    return _store_run(spark, rows, "timed-rollup-facts", root, in_order=True)
 
 
 def encode_timed_path(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,11 +147,6 @@ def latest_run_sessions(spark: SparkSession, folder: str, root: str | None = Non
     return current.select(stored.columns)
 
 
-def current_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each session's row from its latest stored run, in one aggregation."""
-    return sessions.latest_version(tables.session_paths(spark, folder))
-
-
 def merge_split_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the stored timed versions of each session into one complete timed session."""
     rows = tables.timed_paths(spark, folder).select(
@@ -168,7 +163,7 @@ def sessions_sorted(spark: SparkSession, folder: str, run_id: int = 171323640000
     """
     rows = tables.timed_paths(spark, folder, run_id).dropDuplicates(KEY)
     storage.write_run(
-        sessions.sort_for_write(rows.select(*sessions.SESSION_COLUMNS)), out_dir(spark, "sorted-sessions", root)
+        sessions.sort_for_write(rows.select(*sessions.SESSION_COLUMNS)), out_dir(spark, "sorted-sessions", root), keep_layout=True
     )
     ordered = sessions.with_global_position(
         rows.select(*KEY, "session_min_ts", "events"), ["session_min_ts", "events", "user_id", "session_id"]

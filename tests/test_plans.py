@@ -61,3 +61,21 @@ def test_funnel_over_a_written_run_prunes_date_partitions(spark, small, tmp_path
     plan = plan_text(funnel.ordered_funnel(stored, SHOP_FUNNEL, "2024-04-08", "2024-04-14"))
     assert "PartitionFilters: [isnotnull(event_dt" in plan and "event_dt#" in plan
     assert "ReadSchema: struct<events:string>" in plan
+
+
+def test_step_queries_shuffle_no_paths(spark, small):
+    jobs = [funnel_jobs.match_ordered_steps, funnel_jobs.match_timed_steps, funnel_jobs.step_last_seen, funnel_jobs.step_gap_minutes,
+            funnel_jobs.funnel_current_sessions, funnel_jobs.funnel_merged_timed]
+    for job in jobs:
+        df = job(spark, small)
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain(mode="formatted")
+        inputs = [x.split("Input")[1].split("\n")[0] for x in buf.getvalue().split(") Exchange\n")[1:]]
+        assert inputs and not any("events#" in x for x in inputs), job.__name__
+
+
+def test_sorted_writes_range_on_short_keys(spark, small):
+    plan = plan_text(sessions.sort_for_write(tables.timed_paths(spark, small).select(*sessions.SESSION_COLUMNS)))
+    keys = plan.split("rangepartitioning(")[1].split("Exchange")[0].split("REPARTITION")[0]
+    assert "event_dt" in keys and "user_id" not in keys and "events#" not in keys

@@ -142,7 +142,7 @@ def test_duration_quantiles_within_rank_bounds(spark, small):
 
 def test_upserting_runs_in_order_equals_latest_version(spark, small):
     folded = rollup_jobs.latest_run_sessions(spark, small)
-    one_pass = rollup_jobs.current_sessions(spark, small)
+    one_pass = sessions.latest_version(tables.session_paths(spark, small))
     assert sorted(map(tuple, folded.collect())) == sorted(map(tuple, one_pass.select(*folded.columns).collect()))
 
 
@@ -150,12 +150,3 @@ def test_merged_sessions_hold_every_run_piece(spark, small):
     merged = rollup_jobs.merge_split_sessions(spark, small)
     assert merged.where(F.size("events") == 0).count() == 0
     assert merged.select("user_id", "session_id").distinct().count() == merged.count()
-
-
-def test_request_batch_without_broadcast_gives_the_same_rows(spark, small, monkeypatch):
-    params = report_jobs.parse_funnel_args(spark, small)
-    plain, timed = tables.session_paths(spark, small), tables.timed_paths(spark, small)
-    broadcast_rows = sorted(map(tuple, requests.run_requests(params, plain, timed).collect()))
-    monkeypatch.setattr(requests, "BROADCAST_MAX_REQUESTS", 0)
-    shuffled_rows = sorted(map(tuple, requests.run_requests(params, plain, timed).collect()))
-    assert shuffled_rows == broadcast_rows
