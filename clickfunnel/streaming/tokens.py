@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from clickfunnel.functions.times import as_instant, truncate_to_hour
 from clickfunnel.streaming.ingest import parsed_events_with_quality
 
-DEFAULT_LATENESS = "6 hours"
+# App lines arrive up to three days after their events.
+DEFAULT_LATENESS = "3 days"
 
 
 def hourly_token_counts(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
