@@ -38,19 +38,22 @@ def _second(chances: str) -> Column:
 
 
 def fit_chain(
-    labelled: DataFrame, categories: list[str], sample_rows: int = 20_000, folds: int = 3, telling_words: int = 500
+    docs: DataFrame, labels: DataFrame, categories: list[str], sample_rows: int = 20_000, folds: int = 3, telling_words: int = 500
 ) -> CategoryChain | None:
-    """Train on about ``sample_rows`` rows of ``text`` with a 0 or 1 in every column of ``categories``.
+    """Train on the texts of about ``sample_rows`` labelled documents.
 
-    The sample is chosen by a hash of the text, which also deals the folds, so copies stay together. Rows with a null
-    text or label are skipped. The classifiers use the ``telling_words`` words that differ most between
-    the classes of each category. A category needs both classes; without them there is no chain and the result is ``None``.
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and a 0 or 1 for each of ``categories``. Labels
+    are sampled by a hash of the id and then looked up in one scan of the texts, which stay where they are.
+    Rows with a null text or label are skipped. Equal texts share a fold. The classifiers use the ``telling_words``
+    words that differ most between the classes of a category. A category needs both classes; without them there is no
+    chain and the result is ``None``.
     """
-    usable = labelled.select("text", *[F.col(x).cast("double").alias(x) for x in categories]).na.drop()
+    usable = labels.select("doc_id", *[F.col(x).cast("double").alias(x) for x in categories]).na.drop()
     share = sample_rows / max(usable.count(), sample_rows)
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
-    sample = usable.where(place < share * (1 << 20)).withColumn("fold", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(folds)))
-    sample = stored(sample, "labelled-sample")
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    # The sample's size bounds what is broadcast.
+    sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").drop("doc_id")
+    sample = stored(sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds))), "labelled-sample")
     if any(sample.select(x).distinct().count() < 2 for x in categories):
         return None
 
@@ -99,6 +102,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     categories = ["quality", "toxic"]
     docs = documents(spark, folder).select("doc_id", "text")
     labels = tables.table(spark, folder, "labels").select("doc_id", *categories)
-    chain = fit_chain(docs.join(labels, "doc_id"), categories)
+    chain = fit_chain(docs, labels, categories)
     found = predict_chain(docs, chain, categories)
     return found.withColumn("toxic", F.coalesce(F.col("toxic_probability") >= 0.5, F.lit(False)))

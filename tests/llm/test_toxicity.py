@@ -19,7 +19,8 @@ def rows(spark, numbers):
 
 
 def test_held_out_texts_are_told_apart(spark):
-    chain = fit_chain(rows(spark, range(400)), CATEGORIES)
+    docs = rows(spark, range(400))
+    chain = fit_chain(docs.select("doc_id", "text"), docs.drop("text"), CATEGORIES)
     test = rows(spark, range(400, 520))
     got = predict_chain(test, chain, CATEGORIES).join(test.select("doc_id", *CATEGORIES), "doc_id").collect()
     assert len(got) == 120
@@ -31,6 +32,6 @@ def test_held_out_texts_are_told_apart(spark):
 
 def test_labels_of_one_class_give_no_chain(spark):
     docs = rows(spark, [0, 2, 4])
-    assert fit_chain(docs, CATEGORIES) is None
+    assert fit_chain(docs.select("doc_id", "text"), docs.drop("text"), CATEGORIES) is None
     assert [x.toxic_probability for x in predict_chain(docs, None, CATEGORIES).collect()] == [None] * 3
     assert predict_chain(frame(spark, []), None, CATEGORIES).collect() == []
