@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from clickfunnel.llm.tables import documents, stored
 from clickfunnel.sources import tables
 
-_OWN = ("words", "counts", "telling", "inputs", "rawPrediction", "prediction", "chances", "fold")
-
 
 @dataclass
 class CategoryChain:
@@ -37,15 +35,20 @@ def _second(chances: str) -> Column:
     return vector_to_array(chances)[1]
 
 
+def _length() -> Column:
+    return F.log1p(F.size("words").cast("double")).alias("length")
+
+
 def fit_chain(
-    docs: DataFrame, labels: DataFrame, categories: list[str], sample_rows: int = 20_000, folds: int = 3, telling_words: int = 500
+    docs: DataFrame, labels: DataFrame, categories: list[str], sample_rows: int = 20_000, folds: int = 3, least_chance: float = 0.05
 ) -> CategoryChain | None:
     """Train on the texts of about ``sample_rows`` labelled documents.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and a 0 or 1 for each of ``categories``. Labels
     are sampled by a hash of the id and then looked up in one scan of the texts, which stay where they are.
-    Rows with a null text or label are skipped. Equal texts share a fold. The classifiers use the ``telling_words``
-    words that differ most between the classes of a category. A category needs both classes; without them there is no
+    Rows with a null text or label are skipped. Equal texts share a fold. The classifiers use the words whose
+    difference between the classes of a category is no accident: a single word chosen by chance has probability
+    ``least_chance``. The length of the text is an input too. A category needs both classes; without them there is no
     chain and the result is ``None``.
     """
     usable = labels.select("doc_id", *[F.col(x).cast("double").alias(x) for x in categories]).na.drop()
@@ -60,14 +63,14 @@ def fit_chain(
     tokens = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}]+")
     counts = CountVectorizer(inputCol="words", outputCol="counts", binary=True, minDF=3, vocabSize=1 << 16)
     words = PipelineModel([tokens, counts.fit(tokens.transform(sample))])
-    rows = words.transform(sample).select("counts", "fold", *categories).persist()
+    rows = words.transform(sample).select("counts", _length(), "fold", *categories).persist()
     links, earlier = [], []
     for name in categories:
-        telling = UnivariateFeatureSelector(featuresCol="counts", outputCol="telling", labelCol=name, selectionMode="numTopFeatures")
-        telling = telling.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(telling_words).fit(rows)
-        inputs = VectorAssembler(inputCols=["telling", *earlier], outputCol="inputs")
+        telling = UnivariateFeatureSelector(featuresCol="counts", outputCol="telling", labelCol=name, selectionMode="fwe")
+        telling = telling.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(least_chance).fit(rows)
+        inputs = VectorAssembler(inputCols=["telling", "length", *earlier], outputCol="inputs")
         regression = LogisticRegression(
-            featuresCol="inputs", labelCol=name, probabilityCol="chances", regParam=0.001, maxIter=50, standardization=False
+            featuresCol="inputs", labelCol=name, probabilityCol="chances", regParam=1e-5, maxIter=100, standardization=False
         )
         ready = inputs.transform(telling.transform(rows))
         links.append(PipelineModel([telling, inputs, regression.fit(ready)]))
@@ -77,7 +80,7 @@ def fit_chain(
             for more in unseen[1:]:
                 rows = rows.union(more)
             earlier.append(_probability(name))
-            rows = rows.withColumn(earlier[-1], _second("chances")).select("counts", "fold", *categories, *earlier).persist()
+            rows = rows.withColumn(earlier[-1], _second("chances")).select("counts", "length", "fold", *categories, *earlier).persist()
     return CategoryChain(categories, words, links)
 
 
@@ -91,9 +94,9 @@ def predict_chain(docs: DataFrame, chain: CategoryChain | None, categories: list
     names = [_probability(x) for x in categories]
     if chain is None:
         return docs.select("doc_id", *[F.lit(None).cast("double").alias(x) for x in names])
-    found = chain.words.transform(docs).select("doc_id", "counts")
+    found = chain.words.transform(docs).select("doc_id", "counts", _length())
     for i, link in enumerate(chain.links):
-        found = link.transform(found).withColumn(names[i], _second("chances")).select("doc_id", "counts", *names[: i + 1])
+        found = link.transform(found).withColumn(names[i], _second("chances")).select("doc_id", "counts", "length", *names[: i + 1])
     return found.select("doc_id", *names)
 
 
