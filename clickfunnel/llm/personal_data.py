@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfunnel.llm import textarrays as ta
-from clickfunnel.llm.tables import documents, stored
+from clickfunnel.llm.tables import documents, stored, texts
 
 KINDS = ("email", "ip", "card", "phone")
 CONTEXT_WORDS = 2
@@ -149,7 +149,7 @@ def find_personal_data(
     hash of the text, which tells rows with the same id apart. Null and empty texts have no
     spans; an empty table gives an empty result; other columns are ignored.
     """
-    docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    docs = texts(docs).select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     span = "start: bigint, end: bigint, kind: string"
     scanned = docs.mapInArrow(
@@ -159,8 +159,9 @@ def find_personal_data(
     scanned = stored(scanned, "mentions")
     mentions = scanned.select("doc_id", "text_key", F.explode("mentions").alias("m")).select("doc_id", "text_key", "m.*")
     edges = mentions.groupBy("context", "string").agg(F.max("kind").alias("seed"), F.count("*").alias("times"))
-    # Contexts that no seed shares can only matter once a discovered string stands in them.
-    counts = _context_counts(docs, edges.select("context").distinct())
+    # Only a context that leads to enough different strings can become a pattern.
+    contexts = edges.groupBy("context").agg(F.count("*").alias("strings")).where(F.col("strings") >= least_seeds)
+    counts = _context_counts(docs, stored(contexts.select("context"), "contexts"))
     edges = stored(edges.join(counts, "context"), "pattern-graph")
 
     strings = edges.where("seed is not null").groupBy("string", F.col("seed").alias("kind")).agg(F.lit(1.0).alias("confidence"))
@@ -189,6 +190,8 @@ def masked(docs: DataFrame, found: DataFrame) -> DataFrame:
     Overlapping spans become one, named after the first. Texts without spans stay as they are.
     """
 
+    names = docs.columns
+
     def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
@@ -199,13 +202,13 @@ def masked(docs: DataFrame, found: DataFrame) -> DataFrame:
                         parts += [text[at : span["start"]], f"<{span['kind']}>"]
                     at = max(at, span["end"])
                 texts.append("".join([*parts, text[at:]]) if parts else text)
-            columns = {c: batch.column(c) for c in docs.columns} | {"text": pa.array(texts, pa.string())}
+            columns = {c: batch.column(c) for c in names} | {"text": pa.array(texts, pa.string())}
             yield pa.record_batch(columns)
 
     spans = found.select("doc_id", F.col("text_key").alias("_key"), F.concat("known", "discovered").alias("_spans"))
     spans = spans.where(F.size("_spans") > 0).dropDuplicates(["doc_id", "_key"])
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
-    return keyed.join(spans, ["doc_id", "_key"], "left").select(*docs.columns, "_spans").mapInArrow(replaced, docs.schema)
+    keyed = texts(docs).withColumn("_key", F.xxhash64("text"))
+    return keyed.join(spans, ["doc_id", "_key"], "left").select(*names, "_spans").mapInArrow(replaced, docs.schema)
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
