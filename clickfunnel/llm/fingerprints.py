@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfunnel.llm import textarrays as ta
-from clickfunnel.llm.tables import documents
+from clickfunnel.llm.tables import documents, texts
 from clickfunnel.operators.sessions import with_global_position
 
 K, S, SKETCH = 24, 8, 64
@@ -158,7 +158,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     is the next row; the first document of each range also goes to the range before.
     The first ids of the ranges, at most ``MAX_PARTS``, are all that is collected.
     """
-    docs = docs.select("doc_id", "text")
+    docs = texts(docs, "doc_id", "text")
     size, rows = docs.agg(F.sum(F.char_length("text")), F.count("*")).first()
     parts = min((size or 0) // PART_CHARS + 1, MAX_PARTS)
     ids = with_global_position(docs.select("doc_id").distinct(), ["doc_id"])

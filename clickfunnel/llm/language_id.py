@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickfunnel.llm import textarrays as ta
-from clickfunnel.llm.tables import documents
+from clickfunnel.llm.tables import documents, texts
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -69,7 +69,7 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 20_000, least_count: i
     ``least_count`` times in the sample are left to the shorter n-grams. The sample bounds the
     model's size, whatever the size of the corpus.
     """
-    labelled = labelled.select("text", F.col("lang").cast("string").alias("lang")).where("lang is not null")
+    labelled = texts(labelled).select("text", F.col("lang").cast("string").alias("lang")).where("lang is not null")
     share = sample_rows / max(labelled.count(), sample_rows)
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
     words = sample.mapInArrow(_word_counts, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
@@ -159,7 +159,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 [*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())], [*batch.schema.names, "lang_pred", "score"]
             )
 
-    docs = docs.drop("lang_pred", "score")
+    docs = texts(docs).drop("lang_pred", "score")
     added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
     return docs.mapInArrow(scored, T.StructType([*docs.schema.fields, *added]))
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from clickfunnel.llm import textarrays as ta
 from clickfunnel.llm.components import components
-from clickfunnel.llm.tables import documents, stored
+from clickfunnel.llm.tables import documents, stored, texts
 
 BANDS, ROWS = 40, 6
 BLOCK_ROWS = 250
@@ -95,7 +95,7 @@ def _signature_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator
 
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Set size, 128-bit set key, 8-bit minima and band keys of every document."""
-    return docs.select("doc_id", "text").mapInArrow(
+    return texts(docs, "doc_id", "text").mapInArrow(
         lambda batches: _signature_batches(batches, shingle_words),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_a long, set_b long, signature binary, bands array<long>",
     )
@@ -115,7 +115,7 @@ def _promising(pairs: DataFrame, signs: DataFrame, threshold: float) -> DataFram
     return scored.where(F.col("likeness") >= threshold - _SLACK)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, full: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Pairs whose full shingle sets share at least ``percent`` of their union."""
 
     def enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,9 +128,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
                 good.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield piece.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    kind = texts.schema["doc_id"].dataType.simpleString()
+    left = full.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    right = full.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    kind = full.schema["doc_id"].dataType.simpleString()
     both = pairs.select("a", "b").join(left, "a").join(right, "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(enough, f"a {kind}, b {kind}")
 
@@ -234,13 +234,13 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
     )
     clustered = stored(heads.select("doc_id", "signature").join(weight.select("doc_id"), "doc_id", "left_semi"), "clustered")
     # Without the hint small inputs would be joined in another way, and say little about large ones.
-    texts = docs.select("doc_id", "text").hint("merge").join(clustered.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    texts = stored(texts, "clustered-texts")
+    full = docs.select("doc_id", "text").hint("merge").join(clustered.select("doc_id"), "doc_id", "left_semi")
+    full = stored(full.dropDuplicates(["doc_id"]), "clustered-texts")
 
     pairs = entries.join(central, "band").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
     likely = stored(_promising(pairs, clustered, percent / 100), "likely-pairs")
     best = likely.groupBy("a").agg(F.max_by("b", F.struct("likeness", "b")).alias("b"))
-    links = stored(_confirmed(best, texts, shingle_words, percent), "links")
+    links = stored(_confirmed(best, full, shingle_words, percent), "links")
     found = components(links)
 
     members = clustered.select("doc_id").join(found, F.col("doc_id") == F.col("node"), "left")
@@ -252,7 +252,7 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
     outside = stored(outside.select("doc_id", "component", "target").distinct(), "outside")
     near = _in_blocks(outside, members, clustered.withColumnRenamed("signature", "value"), _alike(percent / 100 - _SLACK))
     outside = stored(outside.join(near.select(F.col("a").alias("doc_id"), "target").distinct(), ["doc_id", "target"]), "near-outside")
-    more = _in_blocks(outside, members, texts.withColumnRenamed("text", "value"), _linked(shingle_words, percent)).select("a", "b")
+    more = _in_blocks(outside, members, full.withColumnRenamed("text", "value"), _linked(shingle_words, percent)).select("a", "b")
     found = components(links.union(more))
     named = same.withColumn("head", F.coalesce("first_id", "doc_id"))
     joined = named.join(found, named["head"] == found["node"], "left")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfunnel.llm import textarrays as ta
-from clickfunnel.llm.tables import documents
+from clickfunnel.llm.tables import documents, texts
 
 LENGTHS = (512, 1024, 2048, 4096)
 GROUP_BYTES = 8 << 20
@@ -69,15 +69,14 @@ def pack_documents(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataF
     give no row. Each input row is packed, repeated rows too; other columns are ignored. An empty table
     gives an empty result.
     """
-    docs = docs.select("doc_id", "text")
+    docs = texts(docs, "doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // GROUP_BYTES + 1))
     most = max(lengths) - 1
 
     def packed(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks().sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        texts = pa.concat_arrays(rows.column("text").chunks)
-        found = ta.words(texts)
+        found = ta.words(pa.concat_arrays(rows.column("text").chunks))
         pieces = -(-found.counts // most)
         doc = np.repeat(np.arange(len(pieces)), pieces)
         first = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * most

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfunnel.llm import textarrays as ta
-from clickfunnel.llm.tables import documents
+from clickfunnel.llm.tables import documents, texts
 
 GRAM_WORDS = 8
 GROUP_BYTES = 2 << 20
@@ -170,7 +170,7 @@ def without_repeated_passages(docs: DataFrame, window_words: int = 35, sketch_bi
     remove each other's windows. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    docs = texts(docs, "doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = spark.sparkContext.broadcast(repeated_anchor_bits(docs, window_words, sketch_bits))
     grouped = docs.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(size // GROUP_BYTES + 1)))

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 PIECE_ROWS = 1 << 12
 _LETTER = np.random.default_rng(20240401).integers(1, (1 << 64) - 1, 256, dtype=np.uint64)
 _LETTER_BASE = 0x9E3779B97F4A7C15 & ~7 | 5
