@@ -7,11 +7,15 @@ drops a neighbour that a closer neighbour already leads to. The adjacency lists
 clusters are united.
 
 To find the links of a vector, a greedy search starts at the best of the cluster's medoids, and
-from there on expands every vector that lies within the range or just outside it. Links are confirmed in double
-precision. A sample of vectors is then compared with all others; while too many of their links are
-missing, the work is repeated with more clusters for each vector and a wider search.
+from there on expands every vector that lies within the range or just outside it. A group too dense for one
+cluster is parted, and many of its links with it, but the links that remain still connect it. So the members of every
+connected group are compared with each other, in double precision and in blocks of bounded size, to count all links.
+A sample of vectors is then compared with all others; while too many of their links are
+missing, the work is repeated with more clusters for each vector and a wider search. If that does not
+suffice either, all vectors of a label are compared.
 """
 
+from collections.abc import Iterator
 from heapq import heappop, heappush
 
 import numpy as np
@@ -122,39 +126,88 @@ def _in_range(query: np.ndarray, units: np.ndarray, links: list[np.ndarray], sta
 
 
 def _searched(rows: pa.Table, least: float, beam: int) -> pa.Table:
-    """Links of every vector inside one cluster: their number, and the smallest id they connect it with."""
-    heads, units, copies = rows.column("head").to_numpy(), _units(rows.column("embedding")), rows.column("copies").to_numpy()
+    """The smallest id that the links inside one cluster connect every vector with."""
+    heads, units = rows.column("head").to_numpy(), _units(rows.column("embedding"))
     place = {x: i for i, x in enumerate(heads.tolist())}
     links = [np.array([place[x] for x in found if x in place], int) for found in rows.column("neighbours").to_pylist()]
-    clusters, here = [set(x) for x in rows.column("clusters").to_pylist()], rows.column("cluster")[0].as_py()
     random = np.random.default_rng(len(heads)).choice(len(heads), min(MEDOIDS, len(heads)), replace=False)
     group = (units @ units[random].T).argmax(axis=1)
     starts = np.array([x[(units[x] @ units[x].sum(axis=0)).argmax()] for x in (np.flatnonzero(group == g) for g in range(len(random))) if len(x)])
-    pairs = set()
-    for i in range(len(heads)):
-        for j in _in_range(units[i], units, links, starts, least, beam):
-            # Two vectors can share several clusters; only the first of them counts the pair.
-            if i != j and (len(clusters[i]) == 1 or here == min(clusters[i] & clusters[j])):
-                pairs.add((min(i, j), max(i, j)))
-    counts, smallest = np.zeros(len(heads), np.int64), list(range(len(heads)))
+    smallest = list(range(len(heads)))
 
     def root(i: int) -> int:
         while smallest[i] != i:
             smallest[i] = i = smallest[smallest[i]]
         return i
 
-    for i, j in pairs:
-        counts[i] += copies[j]
-        counts[j] += copies[i]
-        a, b = root(i), root(j)
-        if a != b:
-            a, b = (a, b) if heads[a] < heads[b] else (b, a)
-            smallest[b] = a
-    return pa.table({"head": heads, "n_links": counts, "linked": heads[[root(i) for i in range(len(heads))]]})
+    for i in range(len(heads)):
+        for j in _in_range(units[i], units, links, starts, least, beam):
+            a, b = root(i), root(j)
+            if a != b:
+                a, b = (a, b) if heads[a] < heads[b] else (b, a)
+                smallest[b] = a
+    return pa.table({"head": heads, "linked": heads[[root(i) for i in range(len(heads))]]})
 
 
 def _searched_clusters(members: DataFrame, least: float, beam: int) -> DataFrame:
-    return members.groupBy("cluster").applyInArrow(lambda rows: _searched(rows, least, beam), "head long, n_links long, linked long")
+    return members.groupBy("cluster").applyInArrow(lambda rows: _searched(rows, least, beam), "head long, linked long")
+
+
+def _connected(hit: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows and columns of every connected part of a matrix of links."""
+    waiting = hit.any(axis=1)
+    while waiting.any():
+        rows, columns = np.zeros(hit.shape[0], bool), np.zeros(hit.shape[1], bool)
+        new = np.arange(len(rows)) == waiting.argmax()
+        while new.any():
+            rows |= new
+            waiting &= ~new
+            reached = hit[new].any(axis=0) & ~columns
+            columns |= reached
+            new = hit[:, reached].any(axis=1) & waiting
+        yield rows, columns
+
+
+def _all_pairs(points: DataFrame, least: float) -> DataFrame:
+    """Links among all points of each cluster, however large: ``head``, ``n_links``, ``linked``.
+
+    A cluster is dealt into chunks, and each pair of chunks is a block of its own. A block returns the number
+    of links of each vector that has any, and one vector it is connected with.
+    """
+    sizes = points.groupBy("cluster").agg(F.ceil(F.count("*") / CLUSTER_ROWS).alias("chunks"), F.count("*").alias("n"))
+    sizes = stored(sizes, "compared-clusters")
+    groups = (sizes.agg(F.sum(F.col("n") * F.col("chunks"))).first()[0] or 0) // (4 * CLUSTER_ROWS) + 1
+    rows = points.join(sizes, "cluster").withColumn("own", F.pmod(F.xxhash64("head"), "chunks"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
+    block = F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other"))
+    rows = rows.select("head", "copies", "embedding", F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), block.alias("block"))
+
+    def compared(rows: pa.Table) -> pa.Table:
+        blocks, sides = rows.column("block").to_numpy(), rows.column("side").to_numpy()
+        heads, copies = rows.column("head").to_numpy(), rows.column("copies").to_numpy()
+        order, found = np.argsort(blocks, kind="stable"), []
+        for same in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1):
+            left, right = np.flatnonzero(sides[same] <= 0), np.flatnonzero(sides[same] >= 0)
+            if not len(left) or not len(right):
+                continue
+            units, ids, times = _units(rows.column("embedding").take(pa.array(same))), heads[same], copies[same]
+            hit = (units[left] @ units[right].T >= least) & (ids[left][:, None] != ids[right])
+            counts, linked = np.zeros(len(same), np.int64), ids.copy()
+            counts[left], counts[right] = hit @ times[right], times[left] @ hit
+            for part, columns in _connected(hit):
+                linked[left[part]] = linked[right[columns]] = ids[left[part.argmax()]]
+            found.append(np.stack([ids, counts, linked])[:, counts > 0])
+        return pa.table(dict(zip(("head", "n_links", "linked"), np.concatenate([np.zeros((3, 0), np.int64), *found], axis=1), strict=True)))
+
+    return rows.groupBy(F.pmod("block", F.lit(groups))).applyInArrow(compared, "head long, n_links long, linked long")
+
+
+def _completed(points: DataFrame, links: DataFrame, least: float) -> DataFrame:
+    """All links between points that ``links`` connect, directly or through others."""
+    found = components(links)
+    members = found.union(found.select("component", "component").distinct())
+    inside = points.drop("cluster").join(members, F.col("head") == F.col("node"))
+    return _all_pairs(inside.select("head", "copies", "embedding", F.col("component").alias("cluster")), least)
 
 
 def _recall(points: DataFrame, links: DataFrame, least: float) -> float:
@@ -207,16 +260,18 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.98, least
         clustered = _clustered(points, 1 + effort)
         lists = clustered.groupBy("cluster").applyInArrow(_pruned, "head long, neighbours array<long>")
         graph = lists.groupBy("head").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-        graph = graph.join(clustered.groupBy("head").agg(F.collect_set("cluster").alias("clusters")), "head")
-        links = stored(_searched_clusters(clustered.join(graph, "head"), least_cosine, 16 * effort), "vector-links")
+        near = stored(_searched_clusters(clustered.join(graph, "head"), least_cosine, 16 * effort), "near-vectors")
+        links = stored(_completed(points, near, least_cosine), "vector-links")
         if _recall(points, links, least_cosine) >= least_recall:
             break
+    else:
+        links = stored(_all_pairs(points, least_cosine), "vector-links")
 
     classes = components(links.select("head", "linked"))
     counts = links.groupBy("head").agg(F.sum("n_links").alias("n_links")).join(classes, F.col("head") == F.col("node"), "left")
-    named = heads.select("vec_id", "head", "copies").join(counts.select("head", "n_links", "component"), "head")
+    named = heads.select("vec_id", "head", "copies").join(counts.select("head", "n_links", "component"), "head", "left")
     component = F.coalesce("component", "head")
-    linked = named.select("vec_id", (F.col("n_links") + F.col("copies") - 1).alias("n_links"), component.alias("component_id"))
+    linked = named.select("vec_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), component.alias("component_id"))
     alone = rows.where("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 

@@ -50,5 +50,26 @@ def test_links_match_all_pairs(spark, monkeypatch, limit):
     assert sum((x.n_links, x.component_id) == want[x.vec_id] for x in got) >= 0.97 * len(rows)
 
 
+def test_all_links_of_a_group_too_dense_for_one_cluster(spark, monkeypatch):
+    monkeypatch.setattr(vd, "CLUSTER_ROWS", 60)
+    random = np.random.default_rng(2)
+    centre = random.normal(size=32)
+    rows = [(i, (centre + random.normal(size=32) * 0.1).tolist(), 1, "x") for i in range(700)]
+    rows += [(1000 + i, random.normal(size=32).tolist(), 1, "x") for i in range(300)]
+    got = {x.vec_id: (x.n_links, x.component_id) for x in vd.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == expected(rows, 0.98)
+
+
+@pytest.mark.parametrize("limit", [2000, 30])
+def test_all_pairs_connect_chains_across_blocks(spark, monkeypatch, limit):
+    monkeypatch.setattr(vd, "CLUSTER_ROWS", limit)
+    rows = [(i, [math.cos(i / 40), math.sin(i / 40)], 1, "x") for i in range(100)] + [(200, [1.0, -1.0], 1, "x")]
+    points = spark.createDataFrame([(i, 1, x, "c") for i, x, *_ in rows], "head long, copies long, embedding array<float>, cluster string")
+    links = vd._all_pairs(points, 0.9995).persist()
+    counts = {x["head"]: x["n"] for x in links.groupBy("head").agg({"n_links": "sum"}).withColumnRenamed("sum(n_links)", "n").collect()}
+    assert counts == {i: n for i, (n, _) in expected(rows, 0.9995).items() if n}
+    assert {(x.node, x.component) for x in vd.components(links.select("head", "linked")).collect()} == {(i, 0) for i in range(1, 100)}
+
+
 def test_empty_table(spark):
     assert vd.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
