@@ -10,17 +10,18 @@ To find the links of a vector, a greedy search starts at the best of the cluster
 from there on expands every vector that lies within the range or just outside it. A group too dense for one
 cluster is parted, and many of its links with it, but the links that remain still connect it. So the members of every
 connected group are compared with each other, in double precision and in blocks of bounded size, to count all links.
-A sample of vectors is then compared with all others; while too many of their links are
-missing, the work is repeated with more clusters for each vector and a wider search. If that does not
-suffice either, all vectors of a label are compared.
+Samples of vectors are then compared with all others of their label: some with links, and some without from
+sparse and from dense places. Labels where too many links are missing, or where no sampled vector has any,
+are searched again with more clusters for each vector and a wider search. If that does not
+suffice either, all vectors of the label are compared.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -210,28 +211,39 @@ def _completed(points: DataFrame, links: DataFrame, least: float) -> DataFrame:
     return _all_pairs(inside.select("head", "copies", "embedding", F.col("component").alias("cluster")), least)
 
 
-def _recall(points: DataFrame, links: DataFrame, least: float) -> float:
-    """Share of the links of a few hundred vectors, each compared with all others, that the search found."""
-    total = max(points.count(), _AUDITED)
-    sample = points.where(F.pmod(F.xxhash64("head", F.lit("audit")), F.lit(1 << 30)) < _AUDITED / total * (1 << 30))
-    sample = sample.select("head", "cluster", "embedding").toArrow()
-    if not sample.num_rows:
-        return 1.0
-    queries = {x: sample.filter(pc.equal(sample.column("cluster"), x)) for x in set(sample.column("cluster").to_pylist())}
+def _unsettled(points: DataFrame, clustered: DataFrame, links: DataFrame, least: float, least_recall: float) -> DataFrame:
+    """The points of all clusters where a sample does not show that ``links`` has enough of the links.
 
-    def compared(batches):
-        for batch in batches:
-            for label, chosen in queries.items():
-                rows = pa.Table.from_batches([batch]).filter(pc.equal(batch.column("cluster"), label))
-                if rows.num_rows:
-                    hit = _units(chosen.column("embedding")) @ _units(rows.column("embedding")).T >= least
-                    hit &= chosen.column("head").to_numpy()[:, None] != rows.column("head").to_numpy()
-                    yield pa.record_batch({"head": chosen.column("head").combine_chunks(), "n": hit @ rows.column("copies").to_numpy()})
-
-    exact = points.mapInArrow(compared, "head long, n long").groupBy("head").agg(F.sum("n").alias("n"))
-    both = exact.join(links.groupBy("head").agg(F.sum("n_links").alias("found")), "head", "left")
-    wanted, found = both.agg(F.sum("n"), F.sum("found")).first()
-    return (found or 0) / wanted if wanted else 1.0
+    Vectors with links, and those without by how often their cluster in ``clustered`` was split, are sampled apart, _AUDITED
+    of each, and compared with the whole cluster. A sample without links shows nothing, unless it holds all vectors.
+    """
+    found = links.groupBy("head").agg(F.sum("n_links").alias("found"))
+    splits = clustered.groupBy("head").agg(F.max(F.size(F.split("cluster", "/"))).alias("splits"))
+    known = points.join(splits, "head").join(found, "head", "left").withColumn("found", F.coalesce("found", F.lit(0)))
+    known = known.withColumn("part", F.when(F.col("found") > 0, 0).otherwise(F.col("splits")))
+    known = stored(known.select("head", "copies", "embedding", "cluster", "found", "part"), "audited-vectors")
+    parts = known.groupBy("cluster", "part").agg(F.greatest(F.count("*") / _AUDITED, F.lit(1.0)).alias("weight"))
+    chosen = F.pmod(F.xxhash64("head", F.lit("audit")), F.lit(1 << 30)) * F.col("weight") < 1 << 30
+    sizes = known.groupBy("cluster").agg(F.ceil(F.count("*") / CLUSTER_ROWS).alias("chunks"))
+    sample = stored(known.join(parts, ["cluster", "part"]).where(chosen).join(sizes, "cluster"), "audit-sample")
+
+    def compared(asked: pa.Table, rows: pa.Table) -> pa.Table:
+        if not asked.num_rows or not rows.num_rows:
+            return pa.table({"head": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+        hit = _units(asked.column("embedding")) @ _units(rows.column("embedding")).T >= least
+        hit &= asked.column("head").to_numpy()[:, None] != rows.column("head").to_numpy()
+        return pa.table({"head": asked.column("head"), "n": hit @ rows.column("copies").to_numpy()})
+
+    chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
+    asked = sample.select("head", "embedding", "cluster", chunk.alias("chunk")).groupBy("cluster", "chunk")
+    rows = known.join(sizes, "cluster").select("head", "copies", "embedding", "cluster", F.pmod(F.xxhash64("head"), "chunks").alias("chunk"))
+    exact = asked.cogroup(rows.groupBy("cluster", "chunk")).applyInArrow(compared, "head long, n long")
+    both = sample.select("head", "cluster", "weight", "found").join(exact.groupBy("head").agg(F.sum("n").alias("n")), "head")
+    totals = both.groupBy("cluster").agg(
+        F.sum(F.col("n") * F.col("weight")).alias("wanted"), F.sum(F.col("found") * F.col("weight")).alias("got"), F.max("weight").alias("weight")
+    )
+    settled = totals.where((F.col("got") >= least_recall * F.col("wanted")) & ((F.col("wanted") > 0) | (F.col("weight") == 1)))
+    return points.join(settled, "cluster", "left_anti").select(*points.columns)
 
 
 def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.98, least_recall: float = 0.98) -> DataFrame:
@@ -256,16 +268,20 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.98, least
     points = heads.where("vec_id = head").dropDuplicates(["head"]).select("head", "copies", "embedding", cluster.alias("cluster"))
     points = stored(points, "distinct-vectors")
 
+    left, settled = points, []
     for effort in (1, 2, 4):
-        clustered = _clustered(points, 1 + effort)
+        clustered = _clustered(left, 1 + effort)
         lists = clustered.groupBy("cluster").applyInArrow(_pruned, "head long, neighbours array<long>")
         graph = lists.groupBy("head").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
         near = stored(_searched_clusters(clustered.join(graph, "head"), least_cosine, 16 * effort), "near-vectors")
-        links = stored(_completed(points, near, least_cosine), "vector-links")
-        if _recall(points, links, least_cosine) >= least_recall:
+        links = stored(_completed(left, near, least_cosine), "vector-links")
+        left = stored(_unsettled(left, clustered, links, least_cosine, least_recall), "unsettled-vectors")
+        settled.append(links.join(left, "head", "left_anti"))
+        if left.isEmpty():
             break
     else:
-        links = stored(_all_pairs(points, least_cosine), "vector-links")
+        settled.append(_all_pairs(left, least_cosine))
+    links = stored(reduce(DataFrame.union, settled), "all-links")
 
     classes = components(links.select("head", "linked"))
     counts = links.groupBy("head").agg(F.sum("n_links").alias("n_links")).join(classes, F.col("head") == F.col("node"), "left")

@@ -60,6 +60,20 @@ def test_all_links_of_a_group_too_dense_for_one_cluster(spark, monkeypatch):
     assert got == expected(rows, 0.98)
 
 
+def test_samples_see_a_small_group_among_many_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vd, "_AUDITED", 20)
+    random = np.random.default_rng(3)
+    centre = random.normal(size=16)
+    vectors = [(centre + random.normal(size=16) * 0.02).tolist() for _ in range(12)] + random.normal(size=(3000, 16)).tolist()
+    rows = [(i, 1, x, str(label)) for label in (1, 2, 3) for i, x in enumerate(vectors[12 * (label == 3) :], 10_000 * label)]
+    points = spark.createDataFrame(rows, "head long, copies long, embedding array<float>, cluster string")
+    # The first label's links are complete, the second's lack most, and the third has none to be seen.
+    links = [(10_000 + i, 11, 10_000) for i in range(12)] + [(20_000 + i, 1, 20_000 + i // 2 * 2) for i in range(12)]
+    links = spark.createDataFrame(links, "head long, n_links long, linked long")
+    left = vd._unsettled(points, points, links, 0.98, 0.98)
+    assert {x.cluster for x in left.select("cluster").distinct().collect()} == {"2", "3"}
+
+
 @pytest.mark.parametrize("limit", [2000, 30])
 def test_all_pairs_connect_chains_across_blocks(spark, monkeypatch, limit):
     monkeypatch.setattr(vd, "CLUSTER_ROWS", limit)
