@@ -164,7 +164,8 @@ def find_personal_data(
     counts = _context_counts(docs, stored(contexts.select("context"), "contexts"))
     edges = stored(edges.join(counts, "context"), "pattern-graph")
 
-    strings = edges.where("seed is not null").groupBy("string", F.col("seed").alias("kind")).agg(F.lit(1.0).alias("confidence"))
+    seeds = edges.where("seed is not null").select("string", F.col("seed").alias("kind"), F.lit(1.0).alias("confidence"), F.lit(True).alias("is_seed"))
+    strings = seeds.distinct()
     for _ in range(rounds):
         patterns = (
             edges.join(strings, "string")
@@ -174,10 +175,10 @@ def find_personal_data(
         )
         led_to = edges.where("seed is null").join(patterns, "context").groupBy("string", "kind")
         scored = led_to.agg((1 - F.exp(F.sum(F.log1p(-F.least("share", F.lit(0.999)))))).alias("confidence"))
-        seeds = edges.where("seed is not null").select("string", F.col("seed").alias("kind"), F.lit(1.0).alias("confidence"))
-        strings = stored(seeds.distinct().union(scored.where(F.col("confidence") >= least_confidence)), "identifiers")
+        scored = scored.where(F.col("confidence") >= least_confidence).withColumn("is_seed", F.lit(False))
+        strings = stored(seeds.distinct().union(scored), "identifiers")
 
-    new = strings.where("confidence < 1").groupBy("string").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
+    new = strings.where("not is_seed").groupBy("string").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
     spans = mentions.where("kind is null").drop("kind").join(new, "string")
     spans = spans.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(F.struct("start", "end", "kind"))).alias("discovered"))
     joined = scanned.drop("mentions").join(spans, ["doc_id", "text_key"], "left")

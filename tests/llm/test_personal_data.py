@@ -55,6 +55,14 @@ def test_contexts_of_known_numbers_lead_to_unknown_ones(spark):
     assert [clean[i] for i in range(9, len(texts) - 1)] == texts[9:-1]
 
 
+def test_strings_behind_many_patterns_are_found(spark):
+    contexts = [" ".join(words(2, 500 + i)) for i in range(20)]
+    texts = [f"so {context} +1 555 {100 + i} {1000 + j} ok" for i, context in enumerate(contexts) for j in range(6)]
+    texts += [f"so {context} 555-010-7777 ok" for context in contexts]
+    found = {x.doc_id: x.discovered for x in find_personal_data(frame(spark, texts)).collect()}
+    assert [[x.kind for x in found[i]] for i in range(len(texts))] == [[]] * 120 + [["phone"]] * 20
+
+
 def test_empty_table(spark):
     docs = frame(spark, [])
     assert find_personal_data(docs).collect() == masked(docs, find_personal_data(docs)).collect() == []
