@@ -181,7 +181,9 @@ def find_personal_data(
     new = strings.where("not is_seed").groupBy("string").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
     spans = mentions.where("kind is null").drop("kind").join(new, "string")
     spans = spans.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(F.struct("start", "end", "kind"))).alias("discovered"))
-    joined = scanned.drop("mentions").join(spans, ["doc_id", "text_key"], "left")
+    spans = spans.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "discovered")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+    joined = scanned.drop("mentions").join(spans, same, "left").drop("_id", "_key")
     return joined.withColumn("discovered", F.coalesce("discovered", F.array().cast(f"array<struct<{span}>>")))
 
 
@@ -206,10 +208,10 @@ def masked(docs: DataFrame, found: DataFrame) -> DataFrame:
             columns = {c: batch.column(c) for c in names} | {"text": pa.array(texts, pa.string())}
             yield pa.record_batch(columns)
 
-    spans = found.select("doc_id", F.col("text_key").alias("_key"), F.concat("known", "discovered").alias("_spans"))
-    spans = spans.where(F.size("_spans") > 0).dropDuplicates(["doc_id", "_key"])
-    keyed = texts(docs).withColumn("_key", F.xxhash64("text"))
-    return keyed.join(spans, ["doc_id", "_key"], "left").select(*names, "_spans").mapInArrow(replaced, docs.schema)
+    spans = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.concat("known", "discovered").alias("_spans"))
+    spans = spans.where(F.size("_spans") > 0).dropDuplicates(["_id", "_key"])
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+    return texts(docs).join(spans, same, "left").select(*names, "_spans").mapInArrow(replaced, docs.schema)
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

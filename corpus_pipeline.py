@@ -3,6 +3,7 @@
 The stages drop texts without a recognisable language, keep one document of every group of near copies,
 mask personal data, mix the sources to their target weights and pack the result into sequences.
 Each stage works on all that the stage before has kept. All but the last return the columns of their input.
+A ``doc_id`` may be null or stand for several texts: documents are told apart by id and text together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,11 @@ from clickfunnel.llm import language_id, mixing, near_duplicates, packing, perso
 from clickfunnel.llm.tables import documents, stored
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``, a hash of id and text that is never null."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is recognised; a missing ``lang`` is filled in.
 
@@ -27,9 +33,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group linked by four fifths of their five-word shingles; repeated rows go too."""
-    kept = near_duplicates.near_duplicate_classes(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each group linked by four fifths of their five-word shingles; repeated rows go too.
+
+    The one with the smallest id stays.
+    """
+    keyed = _with_key(docs)
+    ids = stored(keyed.select("_key", F.col("doc_id").alias("id")).distinct(), "document-keys")
+    classes = near_duplicates.near_duplicate_classes(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    classes = classes.select(F.col("doc_id").alias("_key"), "component_id").join(ids, "_key")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_key")).alias("first")
+    kept = classes.groupBy("component_id").agg(first).select("first._key")
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,9 +55,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it, from not at all to three times."""
-    mix = mixing.mix_sources(mixing.sized(docs), mixing.rotating_weights(docs))
-    copies = mix.groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    taken = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    keyed = _with_key(docs)
+    mix = mixing.mix_sources(mixing.sized(keyed.withColumn("doc_id", F.col("_key"))), mixing.rotating_weights(docs))
+    copies = mix.groupBy(F.col("doc_id").alias("_key")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    taken = keyed.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
     return taken.select(*docs.columns)
 
 

@@ -1,5 +1,6 @@
 import corpus_pipeline
 from documents import frame, odd_texts, words
+from pyspark.sql import functions as F
 
 from clickfunnel.llm.tables import stored
 
@@ -21,6 +22,19 @@ def test_stages_hand_on_documents_and_keep_clean_ones(spark):
     assert mixed.keys() <= private.keys() and packed.keys() == mixed.keys()
 
 
+def test_missing_and_shared_ids_lose_no_text(spark):
+    # The address is made up for the test.
+    texts = [" ".join([*words(60, i), "a.b@example.com"]) for i in range(12)]
+    docs = frame(spark, [*texts, texts[0], texts[5]], ["en"] * 14, ["s"] * 14)
+    docs = docs.withColumn("doc_id", F.expr("case when doc_id % 12 < 4 then null when doc_id % 12 < 8 then 7 else doc_id end"))
+    for name, stage in corpus_pipeline.STAGES[1:4]:
+        docs = stored(stage(spark, docs, ""), "stage")
+        wanted = texts if name == "near duplicates" else [x.replace("a.b@example.com", "<email>") for x in texts]
+        assert sorted(x.text for x in docs.collect()) == sorted(wanted)
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert sum(x.n_words for x in packed) == 12 * 61
+
+
 def test_no_documents(spark):
     docs = frame(spark, [])
     for _, stage in corpus_pipeline.STAGES:
