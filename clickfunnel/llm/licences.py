@@ -3,7 +3,8 @@
 Every sentence of a document is normalised and looked up among known licence sentences. What remains
 of the document is a short sequence of sentence identifiers, and a licence is found where that
 sequence holds one of its rules: the identifiers of a notice or text, in order and with no other known
-sentence between them. Unknown sentences, such as copyright lines, don't matter.
+sentence between them. Unknown sentences, such as copyright lines, don't matter. Notices such as "This project is
+released under the terms of the ..." are brought to one wording first.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,6 +57,88 @@ LICENCE_RULES = {
     "CC-BY-NC-4.0": [["Licensed under CC BY-NC 4.0."]],
 }
 
+# Names by which one-sentence notices call a licence, without a final "License".
+_NAMES = {
+    "MIT": ["MIT", "Expat"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0", "Apache-2.0", "Apache License v2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD", "BSD 2-Clause \"Simplified\""],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD", "BSD 3-Clause \"New\" or \"Revised\""],
+    "ISC": ["ISC"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0", "MPL-2.0"],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal"],
+}
+for _id, _short, _long, _version in [
+    ("GPL-2.0", "GPL", "General Public License", "2"),
+    ("GPL-3.0", "GPL", "General Public License", "3"),
+    ("LGPL-2.1", "LGPL", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "LGPL", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "AGPL", "Affero General Public License", "3"),
+]:
+    _versions = [f"{mark}{_version}{end}" for mark in ("", "v", "version ") for end in ("", ".0")[: 1 + ("." not in _version)]]
+    _NAMES[_id] = [f"{name} {x}" for name in (_short, f"GNU {_short}", f"GNU {_long}") for x in _versions]
+for _id, _long in [("CC-BY", "Attribution"), ("CC-BY-SA", "Attribution-ShareAlike"), ("CC-BY-NC", "Attribution-NonCommercial")]:
+    _NAMES[f"{_id}-4.0"] = [f"{_id} 4.0", f"Creative Commons {_long} 4.0", f"Creative Commons {_long} 4.0 International"]
+
+_GNU = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+_LATER = "of the License, or (at your option) any later version."
+_BSD = LICENCE_RULES["BSD-3-Clause"][0]
+
+# Further notices, and the titles or first sentences of full texts.
+_MORE_RULES = {
+    "Apache-2.0": [["Apache License Version 2.0, January 2004"]],
+    "GPL-2.0": [
+        ["GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
+        [f"This program is free software; {_GNU.format('General Public License')}; either version 2 {_LATER}"],
+        [f"This program is free software; {_GNU.format('General Public License version 2')}."],
+    ],
+    "GPL-3.0": [["GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"]],
+    "LGPL-2.1": [
+        ["GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"],
+        [f"This library is free software; {_GNU.format('Lesser General Public License')}; either version 2.1 {_LATER}"],
+    ],
+    "LGPL-3.0": [
+        ["GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+        [f"This program is free software: {_GNU.format('Lesser General Public License')}, either version 3 {_LATER}"],
+    ],
+    "AGPL-3.0": [
+        ["GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"],
+        [f"This program is free software: {_GNU.format('Affero General Public License')}, either version 3 {_LATER}"],
+    ],
+    "BSD-2-Clause": [
+        [
+            *_BSD[:3],
+            "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES,"
+            " INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.",
+        ],
+    ],
+    "ISC": [
+        [
+            f"Permission to use, copy, modify, {both} distribute this software for any purpose with or without fee is hereby"
+            " granted, provided that the above copyright notice and this permission notice appear in all copies."
+        ]
+        for both in ("and/or", "and")
+    ],
+    "MPL-2.0": [["Mozilla Public License Version 2.0"]],
+    "Unlicense": [["This is free and unencumbered software released into the public domain."]],
+    "CC0-1.0": [["CC0 1.0 Universal"]],
+    "CC-BY-4.0": [["Creative Commons Attribution 4.0 International Public License"]],
+    "CC-BY-SA-4.0": [["Creative Commons Attribution-ShareAlike 4.0 International Public License"]],
+    "CC-BY-NC-4.0": [["Creative Commons Attribution-NonCommercial 4.0 International Public License"]],
+}
+for _id, _names in _NAMES.items():
+    LICENCE_RULES.setdefault(_id, []).extend([*_MORE_RULES[_id]] if _id in _MORE_RULES else [])
+    LICENCE_RULES[_id].extend([f"Licensed under the {name} License."] for name in _names)
+
+_NOTICE = (
+    r"^(?:(?:this |the |all )?(?:source )?(?:project|software|program|library|package|code|work|repository|module|file|tool|plugin"
+    r"|application|app|content|dataset|documentation|document|framework|script)s? (?:is|are) )?"
+    r"(?:licen[sc]ed|released|distributed|published|provided|(?:made )?available) under (?:the terms (?:and conditions )?of )?(?:the |an |a )?"
+    r"(.*?)(?: licen[sc]e)?(?: see .*(?:licen[sc]e|copying).*)?$"
+)
+# The clause names its owner, whose name may end a sentence of its own.
+_NAMES_CLAUSE = r"^.*nor the names of (?:its |their )?contributors may be used"
+
 # A sentence ends with a mark before white space, or at a web address or an item's number.
 _SENTENCE_END = r"[.!?:;](?=\s|$)|https?://\S+"
 _LINE_END = r"\r?\n|\r"
@@ -68,8 +151,15 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), _NOT_WORD, " "))
 
 
+def _one_wording(sentence: Column) -> Column:
+    """A normalised sentence, with the variable parts of notices and of the BSD names clause made equal."""
+    notice = F.regexp_replace(sentence, _NOTICE, "licensed under $1")
+    clause = F.regexp_replace(sentence, _NAMES_CLAUSE, "nor the names of its contributors may be used")
+    return F.when(sentence.contains("nor the names of"), clause).when(sentence.contains("ed under ") | sentence.contains("available under "), notice).otherwise(sentence)
+
+
 def _sentences(text: Column, also_at: str) -> Column:
-    return F.transform(F.split(text, f"{_SENTENCE_END}|{also_at}"), normalised)
+    return F.transform(F.transform(F.split(text, f"{_SENTENCE_END}|{also_at}"), normalised), _one_wording)
 
 
 def _rule_table(spark: SparkSession, rules: dict[str, list[list[str]]]) -> tuple[list[str], dict[str, list[list[int]]]]:
@@ -93,8 +183,10 @@ def find_licences(docs: DataFrame, rules: dict[str, list[list[str]]] | None = No
     lookup = F.array(*[F.lit(x) for x in known])
 
     def sequence(also_at: str) -> Column:
-        places = F.transform(_sentences(F.col("text"), also_at), lambda x: F.array_position(lookup, x))
-        return F.concat(F.lit(","), F.array_join(F.filter(places, lambda x: x > 0).cast("array<string>"), ","), F.lit(","))
+        # Few sentences are known, and a set tells them faster than the search for their place.
+        found = F.filter(_sentences(F.col("text"), also_at), lambda x: x.isin(known))
+        places = F.transform(found, lambda x: F.array_position(lookup, x))
+        return F.concat(F.lit(","), F.array_join(places.cast("array<string>"), ","), F.lit(","))
 
     def held(rule: list[int]) -> Column:
         numbers = "," + ",".join(str(x + 1) for x in rule) + ","

@@ -27,6 +27,25 @@ def test_notices_on_their_own_line_and_lookalikes(spark):
     assert licences(spark, texts) == [["MIT"], [], ["CC-BY-NC-4.0", "MIT"]]
 
 
+def test_common_wordings_and_full_texts(spark):
+    bsd = LICENCE_RULES["BSD-3-Clause"][0]
+    disclaimer = next(rule for rule in LICENCE_RULES["BSD-2-Clause"] if len(rule) == 4)[3]
+    named = "Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    found = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.": ["MIT"],
+        "The code is released under the terms of the GNU GPL v2.": ["GPL-2.0"],
+        "This library is distributed under the GNU Lesser General Public License, version 2.1.": ["LGPL-2.1"],
+        "Available under the AGPL-3.0 license.": ["AGPL-3.0"],
+        "This software is not licensed under the MIT License.": [],
+        "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\n Copyright (C) 1989": ["GPL-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "\n".join([*bsd[:3], disclaimer]): ["BSD-2-Clause"],
+        "\n".join([*bsd[:3], named, disclaimer]): ["BSD-3-Clause"],
+    }
+    assert licences(spark, list(found)) == list(found.values())
+
+
 def test_own_rules_odd_texts_and_empty_table(spark):
     assert licences(spark, ["One. Two! Three?"], {"x": [["Two.", "Three."]], "y": [["One.", "Three."]]}) == [["x"]]
     assert licences(spark, odd_texts()) == [[]] * len(odd_texts())
