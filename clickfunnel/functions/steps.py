@@ -64,9 +64,11 @@ def ordered_depth(events: Column, steps: Sequence[str] | Column) -> Column:
     init = F.struct(F.lit(1).alias("pos"), F.lit(0).alias("depth"))
 
     def find(p: Column, f: Column) -> Column:
-        # A position of 0 means not found, and stays.
-        wild = F.regexp_instr(F.substr(events, p), fragment_regex(f))
-        at = F.when(F.contains(f, F.lit("_")), F.when(wild > 0, wild + p - 1).otherwise(0)).otherwise(F.position(f, events, p))
+        # A position of 0 means not found, and stays. A regex search counts characters beyond the basic plane
+        # twice, so it only tells the matched text; that text is then located like a literal fragment.
+        match = F.regexp_substr(F.substr(events, p), fragment_regex(f))
+        text = F.when(F.contains(f, F.lit("_")), match).otherwise(f)
+        at = F.coalesce(F.position(text, events, p), F.lit(0))
         return F.when(p > 0, F.transform(F.array(at), lambda x: F.when(x > 0, x + F.length(f)).otherwise(0))[0]).otherwise(0)
 
     def merge(acc: Column, step_frags: Column) -> Column:

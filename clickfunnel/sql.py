@@ -61,7 +61,8 @@ END
 
 
 # Body of the SQL function that tells how many leading steps a path holds in order. Each
-# fragment is searched after the end of the one before; position 0 means not found.
+# fragment is searched after the end of the one before; position 0 means not found. A fragment
+# with "_" is searched by regex, and the text it matches is then located like a literal one.
 ORDERED_DEPTH_FUNCTION_SQL = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION {ORDERED_DEPTH_FUNCTION}(path STRING, steps ARRAY<STRING>)
 RETURNS INT
@@ -70,11 +71,8 @@ RETURN CASE WHEN path IS NOT NULL THEN aggregate(
   named_struct('pos', 1, 'depth', 0),
   (acc, fragments) -> transform(
     array(aggregate(fragments, acc.pos, (p, f) -> CASE WHEN p > 0 THEN transform(
-      array(CASE
-        WHEN NOT contains(f, '_') THEN position(f, path, p)
-        WHEN regexp_instr(substr(path, p), {_FRAGMENT_REGEX_SQL}) > 0
-        THEN regexp_instr(substr(path, p), {_FRAGMENT_REGEX_SQL}) + p - 1
-        ELSE 0 END),
+      array(coalesce(position(
+        CASE WHEN contains(f, '_') THEN regexp_substr(substr(path, p), {_FRAGMENT_REGEX_SQL}) ELSE f END, path, p), 0)),
       x -> CASE WHEN x > 0 THEN x + length(f) ELSE 0 END)[0] ELSE 0 END)),
     p -> named_struct('pos', p, 'depth', acc.depth + CASE WHEN p > 0 THEN 1 ELSE 0 END))[0]
   ).depth END

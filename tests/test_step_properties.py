@@ -10,9 +10,10 @@ from hypothesis import strategies as S
 from pyspark.sql import functions as F
 
 from clickfunnel.functions import steps as st
+from clickfunnel import sql
 from clickfunnel.functions.paths import TIMED_PATH_TYPE, decode_timed_path, encode_timed_path
 
-ALPHABET = "ab:%_\\,"
+ALPHABET = "ab:%_\\,é\U0001f600"
 
 
 def like_model(path: str, pattern: str) -> bool:
@@ -43,10 +44,20 @@ def test_ordered_depth_matches_like_model(spark, rows, steps):
     dynamic = df.select(
         st.ordered_depth(F.col("events"), F.array(*[F.lit(s) for s in steps])).alias("d")
     ).collect()
-    for r, dyn in zip(literal, dynamic):
+    sql.register_functions(spark)
+    in_sql = df.select(F.call_function(sql.ORDERED_DEPTH_FUNCTION, "events", F.array(*[F.lit(s) for s in steps])).alias("d")).collect()
+    for r, dyn, by_sql in zip(literal, dynamic, in_sql):
         want = ordered_model(r.events, steps)
         assert r.d == want, (r.events, steps)
         assert dyn.d == want, (r.events, steps)
+        assert by_sql.d == want, (r.events, steps)
+
+
+def test_wildcard_steps_count_emoji_as_one_character(spark):
+    path = "\U0001f600\U0001f600\U0001f600aXb,c"
+    df = spark.createDataFrame([(path,)], "events string")
+    assert df.select(st.ordered_depth(F.col("events"), ["a_b", ",c"])).first()[0] == 2
+    assert df.select(st.ordered_depth(F.col("events"), ["_", "_a", "_b", ",c", "c"])).first()[0] == 4
 
 
 def timed_model(events, steps, gap):
