@@ -121,8 +121,8 @@ def joined(found: Words, kept: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(found.counts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[inside]))
 
 
-def pieces(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most PIECE_ROWS rows and PIECE_BYTES of text, or one longer row."""
+def pieces(batches: Iterator[pa.RecordBatch], *columns: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most PIECE_ROWS rows and ``size`` bytes of text, or one longer row."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -132,7 +132,7 @@ def pieces(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[pa.Reco
         total = np.concatenate([[0], np.cumsum(sizes)])
         at = 0
         while at < batch.num_rows:
-            to = max(at + 1, int(np.searchsorted(total, total[at] + PIECE_BYTES, "right")) - 1)
+            to = max(at + 1, int(np.searchsorted(total, total[at] + size, "right")) - 1)
             to = min(to, at + PIECE_ROWS)
             yield batch.slice(at, to - at)
             at = to
