@@ -27,7 +27,7 @@ from clickfunnel.llm.tables import documents, stored, texts
 
 LONGEST = 5
 UNKNOWN_LANGUAGE = "und"
-SHARD_WORDS = 1 << 21
+SHARD_WORDS = 1 << 20
 TEXT_BYTES = 1 << 22
 MAP_BITS = 1 << 26
 _BASE = ta.WINDOW_BASES[0]
