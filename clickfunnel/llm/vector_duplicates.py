@@ -11,8 +11,9 @@ from there on expands every vector that lies within the range or just outside it
 cluster is parted, and many of its links with it, but the links that remain still connect it. So the members of every
 connected group are compared with each other, in double precision and in blocks of bounded size, to count all links.
 Samples of vectors are then compared with all others of their label: some with links, and some without from
-sparse and from dense places. Labels where too many links are missing, or where no sampled vector has any,
-are searched again with more clusters for each vector and a wider search. If that does not
+sparse and from dense places. Where no sampled vector has a link, probes tell how much the search finds: slightly changed copies of vectors,
+which are dealt into clusters and searched like any other, but link with nothing. Labels where too many links or probes
+are missed are searched again with more clusters for each vector and a wider search. If that does not
 suffice either, all vectors of the label are compared.
 """
 
@@ -22,6 +23,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +78,32 @@ def _clustered(points: DataFrame, copies: int) -> DataFrame:
         points = stored(points.join(sizes, "cluster", "left_anti").select(*names).union(split), "clusters")
 
 
+def _probes(points: DataFrame, least: float) -> DataFrame:
+    """Changed copies, at a cosine of ``least`` or more, of about _AUDITED points of every larger cluster. They have ``copies`` = 0."""
+
+    def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            if rows.num_rows:
+                lists = rows.column("embedding").combine_chunks()
+                # Only vectors of equal length can be handled together.
+                for size in np.unique(np.diff(lists.offsets.to_numpy())):
+                    same = rows.filter(pc.equal(pc.list_value_length(lists), int(size)))
+                    units, random = _units(same.column("embedding")), np.random.default_rng(int(same.column("head")[0].as_py()) & 0xFFFFFFFF)
+                    aside = random.normal(size=units.shape)
+                    aside -= (aside * units).sum(axis=1, keepdims=True) * units
+                    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+                    near = random.uniform(least, 1, (len(units), 1))
+                    moved = list((near * units + np.sqrt(1 - near**2) * aside).astype(np.float64))
+                    column = pa.array(moved, pa.list_(pa.float64())).cast(batch.schema.field("embedding").type)
+                    yield from same.set_column(same.schema.get_field_index("embedding"), "embedding", column).to_batches()
+
+    sizes = points.groupBy("cluster").agg(F.count("*").alias("n")).where(F.col("n") > _AUDITED)
+    chosen = F.pmod(F.xxhash64("head", F.lit("probe")), F.lit(1 << 30)) * F.col("n") < _AUDITED * (1 << 30)
+    chosen = points.join(sizes, "cluster").where(chosen)
+    return chosen.select("head", F.lit(0).cast("long").alias("copies"), "embedding", "cluster").mapInArrow(changed, points.schema)
+
+
 def _pruned(rows: pa.Table) -> pa.Table:
     """Robust-pruned neighbours of every vector of a cluster, listed on both sides."""
     heads, units = rows.column("head").to_numpy(), _units(rows.column("embedding"))
@@ -127,7 +155,11 @@ def _in_range(query: np.ndarray, units: np.ndarray, links: list[np.ndarray], sta
 
 
 def _searched(rows: pa.Table, least: float, beam: int) -> pa.Table:
-    """The smallest id that the links inside one cluster connect every vector with."""
+    """The smallest id that the links inside one cluster connect every vector with, and the originals that probes find."""
+    probes = rows.filter(pc.equal(rows.column("copies"), 0))
+    rows = rows.filter(pc.greater(rows.column("copies"), 0))
+    if not rows.num_rows:
+        return pa.table({"head": pa.array([], pa.int64()), "linked": pa.array([], pa.int64()), "probe": pa.array([], pa.bool_())})
     heads, units = rows.column("head").to_numpy(), _units(rows.column("embedding"))
     place = {x: i for i, x in enumerate(heads.tolist())}
     links = [np.array([place[x] for x in found if x in place], int) for found in rows.column("neighbours").to_pylist()]
@@ -147,11 +179,16 @@ def _searched(rows: pa.Table, least: float, beam: int) -> pa.Table:
             if a != b:
                 a, b = (a, b) if heads[a] < heads[b] else (b, a)
                 smallest[b] = a
-    return pa.table({"head": heads, "linked": heads[[root(i) for i in range(len(heads))]]})
+    met = []
+    for head, query in zip(probes.column("head").to_pylist(), _units(probes.column("embedding")) if probes.num_rows else [], strict=True):
+        if head in place and place[head] in _in_range(query, units, links, starts, least, beam):
+            met.append(head)
+    linked = np.concatenate([heads[[root(i) for i in range(len(heads))]], np.array(met, np.int64)])
+    return pa.table({"head": np.concatenate([heads, np.array(met, np.int64)]), "linked": linked, "probe": np.arange(len(linked)) >= len(heads)})
 
 
 def _searched_clusters(members: DataFrame, least: float, beam: int) -> DataFrame:
-    return members.groupBy("cluster").applyInArrow(lambda rows: _searched(rows, least, beam), "head long, linked long")
+    return members.groupBy("cluster").applyInArrow(lambda rows: _searched(rows, least, beam), "head long, linked long, probe boolean")
 
 
 def _connected(hit: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -211,11 +248,12 @@ def _completed(points: DataFrame, links: DataFrame, least: float) -> DataFrame:
     return _all_pairs(inside.select("head", "copies", "embedding", F.col("component").alias("cluster")), least)
 
 
-def _unsettled(points: DataFrame, clustered: DataFrame, links: DataFrame, least: float, least_recall: float) -> DataFrame:
-    """The points of all clusters where a sample does not show that ``links`` has enough of the links.
+def _unsettled(points: DataFrame, clustered: DataFrame, links: DataFrame, least: float, least_recall: float, probes: DataFrame | None = None) -> DataFrame:
+    """The points of all clusters where neither a sample nor ``probes`` show that ``links`` has enough of the links.
 
     Vectors with links, and those without by how often their cluster in ``clustered`` was split, are sampled apart, _AUDITED
-    of each, and compared with the whole cluster. A sample without links shows nothing, unless it holds all vectors.
+    of each, and compared with the whole cluster. A sample without links shows nothing, unless it holds all vectors; the share of probes that
+    were ``met`` decides then.
     """
     found = links.groupBy("head").agg(F.sum("n_links").alias("found"))
     splits = clustered.groupBy("head").agg(F.max(F.size(F.split("cluster", "/"))).alias("splits"))
@@ -242,7 +280,11 @@ def _unsettled(points: DataFrame, clustered: DataFrame, links: DataFrame, least:
     totals = both.groupBy("cluster").agg(
         F.sum(F.col("n") * F.col("weight")).alias("wanted"), F.sum(F.col("found") * F.col("weight")).alias("got"), F.max("weight").alias("weight")
     )
-    settled = totals.where((F.col("got") >= least_recall * F.col("wanted")) & ((F.col("wanted") > 0) | (F.col("weight") == 1)))
+    shown = (F.col("wanted") > 0) | (F.col("weight") == 1)
+    if probes is not None:
+        met = probes.groupBy("cluster").agg(F.avg(F.col("met").cast("int")).alias("met"))
+        totals, shown = totals.join(met, "cluster", "left"), shown | (F.col("met") >= least_recall)
+    settled = totals.where((F.col("got") >= least_recall * F.col("wanted")) & F.coalesce(shown, F.lit(False)))
     return points.join(settled, "cluster", "left_anti").select(*points.columns)
 
 
@@ -270,12 +312,16 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.98, least
 
     left, settled = points, []
     for effort in (1, 2, 4):
-        clustered = _clustered(left, 1 + effort)
+        probes = stored(_probes(left, least_cosine), "probes")
+        dealt = _clustered(left.union(probes), 1 + effort)
+        clustered = dealt.where("copies > 0")
         lists = clustered.groupBy("cluster").applyInArrow(_pruned, "head long, neighbours array<long>")
         graph = lists.groupBy("head").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-        near = stored(_searched_clusters(clustered.join(graph, "head"), least_cosine, 16 * effort), "near-vectors")
-        links = stored(_completed(left, near, least_cosine), "vector-links")
-        left = stored(_unsettled(left, clustered, links, least_cosine, least_recall), "unsettled-vectors")
+        near = stored(_searched_clusters(dealt.join(graph, "head"), least_cosine, 16 * effort), "near-vectors")
+        links = stored(_completed(left, near.where("NOT probe").drop("probe"), least_cosine), "vector-links")
+        met = near.where("probe").select("head", F.lit(True).alias("met")).distinct()
+        probes = probes.select("head", "cluster").join(met, "head", "left").withColumn("met", F.coalesce("met", F.lit(False)))
+        left = stored(_unsettled(left, clustered, links, least_cosine, least_recall, probes), "unsettled-vectors")
         settled.append(links.join(left, "head", "left_anti"))
         if left.isEmpty():
             break

@@ -74,6 +74,17 @@ def test_samples_see_a_small_group_among_many_vectors(spark, monkeypatch):
     assert {x.cluster for x in left.select("cluster").distinct().collect()} == {"2", "3"}
 
 
+def test_a_label_without_links_is_not_compared_in_full(spark, monkeypatch):
+    compared, all_pairs = [], vd._all_pairs
+    monkeypatch.setattr(vd, "CLUSTER_ROWS", 500)
+    monkeypatch.setattr(vd, "_all_pairs", lambda points, least: compared.append(points.count()) or all_pairs(points, least))
+    vectors = np.random.default_rng(4).normal(size=(2500, 64))
+    rows = spark.createDataFrame([(i, x.tolist(), 1, "x") for i, x in enumerate(vectors)], SCHEMA)
+    got = vd.near_duplicate_vectors(rows).collect()
+    assert len(got) == 2500 and all(x.n_links == 0 and x.kept for x in got)
+    assert max(compared) == 0
+
+
 @pytest.mark.parametrize("limit", [2000, 30])
 def test_all_pairs_connect_chains_across_blocks(spark, monkeypatch, limit):
     monkeypatch.setattr(vd, "CLUSTER_ROWS", limit)
