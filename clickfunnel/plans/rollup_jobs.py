@@ -119,10 +119,7 @@ def _funnel_schema(n: int) -> str:
 def versioned_runs(spark: SparkSession, folder: str, run_id: int = 1713751200000, root: str | None = None) -> DataFrame:
     """Store every run of the plain rollups in its own directory, then read one run back."""
     base = out_dir(spark, "session-runs", root)
-    stored = tables.session_paths(spark, folder)
-    run_ids = [r.run_id for r in stored.select("run_id").distinct().orderBy("run_id").collect()]
-    for rid in run_ids:
-        storage.write_run(stored.where(F.col("run_id") == F.lit(rid)).drop("run_id"), base, run_id=rid)
+    storage.write_runs(tables.session_paths(spark, folder), base)
     back = storage.read_run(spark, base, run_id)
     return back.select(F.lit(int(run_id)).cast("bigint").alias("run_id"), *sessions.SESSION_COLUMNS).withColumn(
         "event_dt", F.col("event_dt").cast("date")

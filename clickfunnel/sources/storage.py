@@ -152,6 +152,27 @@ def write_run(
     return rid
 
 
+def write_runs(df: DataFrame, root: str, run_column: str = "run_id") -> list[int]:
+    """Store each run of ``df`` in its own new directory ``<root>/<run id>``, partitioned by date; returns the run ids.
+
+    All runs are written in one pass to a staging folder, and their directories are then moved into place. If one of
+    them exists already, none is added.
+    """
+    spark, root = df.sparkSession, root.rstrip("/")
+    staging = f"{root}.__staging-{uuid.uuid4().hex[:12]}"
+    try:
+        df.hint("rebalance", F.col(run_column), F.col(PARTITION_COLUMN)).write.partitionBy(run_column, PARTITION_COLUMN).parquet(staging)
+        runs = {int(name.split("=")[1]): name for name in list_dirs(spark, staging) if "=" in name}
+        taken = [run_id for run_id in runs if path_exists(spark, run_path(root, run_id))]
+        if taken:
+            raise FileExistsError(f"runs already exist under {root}: {taken}")
+        for run_id, name in runs.items():
+            _rename(spark, f"{staging}/{name}", run_path(root, run_id))
+    finally:
+        _delete_own(spark, staging)
+    return sorted(runs)
+
+
 def read_table(spark: SparkSession, path: str, merge_schema: bool = True, base_path: str | None = None) -> DataFrame:
     """Read a partitioned Parquet table, merging the schemas of its files."""
     reader = spark.read.option("mergeSchema", str(bool(merge_schema)).lower())
@@ -170,6 +191,40 @@ def read_run(
     return read_table(spark, f"{base}/{PARTITION_COLUMN}={event_date}", merge_schema, base_path=base)
 
 
+def remove_rows(spark: SparkSession, path: str, unwanted: DataFrame, column: str, partition_by: str = PARTITION_COLUMN) -> DataFrame:
+    """Erase all rows of a partitioned table whose ``column`` has a value of ``unwanted``; rewrites only partitions that hold one.
+
+    Returns one row per rewritten partition: ``partition_by``, ``removed`` and ``kept``. The rows to keep are first written to the scratch folder, so
+    if the job stops half way, running it again completes it. A partition that keeps no row stays as an empty one. At the end the rewritten
+    partitions are read again, and a row that should be gone is an error.
+    """
+    values = unwanted.select(F.col(column)).where(F.col(column).isNotNull()).distinct().withColumn("_unwanted", F.lit(True))
+
+    def counted(rows: DataFrame) -> DataFrame:
+        marked = rows.select(column, partition_by).join(values, column, "left")
+        sizes = marked.groupBy(partition_by).agg(F.count("_unwanted").alias("removed"), F.count_if(F.col("_unwanted").isNull()).alias("kept"))
+        return sizes.where("removed > 0")
+
+    report_path = new_scratch_dir(spark, "removed-rows")
+    counted(read_table(spark, path)).write.parquet(report_path)
+    report = spark.read.parquet(report_path)
+    if report.isEmpty():
+        return report
+    table = read_table(spark, path)
+    touched = report.select(F.col(partition_by).alias("_touched"))
+    rows = table.join(touched, F.col(partition_by).eqNullSafe(F.col("_touched")), "left_semi").join(values, column, "left_anti").select(table.columns)
+    kept_path = new_scratch_dir(spark, "kept-rows")
+    rows.write.parquet(kept_path)
+    kept = spark.read.schema(table.schema).parquet(kept_path)
+    write_partitioned(kept, path, mode="overwrite", partition_by=partition_by, dynamic_overwrite=True)
+    for row in report.where("kept = 0").collect():
+        value = "__HIVE_DEFAULT_PARTITION__" if row[partition_by] is None else row[partition_by]
+        kept.drop(partition_by).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_by}={value}")
+    if not counted(read_table(spark, path)).isEmpty():
+        raise RuntimeError(f"unwanted rows are left in {path}")
+    return report
+
+
 def csv_line(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Render rows as headerless CSV text: plain decimals, empty field for null."""
     cols = columns or df.columns
