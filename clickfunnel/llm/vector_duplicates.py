@@ -52,6 +52,8 @@ def _clustered(points: DataFrame, copies: int) -> DataFrame:
     def nearest(rows: pa.Table, pivots: pa.Table) -> pa.Table:
         if not rows.num_rows or not pivots.num_rows:
             return rows.select(names)
+        # Chunks of a cluster are dealt apart and may get its pivots in different orders.
+        pivots = pivots.sort_by("head")
         scores = _units(rows.column("embedding")) @ _units(pivots.column("embedding")).T
         # Equally near pivots take turns, so that a dense cluster can be split too.
         scores += np.random.default_rng(rows.num_rows).random(scores.shape) * 1e-9
@@ -71,7 +73,7 @@ def _clustered(points: DataFrame, copies: int) -> DataFrame:
         chunks = F.ceil(F.col("n") / CLUSTER_ROWS)
         large = points.join(sizes, "cluster")
         pivots = large.where(F.pmod(F.xxhash64("head", F.lit(depth)), F.lit(1 << 30)) < chance * (1 << 30))
-        pivots = pivots.select("cluster", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)).alias("chunk"), "embedding")
+        pivots = pivots.where("copies > 0").select("head", "cluster", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)).alias("chunk"), "embedding")
         pivots = stored(pivots, "pivots")
         large = large.select(*names, F.pmod(F.xxhash64("head"), chunks).alias("chunk"))
         split = large.groupBy("cluster", "chunk").cogroup(pivots.groupBy("cluster", "chunk")).applyInArrow(nearest, points.schema)

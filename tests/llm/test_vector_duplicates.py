@@ -74,6 +74,17 @@ def test_samples_see_a_small_group_among_many_vectors(spark, monkeypatch):
     assert {x.cluster for x in left.select("cluster").distinct().collect()} == {"2", "3"}
 
 
+def test_equal_vectors_share_clusters_whatever_the_order_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(vd, "CLUSTER_ROWS", 50)
+    vectors = np.random.default_rng(6).normal(size=(400, 16)).tolist()
+    rows = [(2 * i + twin, 1, x, "c") for i, x in enumerate(vectors) for twin in (0, 1)]
+    points = spark.createDataFrame(rows, "head long, copies long, embedding array<float>, cluster string").repartition(40, "head")
+    clusters = {}
+    for x in vd._clustered(points, 2).select("head", "cluster").collect():
+        clusters.setdefault(x.head, set()).add(x.cluster)
+    assert all(clusters[2 * i] & clusters[2 * i + 1] for i in range(400))
+
+
 def test_a_label_without_links_is_not_compared_in_full(spark, monkeypatch):
     compared, all_pairs = [], vd._all_pairs
     monkeypatch.setattr(vd, "CLUSTER_ROWS", 500)
