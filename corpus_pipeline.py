@@ -4,8 +4,12 @@ The stages drop texts without a recognisable language, keep one document of ever
 mask personal data, mix the sources to their target weights and pack the result into sequences.
 Each stage works on all that the stage before has kept. All but the last return the columns of their input.
 A ``doc_id`` may be null or stand for several texts: documents are told apart by id and text together.
+Columns beyond those of documents are handed on unchanged, whatever their names.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +17,31 @@ from clickfunnel.llm import language_id, mixing, near_duplicates, packing, perso
 from clickfunnel.llm.tables import documents, stored
 
 
+OWN_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """Hide all further columns from ``stage`` in a single one, so that they can't clash with columns of its own."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        own = [c for c in docs.columns if c in OWN_COLUMNS]
+        others = [F.col(f"`{c}`") for c in docs.columns if c not in OWN_COLUMNS]
+        if not others:
+            return stage(spark, docs, folder)
+        out = stage(spark, docs.select(*own, F.struct(*others).alias("further_columns")), folder)
+        return out.select(*[F.col(c) if c in own else F.col("further_columns").getField(c).alias(c) for c in docs.columns])
+
+    return run_stage
+
+
 def _with_key(docs: DataFrame) -> DataFrame:
     """``docs`` with ``_key``, a hash of id and text that is never null."""
     return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
 
 
+@keeps_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is recognised; a missing ``lang`` is filled in.
 
@@ -32,6 +56,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
+@keeps_columns
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group linked by four fifths of their five-word shingles; repeated rows go too.
 
@@ -46,6 +71,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
     return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
+@keeps_columns
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data replaced by its kind; ``n_chars`` follows the new text."""
     masked = personal_data.masked(docs, personal_data.find_personal_data(docs))
@@ -53,6 +79,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return masked.withColumn("n_chars", F.coalesce(changed, "n_chars"))
 
 
+@keeps_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it, from not at all to three times."""
     keyed = _with_key(docs)
