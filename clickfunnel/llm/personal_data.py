@@ -9,7 +9,9 @@ lead to it. Strings that reach a high score count as identifiers of the seeds' k
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +78,9 @@ def _candidates(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int,
         found.append((start, end))
         at = text.find("@", end)
     taken = sorted((a, b) for a, b, _ in known)
-    return [(a, b, None) for a, b in found if b - a > 3 and not any(a < y and x < b for x, y in taken)]
+    starts, reach = [a for a, _ in taken], [0, *accumulate((b for _, b in taken), max)]
+    # A span is free if those that begin before its end have all ended by its start.
+    return [(a, b, None) for a, b in found if b - a > 3 and reach[bisect_left(starts, b)] <= a]
 
 
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,6 +35,19 @@ def test_missing_and_shared_ids_lose_no_text(spark):
     assert sum(x.n_words for x in packed) == 12 * 61
 
 
+def test_further_columns_stay_as_they_are(spark):
+    names = ["score", "lang_pred", "_id", "_key", "_spans", "_copies", "_copy", "further_columns", "a.b"]
+    texts = [" ".join(words(60, i)) for i in range(8)]
+    docs = frame(spark, texts, ["en"] * 8, ["s"] * 8)
+    docs = docs.select("*", *[F.concat(F.lit(x), F.col("doc_id")).alias(x) for x in names])
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        columns = docs.columns
+        docs = stored(stage(spark, docs, ""), "stage")
+        assert docs.columns == columns
+        rows = docs.collect()
+        assert rows and all(row[x] == f"{x}{row.doc_id}" for row in rows for x in names)
+
+
 def test_no_documents(spark):
     docs = frame(spark, [])
     for _, stage in corpus_pipeline.STAGES:

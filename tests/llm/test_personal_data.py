@@ -3,7 +3,7 @@ import re
 
 from documents import frame, odd_texts, words
 
-from clickfunnel.llm.personal_data import find_personal_data, formatted_spans, masked
+from clickfunnel.llm.personal_data import _candidates, find_personal_data, formatted_spans, masked
 
 # The addresses and numbers in this file are made up for the tests.
 
@@ -40,6 +40,14 @@ def test_long_runs_take_linear_time():
         formatted_spans(run)
 
 
+def test_many_addresses_in_one_text():
+    # Comparing every candidate with every known span would take hours. The addresses are made up for the test.
+    text = " ".join(f"10.{i >> 16}.{i >> 8 & 255}.{i & 255} id {10_000_000 + i};" for i in range(200_000))
+    known = formatted_spans(text)
+    found = _candidates(text, known)
+    assert len(known) == len(found) == 200_000 and text[slice(*found[-1][:2])] == "10199999"
+
+
 def test_contexts_of_known_numbers_lead_to_unknown_ones(spark):
     texts = [f"{' '.join(words(9, i))} reach me +1 555 010 {1000 + i} {' '.join(words(5, 90 + i))}" for i in range(8)]
     texts += ["you can reach me 555-010-7777 today", "serial number 555-010-8888 is out", *odd_texts(), "mail a.b@example.com"]
