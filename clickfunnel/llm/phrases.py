@@ -27,8 +27,8 @@ from clickfunnel.llm.tables import documents, stored, texts
 
 LONGEST = 5
 UNKNOWN_LANGUAGE = "und"
-SHARD_WORDS = 1 << 20
-TEXT_BYTES = 1 << 22
+SHARD_WORDS = 1 << 19
+TEXT_BYTES = 1 << 19
 MAP_BITS = 1 << 26
 _BASE = ta.WINDOW_BASES[0]
 
