@@ -3,18 +3,19 @@
 A window is a fixed number of consecutive words of one document. A word goes when
 some window covering it has a word sequence that starts anywhere else too.
 
-Grouping every window of a corpus would shuffle many times its size, so a sketch
+Grouping every window of a corpus would shuffle many times its size, so a count-min sketch
 comes first. Each window is represented by its *anchor*, the short gram with the
 smallest hash inside it: equal windows have equal anchors, and neighbouring windows
 mostly share one, which leaves about one anchor per fourteen words. Every partition
-counts its anchors in a count-min sketch, the sketches are merged, and a window
+counts its anchors, the counts are merged, and a window
 whose anchor is estimated to occur once is unique. Estimates are never too low, so no
 repeat is lost. Only the other windows are shuffled and grouped exactly, by anchor
 and a 64-bit hash of the whole window.
 
-The merged sketch is broadcast as one bit per cell. Its size is fixed by
-``sketch_bits`` (64 MB at 28); a corpus with many more than 2**28 distinct
-anchors sends more windows to the exact step, with the same result.
+The sketch grows with the corpus and is never gathered: it is cut into shards of a fixed size,
+each for a share of all anchors, and groups of documents ask the shards about their own
+anchors. The estimates also tell which anchors are very frequent; the windows of those are dealt to
+several tasks by their hashes.
 """
 
 from collections.abc import Iterator
@@ -29,7 +30,13 @@ from clickfunnel.llm.tables import documents, texts
 
 GRAM_WORDS = 8
 GROUP_BYTES = 2 << 20
-_BLOCK_BITS = 20
+# A shard has two rows of 2**20 cells, eight for each anchor that it is meant for.
+SHARD_ANCHORS = 1 << 17
+_CELL_BITS = 20
+_WORD_BYTES = 6
+# Level 0: an anchor that occurs once. From level 2 on, its windows are dealt to 2, 4, 8 ... tasks.
+_LEVELS = np.concatenate([[2], 1 << np.arange(15, 50)])
+_SKETCH = -1
 
 
 def _one_array(column: pa.ChunkedArray) -> pa.Array:
@@ -52,114 +59,126 @@ def _anchored(found: ta.Words, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return starts[begins], anchors, grams[grams == highest]
 
 
-def _cells(anchors: np.ndarray, bits: int) -> list[np.ndarray]:
-    """The cell of each anchor in both rows of the sketch."""
-    return [x >> np.uint64(64 - bits) for x in (ta.mix(anchors), ta.mix(~anchors))]
-
-
-def _partition_sketches(batches: Iterator[pa.RecordBatch], size: int, bits: int) -> Iterator[pa.RecordBatch]:
-    """Sketch of one partition: for each block of cells those hit once and those hit more often."""
-    anchors = [_anchored(ta.words(x.column("text")), size)[2] for x in ta.pieces(batches, "text")]
-    anchors = np.concatenate([np.zeros(0, np.uint64), *anchors])
-    if not len(anchors):
-        return
-    for row, cells in enumerate(_cells(anchors, bits)):
-        cells, counts = np.unique(cells, return_counts=True)
-        block, at = np.unique(cells >> np.uint64(_BLOCK_BITS), return_index=True)
-        ends = np.append(at[1:], len(cells))
-        inside = (cells & np.uint64((1 << _BLOCK_BITS) - 1)).astype(np.uint32)
-        again = counts > 1
-        yield pa.record_batch(
-            {
-                "block": pa.array(block.astype(np.int64) * 2 + row),
-                "once": pa.array([inside[a:b][~again[a:b]].tobytes() for a, b in zip(at, ends, strict=True)], pa.binary()),
-                "again": pa.array([inside[a:b][again[a:b]].tobytes() for a, b in zip(at, ends, strict=True)], pa.binary()),
-            }
-        )
+def _by_shard(places: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct anchors in the order of their shards, those shards, and how often each anchor stands."""
+    anchors, counts = np.unique(places, return_counts=True)
+    shard = (ta.mix(anchors) % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    return anchors[order], shard[order], counts[order]
+
+
+def _messages(group: int, anchors: np.ndarray, shard: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """One row for each shard: the cells of its anchors in both rows of the sketch, and their counts."""
+    cells = ta.mix(~anchors) & np.uint64((1 << 2 * _CELL_BITS) - 1)
+    cells |= np.minimum(counts, (1 << 24) - 1).astype(np.uint64) << np.uint64(2 * _CELL_BITS)
+    shards, at = np.unique(shard, return_index=True)
+    parts = [cells[a:b].tobytes() for a, b in zip(at, np.append(at, len(cells))[1:], strict=True)]
+    return pa.table({"shard": pa.array(shards, pa.int64()), "group": np.full(len(shards), group, np.int64), "cells": pa.array(parts, pa.binary())})
+
 
+def _rows_of(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of packed cells in a shard whose two rows lie one after the other."""
+    low = np.uint64((1 << _CELL_BITS) - 1)
+    return (cells & low).astype(np.int64), (cells >> np.uint64(_CELL_BITS) & low).astype(np.int64) + (1 << _CELL_BITS)
 
-def _merged_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the sketches of each block, which arrive sorted by block; cells hit twice become set bits."""
+
+def _partition_sketches(batches: Iterator[pa.RecordBatch], size: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """Anchor counts of one partition, for each shard."""
+    places = [_anchored(ta.words(x.column("text")), size)[2] for x in ta.pieces(batches, "text")]
+    places = np.concatenate([np.zeros(0, np.uint64), *places])
+    yield from _messages(_SKETCH, *_by_shard(places, shards)).to_batches()
+
+
+def _merged_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of each shard, which arrive sorted by shard, and keep the levels of cells hit more than once."""
     now, hits = None, None
 
     def done() -> pa.RecordBatch:
-        return pa.record_batch({"block": pa.array([now], pa.int64()), "repeated": pa.array([np.packbits(hits > 1).tobytes()], pa.binary())})
+        level = np.searchsorted(_LEVELS, hits, "right")
+        at = np.flatnonzero(level)
+        packed = (at << 8 | level[at]).astype(np.uint32).tobytes()
+        return pa.record_batch({"shard": pa.array([now], pa.int64()), "group": pa.array([_SKETCH], pa.int64()), "cells": pa.array([packed], pa.binary())})
 
     for batch in batches:
-        for block, once, again in zip(*(batch.column(c).to_pylist() for c in ("block", "once", "again")), strict=True):
-            if block != now:
+        for shard, cells in zip(batch.column("shard").to_pylist(), batch.column("cells").to_pylist(), strict=True):
+            if shard != now:
                 if now is not None:
                     yield done()
-                now, hits = block, np.zeros(1 << _BLOCK_BITS, np.uint8)
-            cells = np.frombuffer(once, np.uint32)
-            hits[cells] = np.minimum(hits[cells] + 1, 2)
-            hits[np.frombuffer(again, np.uint32)] = 2
+                now, hits = shard, np.zeros(2 << _CELL_BITS, np.int64)
+            cells = np.frombuffer(cells, np.uint64)
+            counts = (cells >> np.uint64(2 * _CELL_BITS)).astype(np.int64)
+            for at in _rows_of(cells):
+                np.add.at(hits, at, counts)
     if now is not None:
         yield done()
 
 
-def repeated_anchor_bits(docs: DataFrame, window_words: int, sketch_bits: int) -> np.ndarray:
-    """Merged sketch: two rows of packed bits, set where a cell was hit more than once."""
-    parts = docs.select("text").mapInArrow(
-        lambda batches: _partition_sketches(batches, window_words, sketch_bits), "block long, once binary, again binary"
-    )
-    merged = parts.repartition("block").sortWithinPartitions("block").mapInArrow(_merged_blocks, "block long, repeated binary")
-    bits = np.zeros((2, 1 << (sketch_bits - _BLOCK_BITS), 1 << (_BLOCK_BITS - 3)), np.uint8)
-    for block, repeated in merged.collect():
-        bits[block % 2, block // 2] = np.frombuffer(repeated, np.uint8)
-    return bits.reshape(2, -1)
-
-
-def _suspects(found: ta.Words, size: int, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows that the sketch can't rule out: first word, anchor and hash."""
-    starts, anchors, _ = _anchored(found, size)
-    maybe = np.ones(len(anchors), bool)
-    for row, cells in zip(bits, _cells(anchors, int(bits.shape[1] * 8 - 1).bit_length()), strict=True):
-        maybe &= (row[cells >> np.uint64(3)] >> (np.uint8(7) - (cells & np.uint64(7)).astype(np.uint8))) & np.uint8(1) == 1
-    starts, anchors = starts[maybe], anchors[maybe]
-    return starts, anchors, ta.run_hashes(found.hashes, starts, starts + size, ta.WINDOW_BASES[1])
-
-
-def _distinct(anchors: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of windows by anchor and hash, and where in it a new window begins."""
-    order = np.lexsort((hashes, anchors))
-    new = np.ones(len(order), bool)
-    new[1:] = (hashes[order[1:]] != hashes[order[:-1]]) | (anchors[order[1:]] != anchors[order[:-1]])
-    return order, new
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Levels of the anchors that groups ask about; each shard's merged sketch arrives before its questions."""
+    levels = np.zeros(2 << _CELL_BITS, np.uint8)
+    known = np.zeros(0, np.int64)
+    for batch in batches:
+        shards, groups, found = [], [], []
+        for shard, group, cells in zip(*(batch.column(c).to_pylist() for c in ("shard", "group", "cells")), strict=True):
+            if group == _SKETCH:
+                levels[known] = 0
+                packed = np.frombuffer(cells, np.uint32)
+                known = (packed >> np.uint32(8)).astype(np.int64)
+                levels[known] = packed & np.uint32(255)
+                continue
+            first, second = _rows_of(np.frombuffer(cells, np.uint64))
+            shards.append(shard)
+            groups.append(group)
+            found.append(np.minimum(levels[first], levels[second]).tobytes())
+        yield pa.record_batch({"shard": pa.array(shards, pa.int64()), "group": pa.array(groups, pa.int64()), "levels": pa.array(found, pa.binary())})
+
+
+def _lists_by(keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Distinct keys, and the hashes of each as a list."""
+    order = np.argsort(keys, kind="stable")
+    distinct, at = np.unique(keys[order], return_index=True)
+    offsets = pa.array(np.append(at, len(order)).astype(np.int32))
+    return distinct, pa.ListArray.from_arrays(offsets, pa.array(hashes[order].view(np.int64)))
+
+
+def _suspects(found: ta.Words, size: int, shards: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct windows that the sketch can't rule out: the key by which they are dealt, and their hashes."""
+    starts, anchors, places = _anchored(found, size)
+    asked = _by_shard(places, shards)[0]
+    order = np.argsort(asked)
+    level = levels[order][np.searchsorted(asked[order], anchors)] if len(asked) else np.zeros(0, np.uint8)
+    maybe = level > 0
+    starts, anchors, level = starts[maybe], anchors[maybe], level[maybe].astype(np.uint64)
+    hashes, at = np.unique(ta.run_hashes(found.hashes, starts, starts + size, ta.WINDOW_BASES[1]), return_index=True)
+    slots = hashes & ((np.uint64(1) << (level[at] - np.uint64(1))) - np.uint64(1))
+    return ta.mix(anchors[at] + slots), hashes
 
 
 def _repeats_across_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Numbers of the windows that several groups hold, from rows sorted by anchor."""
-    held = None
-
-    def repeats(rows: pa.Table) -> pa.RecordBatch:
-        lists = _one_array(rows.column("hashes"))
-        offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        hashes = lists.flatten().to_numpy()
-        lengths = np.diff(offsets)
-        group, first = (np.repeat(rows.column(c).to_numpy(), lengths) for c in ("group", "first"))
-        number = first + np.arange(len(hashes)) - np.repeat(offsets[:-1], lengths)
-        order = np.argsort(hashes)
+    """Windows that several groups hold, for each of those groups, from rows sorted by key.
+
+    Of a key that goes on in the next batch, one row for each different window is carried over.
+    """
+    keys, groups, hashes = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        lists = batch.column("hashes")
+        lengths = np.diff(lists.offsets.to_numpy())
+        keys = np.append(keys, np.repeat(batch.column("key").to_numpy(), lengths))
+        groups = np.append(groups, np.repeat(batch.column("group").to_numpy(), lengths))
+        hashes = np.append(hashes, lists.flatten().to_numpy())
+        order = np.argsort(hashes, kind="stable")
         same = hashes[order[1:]] == hashes[order[:-1]]
         hit = order[np.append(same, False) | np.append(False, same)]
-        hit = hit[np.argsort(group[hit], kind="stable")]
-        groups, at = np.unique(group[hit], return_index=True)
-        numbers = pa.ListArray.from_arrays(pa.array(np.append(at, len(hit)).astype(np.int32)), pa.array(number[hit].astype(np.int32)))
-        return pa.record_batch({"group": pa.array(groups), "numbers": numbers})
+        found, repeated = _lists_by(groups[hit], hashes[hit])
+        yield pa.record_batch({"group": pa.array(found, pa.int64()), "repeated": repeated})
+        last = np.flatnonzero(keys == keys[-1])
+        last = last[np.unique(hashes[last], return_index=True)[1]]
+        keys, groups, hashes = keys[last], groups[last], hashes[last]
 
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        rows = rows if held is None else pa.concat_tables([held, rows])
-        anchors = rows.column("anchor").to_numpy()
-        whole = int(np.searchsorted(anchors, anchors[-1])) if len(anchors) else 0
-        if whole:
-            yield repeats(rows.slice(0, whole))
-        held = rows.slice(whole)
-    if held is not None and held.num_rows:
-        yield repeats(held)
-
-
-def without_repeated_passages(docs: DataFrame, window_words: int = 35, sketch_bits: int = 28) -> DataFrame:
+
+def without_repeated_passages(docs: DataFrame, window_words: int = 35, shard_anchors: int = SHARD_ANCHORS) -> DataFrame:
     """Documents without the words of repeated windows: ``doc_id``, ``n_words``, ``n_removed``, ``kept_text``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Words are
@@ -167,33 +186,35 @@ def without_repeated_passages(docs: DataFrame, window_words: int = 35, sketch_bi
     too, and windows are judged on the input, not on what is left. ``kept_text`` joins the
     other words by single spaces. Null, empty and blank texts have no words; shorter texts than a
     window stay whole. Each input row is a document of its own, so repeated rows
-    remove each other's windows. An empty table gives an empty result.
+    remove each other's windows. An empty table gives an empty result. ``shard_anchors`` is the number
+    of anchors that each shard of the sketch is meant for; fuller shards send more windows to the exact step.
     """
-    spark = docs.sparkSession
     docs = texts(docs, "doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = spark.sparkContext.broadcast(repeated_anchor_bits(docs, window_words, sketch_bits))
-    grouped = docs.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(size // GROUP_BYTES + 1)))
+    reach = max(window_words - GRAM_WORDS + 1, 1)
+    shards = 2 * size // (_WORD_BYTES * (reach + 1) * shard_anchors) + 1
+    grouped = docs.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // GROUP_BYTES + 1)))
+
+    def questions(rows: pa.Table) -> pa.Table:
+        places = _anchored(ta.words(_one_array(rows.column("text"))), window_words)[2]
+        return _messages(rows.column("group")[0].as_py(), *_by_shard(places, shards))
 
-    def suspects(rows: pa.Table) -> pa.Table:
+    def suspects(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        levels = b"".join(answers.sort_by("shard").column("levels").to_pylist())
         found = ta.words(_one_array(rows.column("text")))
-        _, anchors, hashes = _suspects(found, window_words, bits.value)
-        order, new = _distinct(anchors, hashes)
-        anchors, hashes = anchors[order[new]], hashes[order[new]]
-        anchor, at = np.unique(anchors, return_index=True)
-        lists = pa.ListArray.from_arrays(pa.array(np.append(at, len(hashes)).astype(np.int32)), pa.array(hashes.view(np.int64)))
-        group = np.full(len(at), rows.column("group")[0].as_py(), np.int64)
-        return pa.table({"anchor": anchor.view(np.int64), "group": group, "first": at.astype(np.int32), "hashes": lists})
+        keys, lists = _lists_by(*_suspects(found, window_words, shards, np.frombuffer(levels, np.uint8)))
+        group = rows.column("group")[0].as_py() if rows.num_rows else 0
+        return pa.table({"key": keys.view(np.int64), "group": np.full(len(keys), group, np.int64), "hashes": lists})
 
     def cut(rows: pa.Table, repeats: pa.Table) -> pa.Table:
         found = ta.words(_one_array(rows.column("text")))
-        starts, anchors, hashes = _suspects(found, window_words, bits.value)
-        order, new = _distinct(anchors, hashes)
-        number = np.cumsum(new) - 1
-        repeated = np.bincount(number, minlength=1) > 1
-        for numbers in repeats.column("numbers").chunks:
-            repeated[numbers.flatten().to_numpy()] = True
-        starts = starts[order[repeated[number]]] if len(order) else starts
+        starts, _ = ta.windows(found, window_words)
+        hashes = ta.run_hashes(found.hashes, starts, starts + window_words, ta.WINDOW_BASES[1])
+        hashes, number, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        repeated = counts > 1
+        for lists in repeats.column("repeated").chunks:
+            repeated[np.searchsorted(hashes, lists.flatten().to_numpy().view(np.uint64))] = True
+        starts = starts[repeated[number]]
         covered = np.zeros(len(found.starts) + 1, np.int64)
         covered[starts] += 1
         covered[starts + window_words] -= 1
@@ -208,9 +229,13 @@ def without_repeated_passages(docs: DataFrame, window_words: int = 35, sketch_bi
             }
         )
 
-    windows = grouped.groupBy("group").applyInArrow(suspects, "anchor long, group long, first int, hashes array<long>")
-    repeats = windows.repartition("anchor").sortWithinPartitions("anchor")
-    repeats = repeats.mapInArrow(_repeats_across_groups, "group long, numbers array<int>")
+    message = "shard long, group long, cells binary"
+    counted = docs.select("text").mapInArrow(lambda batches: _partition_sketches(batches, window_words, shards), message)
+    sketch = counted.repartition("shard").sortWithinPartitions("shard").mapInArrow(_merged_shards, message)
+    asked = sketch.union(grouped.groupBy("group").applyInArrow(questions, message))
+    answers = asked.repartition("shard").sortWithinPartitions("shard", "group").mapInArrow(_answers, "shard long, group long, levels binary")
+    windows = grouped.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(suspects, "key long, group long, hashes array<long>")
+    repeats = windows.repartition("key").sortWithinPartitions("key").mapInArrow(_repeats_across_groups, "group long, repeated array<long>")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (
         grouped.groupBy("group")
