@@ -84,25 +84,40 @@ _GNU = "you can redistribute it and/or modify it under the terms of the GNU {} a
 _LATER = "of the License, or (at your option) any later version."
 _BSD = LICENCE_RULES["BSD-3-Clause"][0]
 
-# Further notices, and the titles or first sentences of full texts.
+_SHARE = "designed to take away your freedom to share and change"
+_FREE = "intended to guarantee your freedom to share and change free software--to make sure the software is free for all its users."
+_COPYLEFT = "is a free, copyleft license for software and other kinds of works"
+
+# Further notices, and sentences from the beginning of full texts. A title alone is no licence.
 _MORE_RULES = {
-    "Apache-2.0": [["Apache License Version 2.0, January 2004"]],
+    "Apache-2.0": [
+        [
+            "\"License\" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document.",
+            "\"Licensor\" shall mean the copyright owner or entity authorized by the copyright owner that is granting the License.",
+        ],
+    ],
     "GPL-2.0": [
-        ["GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
+        [f"The licenses for most software are {_SHARE} it.", f"By contrast, the GNU General Public License is {_FREE}"],
         [f"This program is free software; {_GNU.format('General Public License')}; either version 2 {_LATER}"],
         [f"This program is free software; {_GNU.format('General Public License version 2')}."],
     ],
-    "GPL-3.0": [["GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"]],
+    "GPL-3.0": [[f"The GNU General Public License {_COPYLEFT}.", f"The licenses for most software and other practical works are {_SHARE} the works."]],
     "LGPL-2.1": [
-        ["GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"],
+        [f"The licenses for most software are {_SHARE} it.", f"By contrast, the GNU General Public Licenses are {_FREE}"],
         [f"This library is free software; {_GNU.format('Lesser General Public License')}; either version 2.1 {_LATER}"],
     ],
     "LGPL-3.0": [
-        ["GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+        [
+            "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU"
+            " General Public License, supplemented by the additional permissions listed below."
+        ],
         [f"This program is free software: {_GNU.format('Lesser General Public License')}, either version 3 {_LATER}"],
     ],
     "AGPL-3.0": [
-        ["GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"],
+        [
+            f"The GNU Affero General Public License {_COPYLEFT}, specifically designed to ensure cooperation with the community in the"
+            " case of network server software."
+        ],
         [f"This program is free software: {_GNU.format('Affero General Public License')}, either version 3 {_LATER}"],
     ],
     "BSD-2-Clause": [
@@ -119,23 +134,38 @@ _MORE_RULES = {
         ]
         for both in ("and/or", "and")
     ],
-    "MPL-2.0": [["Mozilla Public License Version 2.0"]],
+    "MPL-2.0": [["\"Contributor\" means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software."]],
     "Unlicense": [["This is free and unencumbered software released into the public domain."]],
-    "CC0-1.0": [["CC0 1.0 Universal"]],
-    "CC-BY-4.0": [["Creative Commons Attribution 4.0 International Public License"]],
-    "CC-BY-SA-4.0": [["Creative Commons Attribution-ShareAlike 4.0 International Public License"]],
-    "CC-BY-NC-4.0": [["Creative Commons Attribution-NonCommercial 4.0 International Public License"]],
+    "CC0-1.0": [
+        [
+            "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights (defined"
+            " below) upon the creator and subsequent owner(s) (each and all, an \"owner\") of an original work of authorship and/or a"
+            " database (each, a \"Work\")."
+        ],
+    ],
 }
+for _id, _long in [("CC-BY", "Attribution"), ("CC-BY-SA", "Attribution-ShareAlike"), ("CC-BY-NC", "Attribution-NonCommercial")]:
+    _MORE_RULES[f"{_id}-4.0"] = [
+        [
+            "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this"
+            f" Creative Commons {_long} 4.0 International Public License (\"Public License\")."
+        ]
+    ]
 for _id, _names in _NAMES.items():
     LICENCE_RULES.setdefault(_id, []).extend([*_MORE_RULES[_id]] if _id in _MORE_RULES else [])
     LICENCE_RULES[_id].extend([f"Licensed under the {name} License."] for name in _names)
 
-_NOTICE = (
+_NOTICE_START = (
     r"^(?:(?:this |the |all )?(?:source )?(?:project|software|program|library|package|code|work|repository|module|file|tool|plugin"
     r"|application|app|content|dataset|documentation|document|framework|script)s? (?:is|are) )?"
-    r"(?:licen[sc]ed|released|distributed|published|provided|(?:made )?available) under (?:the terms (?:and conditions )?of )?(?:the |an |a )?"
-    r"(.*?)(?: licen[sc]e)?(?: see .*(?:licen[sc]e|copying).*)?$"
+    r"(?:(?:dual|double|multi) )?(?:licen[sc]ed|released|distributed|published|provided|(?:made )?available) under "
 )
+_NOTICE = _NOTICE_START + r"(?:the terms (?:and conditions )?of )?(?:the |an |a )?(.*?)(?: licen[sc]e)?(?: see .*(?:licen[sc]e|copying).*)?$"
+# A notice can offer several licences, and allow later versions.
+_CHOICE = r"(?<=^licensed under )(?:either|both|any)(?: of)? (?:the )?| at your (?:option|choice).*$"
+_OR = r"(?: licen[sc]e)? (?:or|and|with) (?:the )?(?!any later|later|revised|simplified)"
+_VERSIONS = r"(?: licen[sc]e)?(?: only| or (?:any )?later(?: version)?)?$"
+_FILE_TAG = "SPDX-License-Identifier:"
 # The clause names its owner, whose name may end a sentence of its own.
 _NAMES_CLAUSE = r"^.*nor the names of (?:its |their )?contributors may be used"
 
@@ -152,14 +182,22 @@ def normalised(sentence: Column) -> Column:
 
 
 def _one_wording(sentence: Column) -> Column:
-    """A normalised sentence, with the variable parts of notices and of the BSD names clause made equal."""
-    notice = F.regexp_replace(sentence, _NOTICE, "licensed under $1")
+    """A normalised sentence as a list, with the variable parts of notices and of the BSD names clause made equal.
+
+    A notice that names several licences becomes one notice for each.
+    """
+    notice = F.regexp_replace(F.regexp_replace(sentence, _NOTICE, "licensed under $1"), _CHOICE, "")
+    each = F.transform(F.split(notice, _OR), lambda x: F.regexp_replace(x, _VERSIONS, ""))
+    each = F.transform(each, lambda x, i: F.when(i == 0, x).otherwise(F.concat(F.lit("licensed under "), x)))
     clause = F.regexp_replace(sentence, _NAMES_CLAUSE, "nor the names of its contributors may be used")
-    return F.when(sentence.contains("nor the names of"), clause).when(sentence.contains("ed under ") | sentence.contains("available under "), notice).otherwise(sentence)
+    is_notice = sentence.rlike(_NOTICE_START)
+    return F.when(sentence.contains("nor the names of"), F.array(clause)).when(is_notice, each).otherwise(F.array(sentence))
 
 
 def _sentences(text: Column, also_at: str) -> Column:
-    return F.transform(F.transform(F.split(text, f"{_SENTENCE_END}|{also_at}"), normalised), _one_wording)
+    # Source files name their licence in a tag, which is read as a notice.
+    text = F.when(text.contains(_FILE_TAG), F.replace(text, F.lit(_FILE_TAG), F.lit("\n\nLicensed under "))).otherwise(text)
+    return F.flatten(F.transform(F.transform(F.split(text, f"{_SENTENCE_END}|{also_at}"), normalised), _one_wording))
 
 
 def _rule_table(spark: SparkSession, rules: dict[str, list[list[str]]]) -> tuple[list[str], dict[str, list[list[int]]]]:
