@@ -54,17 +54,30 @@ def users_per_step(users: DataFrame, depths: dict[str, DataFrame], n_steps: int)
     return grid.join(counts, "step", "left").select("step", *[F.coalesce(x, F.lit(0)).alias(x) for x in depths])
 
 
-def with_pause_sessions(events: DataFrame, pause_seconds: int = 1800) -> DataFrame:
+def with_pause_sessions(events: DataFrame, pause_seconds: int = 1800, slice_seconds: int = 6 * 3600) -> DataFrame:
     """Events with ``session_id`` replaced: a new session starts after a pause longer than ``pause_seconds``.
 
-    A session is named by the time of its first event, which no other session of the user shares.
+    A session is named by the time of its first event, which no other session of the user shares. Events are
+    sorted within time slices of each user, so that very busy users are spread over many tasks; only one
+    row for each slice is then compared with the slices before it.
     """
-    by_user = Window.partitionBy("user_id").orderBy("event_ts")
-    so_far = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pause = epoch_micros(F.col("event_ts")) - epoch_micros(F.lag("event_ts").over(by_user))
-    first = F.when(pause.isNull() | (pause > pause_seconds * MICROS_PER_SECOND), F.col("event_ts"))
-    started = events.withColumn("_first", first).withColumn("_first", F.last("_first", ignorenulls=True).over(so_far))
-    return started.withColumn("session_id", F.col("_first").cast("string")).drop("_first")
+    micros, longest = epoch_micros(F.col("event_ts")), pause_seconds * MICROS_PER_SECOND
+    in_slice = Window.partitionBy("user_id", "_slice").orderBy("event_ts")
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sliced = events.withColumn("_slice", F.floor(micros / F.lit(slice_seconds * MICROS_PER_SECOND)))
+    pause = micros - epoch_micros(F.lag("event_ts").over(in_slice))
+    sliced = sliced.withColumn("_first", F.when(pause > longest, F.col("event_ts")))
+    sliced = sliced.withColumn("_first", F.last("_first", ignorenulls=True).over(so_far))
+
+    by_user = Window.partitionBy("user_id").orderBy("_slice")
+    slices = sliced.groupBy("user_id", "_slice").agg(F.min("event_ts").alias("_lo"), F.max("event_ts").alias("_hi"), F.max("_first").alias("_inner"))
+    rest = epoch_micros(F.col("_lo")) - epoch_micros(F.lag("_hi").over(by_user))
+    slices = slices.withColumn("_border", F.when(rest.isNull() | (rest > longest), F.col("_lo")))
+    before = F.last(F.coalesce("_inner", "_border"), ignorenulls=True).over(by_user.rowsBetween(Window.unboundedPreceding, -1))
+    slices = slices.select(F.col("user_id").alias("_user"), F.col("_slice").alias("_at"), F.coalesce("_border", before).alias("_open"))
+
+    started = sliced.join(slices, F.col("user_id").eqNullSafe(F.col("_user")) & (F.col("_slice") == F.col("_at")))
+    return started.withColumn("session_id", F.coalesce("_first", "_open").cast("string")).select(*events.columns)
 
 
 def with_step_times(decoded: DataFrame, steps: Sequence[str], max_gap_minutes: int = st.DEFAULT_MAX_GAP_MINUTES) -> DataFrame:

@@ -65,3 +65,15 @@ def test_steps_beyond_the_window_need_a_later_start(spark):
     events = spark.createDataFrame(rows, "user_id string, event string, t string").select("user_id", "event", F.col("t").cast("timestamp_ntz").alias("event_ts"))
     got = journeys.funnel_across(events, ["a", "b"], 7 * 86400, ["user_id"]).collect()
     assert sorted(map(tuple, got)) == [("u", 2), ("v", 0)]
+
+
+def test_pauses_across_slices_of_a_user(spark):
+    """Sessions over made-up events are the same for any slice length, also where a session spans several slices."""
+    minutes = [0, 20, 45, 70, 100, 131, 131, 150, 400, 425, 450, 475, 1000]
+    rows = [(user, "x", f"2024-01-01 {m // 60:02d}:{m % 60:02d}:00", "e") for user in ("u", None) for m in minutes]
+    events = spark.createDataFrame(rows, "user_id string, session_id string, t string, event string")
+    events = events.select("user_id", "session_id", F.col("t").cast("timestamp_ntz").alias("event_ts"), "event")
+    for seconds in (600, 3600, 86400):
+        got = journeys.with_pause_sessions(events, slice_seconds=seconds).groupBy("user_id", "session_id").count().collect()
+        expected = [("2024-01-01 00:00:00", 5), ("2024-01-01 02:11:00", 3), ("2024-01-01 06:40:00", 4), ("2024-01-01 16:40:00", 1)]
+        assert sorted(map(str, map(tuple, got))) == sorted(str((user, *x)) for user in ("u", None) for x in expected)
