@@ -95,12 +95,13 @@ def conversion_drivers(decoded: DataFrame, steps: Sequence[str]) -> DataFrame:
     done = F.col("depth") == len(steps)
     used = with_step_times(decoded, steps).where("depth >= 1")
     before = F.filter("events", lambda e: e["event_ts"].isNotNull() & (~done | (e["event_ts"] <= F.col("_t")[len(steps) - 1])))
-    rows = used.select(done.cast("int").alias("done"), F.array_distinct(F.transform(before, lambda e: e["event"])).alias("tokens"))
-    total, converted = rows.agg(F.count(F.lit(1)), F.sum("done")).first()
-    by_token = rows.select("done", F.explode("tokens").alias("event")).groupBy("event")
+    # Every session also counts once under a null token, which gives the totals in the same pass.
+    tokens = F.array_append(F.array_distinct(F.transform(before, lambda e: e["event"])), F.lit(None))
+    by_token = used.select(done.cast("int").alias("done"), F.explode(tokens).alias("event")).groupBy("event")
     counts = by_token.agg(F.count(F.lit(1)).alias("sessions"), F.sum("done").alias("converted"))
-    share = converted / total if converted else None
-    return counts.withColumn("lift", F.col("converted") / F.col("sessions") / F.lit(share).cast("double"))
+    share = F.max(F.when(F.col("event").isNull(), F.col("converted") / F.col("sessions"))).over(Window.partitionBy(F.lit(1)))
+    lift = F.try_divide(F.col("converted") / F.col("sessions"), share)
+    return counts.withColumn("lift", lift).where("event is not null")
 
 
 def drop_off_next_events(decoded: DataFrame, steps: Sequence[str]) -> DataFrame:

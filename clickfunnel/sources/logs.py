@@ -125,6 +125,10 @@ def glob_to_regex(pattern: str) -> str:
 
 
 def select_files(lines: DataFrame, pattern: str) -> DataFrame:
-    """Keep the lines of files whose relative ``file_name`` matches a glob."""
-    return lines.where(F.col("file_name").rlike(glob_to_regex(pattern)))
+    """Keep the lines of files whose relative ``file_name`` matches a glob.
+
+    The pattern's fixed beginning is a condition of its own, which Parquet scans use to skip row groups.
+    """
+    fixed = re.match(r"[^*?\[{]*", pattern).group()
+    return lines.where(F.col("file_name").startswith(fixed) & F.col("file_name").rlike(glob_to_regex(pattern)))
 
