@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +23,8 @@ from clickfunnel.llm.tables import documents, texts
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-_CACHED_WORDS = 200_000
+_CACHED_TOKENS = 400_000
+_TEXT_BYTES = 1 << 22
 _RUN = re.compile(r"[^\W\d_]+")
 
 
@@ -36,11 +38,6 @@ def letter_words(text: str | None) -> Counter:
     return found
 
 
-def _grams(word: str, size: int) -> list[str]:
-    padded = f"_{word}_"
-    return [padded[i : i + size] for i in range(len(padded) - size + 1)]
-
-
 @dataclass
 class LanguageModel:
     """Log frequencies in each language: words as they are, n-grams after a ``#``."""
@@ -98,39 +95,70 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 20_000, least_count: i
 
 
 class _Scorer(dict):
-    """Row of each word in a table of scores; unseen words are backed off once and remembered."""
+    """Row of each token in a table of scores: the sum over its words for each language, then the number of its words.
+
+    Tokens are what white space parts, so texts can be cut without looking at each letter. Each is scored once and remembered.
+    """
 
     def __init__(self, model: LanguageModel) -> None:
         super().__init__()
-        self.model, self.size = model, len(model.table)
-        self.table = np.vstack([model.table, np.zeros((_CACHED_WORDS, len(model.languages)))])
-
-    def __missing__(self, word: str) -> int:
-        rows = self.model.rows
-        if word in rows:
-            self[word] = rows[word]
-            return rows[word]
-        score = np.zeros(len(self.model.languages))
-        for size in range(min(LONGEST_GRAM, len(word) + 2), 0, -1):
-            known = [rows[x] for x in (f"#{g}" for g in _grams(word, size)) if x in rows]
+        self.model = model
+        self.grams = {x[1:]: row for x, row in model.rows.items() if x[0] == "#"}
+        self.table = np.zeros((_CACHED_TOKENS, len(model.languages) + 1))
+
+    def _model_rows(self, word: str) -> list[int]:
+        """The word's row in the model, or those of its longest n-grams that the model knows."""
+        if word in self.model.rows:
+            return [self.model.rows[word]]
+        padded, grams = f"_{word}_", self.grams
+        for size in range(min(LONGEST_GRAM, len(padded)), 0, -1):
+            known = [grams[x] for x in [padded[i : i + size] for i in range(len(padded) - size + 1)] if x in grams]
             if known:
-                score = self.model.table[known].mean(axis=0)
-                break
-        row, self.size = self.size, self.size + 1
-        self.table[row] = score
-        self[word] = row
-        return row
-
-    def probabilities(self, words: Counter) -> np.ndarray:
-        if self.size + len(words) > len(self.table):
+                return known
+        return []
+
+    def _add(self, tokens: list[str]) -> None:
+        rows, weights, ends, words = [], [], [0], []
+        for token in tokens:
+            lower = token.lower()
+            found = [lower] if lower.isalpha() else list(letter_words(token).elements())
+            for word in found:
+                known = self._model_rows(word)
+                rows += known
+                weights += [1 / len(known)] * len(known) if known else []
+            ends.append(len(rows))
+            words.append(len(found))
+        new = self.table[len(self) : len(self) + len(tokens)]
+        new[:, :-1] = _sums(self.model.table[rows] * np.array(weights)[:, None], np.array(ends)) if rows else 0
+        new[:, -1] = words
+        self.update(zip(tokens, range(len(self), len(self) + len(tokens)), strict=True))
+
+    def scores(self, tokens: list[str]) -> np.ndarray:
+        """Rows of the table for different tokens."""
+        new = [x for x in tokens if x not in self]
+        if len(self) + len(new) > len(self.table):
             self.clear()
-            self.size = len(self.model.table)
-            if self.size + len(words) > len(self.table):
-                self.table = np.vstack([self.table, np.zeros((len(words), self.table.shape[1]))])
-        rows = [self[x] for x in words]
-        total = np.fromiter(words.values(), float, len(words)) @ self.table[rows]
-        likely = np.exp(total - total.max())
-        return likely / likely.sum()
+            new = tokens
+            if len(new) > len(self.table):
+                self.table = np.zeros((len(new), self.table.shape[1]))
+        self._add(new)
+        return self.table[[self[x] for x in tokens]]
+
+    def totals(self, column: pa.Array) -> np.ndarray:
+        """Sums of the scores of all tokens of each text."""
+        tokens = pc.utf8_split_whitespace(pc.fill_null(column, ""))
+        found, ends = tokens.flatten().dictionary_encode(), tokens.offsets.to_numpy()
+        scores, at = self.scores(found.dictionary.to_pylist()), found.indices.to_numpy()
+        return np.stack([_sums(x[at], ends - ends[0]) for x in scores.T], axis=1)
+
+
+def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sum of ``values`` between each two consecutive ``ends``."""
+    out = np.zeros((len(ends) - 1, *values.shape[1:]))
+    filled = np.diff(ends) > 0
+    if filled.any():
+        out[filled] = np.add.reduceat(values, ends[:-1][filled])
+    return out
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -145,18 +173,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         scorer = _Scorer(model)
-        for batch in batches:
-            found = []
-            for text in batch.column("text"):
-                words = letter_words(text.as_py())
-                if words and model.languages:
-                    likely = scorer.probabilities(words)
-                    found.append((model.languages[int(likely.argmax())], float(likely.max())))
-                else:
-                    found.append((UNDETERMINED, 0.0))
-            langs, scores = zip(*found, strict=True) if found else ((), ())
+        names = np.array([*model.languages, UNDETERMINED], object)
+        for piece in ta.pieces(batches, "text", size=_TEXT_BYTES):
+            best, score = np.full(piece.num_rows, -1), np.zeros(piece.num_rows)
+            if model.languages:
+                totals = scorer.totals(piece.column("text"))
+                spoken, totals = totals[:, -1] > 0, totals[:, :-1]
+                likely = np.exp(totals - totals.max(axis=1, keepdims=True))
+                likely /= likely.sum(axis=1, keepdims=True)
+                best[spoken], score[spoken] = likely.argmax(axis=1)[spoken], likely.max(axis=1)[spoken]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())], [*batch.schema.names, "lang_pred", "score"]
+                [*piece.columns, pa.array(names[best], pa.string()), pa.array(score)], [*piece.schema.names, "lang_pred", "score"]
             )
 
     docs = texts(docs).drop("lang_pred", "score")

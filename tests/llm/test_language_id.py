@@ -1,6 +1,9 @@
+import numpy as np
+import pytest
 from documents import frame, odd_texts
 
-from clickfunnel.llm.language_id import fit_languages, identify_languages
+from clickfunnel.llm import language_id
+from clickfunnel.llm.language_id import fit_languages, identify_languages, letter_words
 
 SENTENCES = {
     "en": "the house stands by the river and the children play with their dog in the garden after school every day",
@@ -35,3 +38,27 @@ def test_texts_without_letters_are_undetermined(spark):
 def test_nothing_to_learn_from(spark):
     assert predicted(spark, ["some text"], fit_languages(frame(spark, ["no label"]))) == [("und", 0.0)]
     assert predicted(spark, [], fit_languages(labelled(spark))) == []
+
+
+@pytest.mark.parametrize("cached", [2, 400_000])
+def test_scores_are_sums_over_all_words(spark, monkeypatch, cached):
+    monkeypatch.setattr(language_id, "_CACHED_TOKENS", cached)
+    model = fit_languages(labelled(spark))
+    texts = ["The dog, the dog-house; los-perros", "İstanbul ΑΣ. x½y kinder\u00a0garten", "", "12 !", "qqq", "el perro spielt"]
+
+    def rows(word):
+        padded = f"_{word}_"
+        for size in (4, 3, 2, 1):
+            known = [model.rows[x] for x in (f"#{padded[i : i + size]}" for i in range(len(padded) - size + 1)) if x in model.rows]
+            if known:
+                return known
+        return []
+
+    totals = language_id._Scorer(model).totals(frame(spark, texts).toArrow()["text"].combine_chunks())
+    for text, total in zip(texts, totals, strict=True):
+        words = letter_words(text)
+        want = np.zeros(len(model.languages))
+        for word, n in words.items():
+            known = [model.rows[word]] if word in model.rows else rows(word)
+            want += n * model.table[known].mean(axis=0) if known else 0
+        assert total == pytest.approx([*want, words.total()])
