@@ -10,29 +10,23 @@ the current table is each session's row from its highest batch. Every few
 batches a snapshot of the current rows is written, so readers combine the
 latest snapshot with the batches after it.
 
-The per-day funnel needs each changed session's previous version as well, so a
-pandas stateful operator keeps every session's events in the state store and
-emits the new and the previous path; the funnel depth of both is computed with
-the batch expressions, and the differences are folded into a small per-day
-counts table, one version per batch.
+The per-day funnel needs each changed session's previous version as well, so the
+same kind of aggregation keeps every event together with the time of its
+micro-batch and gives the new and the previous path; the funnel depth of both is
+computed with the batch expressions, and the differences are folded into a small
+per-day counts table, one version per batch.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickfunnel.functions import paths as pt
 from clickfunnel.functions import steps as st
-from clickfunnel.functions.times import epoch_micros
 from clickfunnel.operators import sessions
 from clickfunnel.operators.sessions import KEY, SESSION_COLUMNS
 from clickfunnel.sources import storage
@@ -40,11 +34,6 @@ from clickfunnel.streaming.ingest import parsed_events_with_quality
 
 BATCH_COLUMN = "batch_id"
 
-# The pandas state function runs on executors; ship it by value so they need
-# not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def session_updates(lines: DataFrame) -> DataFrame:
     """Streaming aggregation: the full current row of every session a batch touches."""
     events = parsed_events_with_quality(lines)
@@ -145,46 +134,25 @@ def read_current_sessions(spark: SparkSession, sink: str) -> DataFrame:
     return sessions.latest_version(rows, BATCH_COLUMN).select(*SESSION_COLUMNS)
 
 
-# Per-session state of the funnel operator: event times (epoch microseconds) and tokens.
-_STATE_SCHEMA = "ts_us array<bigint>, events array<string>"
-_CHANGE_SCHEMA = "user_id string, session_id string, event_dt string, events string, prev_event_dt string, prev_events string"
-_EPOCH = dt.datetime(1970, 1, 1)
-
-
-def _path_of(ts_us: list, events: list) -> tuple[str | None, str | None]:
-    if not ts_us:
-        return None, None
-    order = sorted(zip(ts_us, events))
-    day = (_EPOCH + dt.timedelta(microseconds=order[0][0])).date().isoformat()
-    return day, ",".join(e for _, e in order)
-
-
-def _track_session(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a batch's events to a session's state; emit its new and previous path and date."""
-    ts_us, events = ([], []) if not state.exists else (list(state.get[0]), list(state.get[1]))
-    prev_day, prev_path = _path_of(ts_us, events)
-    for pdf in batches:
-        ts_us.extend(int(x) for x in pdf["ts_us"])
-        events.extend(pdf["event"].tolist())
-    state.update((ts_us, events))
-    day, path = _path_of(ts_us, events)
-    yield pd.DataFrame(
-        {
-            "user_id": [key[0]],
-            "session_id": [key[1]],
-            "event_dt": [day],
-            "events": [path],
-            "prev_event_dt": [prev_day],
-            "prev_events": [prev_path],
-        }
-    )
-
-
 def session_changes(lines: DataFrame) -> DataFrame:
-    """Streaming: per touched session, its new and previous (date, path)."""
-    events = parsed_events_with_quality(lines).select(*KEY, epoch_micros(F.col("event_ts")).alias("ts_us"), "event")
-    return events.groupBy(*KEY).applyInPandasWithState(
-        _track_session, _CHANGE_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    """Streaming: per touched session, its new and previous (date, path).
+
+    Each event is kept with the time of the micro-batch that brought it, so the previous version is made of the
+    events of other batches. A replayed batch has the same time again, from the checkpoint.
+    """
+    batch_time = F.unix_micros(F.current_timestamp())
+    events = parsed_events_with_quality(lines).withColumn("arrived", batch_time)
+    kept = events.groupBy(*KEY).agg(F.collect_list(F.struct("event_ts", "event", "arrived")).alias("_kept"))
+    kept = kept.withColumn("_old", F.filter("_kept", lambda x: x["arrived"] != batch_time))
+
+    def version(name: str) -> tuple[Column, Column]:
+        timed = F.transform(name, lambda x: pt.timed_event(x["event_ts"], x["event"]))
+        day = F.to_date(F.array_min(F.transform(name, lambda x: x["event_ts"])))
+        return day, F.when(F.size(name) > 0, pt.path_text(pt.sorted_events(timed)))
+
+    (day, path), (prev_day, prev_path) = version("_kept"), version("_old")
+    return kept.select(
+        *KEY, day.alias("event_dt"), path.alias("events"), prev_day.alias("prev_event_dt"), prev_path.alias("prev_events")
     )
 
 
@@ -194,18 +162,14 @@ def _counts_columns(n_steps: int) -> list[str]:
 
 def funnel_deltas(changes: DataFrame, steps: Sequence[str]) -> DataFrame:
     """Per day, the change in session and step counts caused by a batch of session changes."""
-    n = len(steps)
-
-    def side(day: str, path: str, sign: int) -> DataFrame:
-        d = st.ordered_depth(F.col(path), steps)
-        return changes.where(F.col(path).isNotNull()).select(
-            F.col(day).cast("date").alias("event_dt"),
-            F.lit(sign).alias("total_events"),
-            *[(F.when(d >= k, sign).otherwise(0)).alias(f"funnel_step{k}") for k in range(1, n + 1)],
-        )
-
-    both = side("event_dt", "events", 1).unionByName(side("prev_event_dt", "prev_events", -1))
-    return both.groupBy("event_dt").agg(*[F.sum(c).cast("bigint").alias(c) for c in _counts_columns(n)])
+    # Both versions come from one pass: reading the changes twice would update every session's state twice.
+    new = F.struct(F.lit(1).alias("sign"), "event_dt", "events")
+    old = F.struct(F.lit(-1).alias("sign"), F.col("prev_event_dt").alias("event_dt"), F.col("prev_events").alias("events"))
+    versions = changes.select(F.inline(F.array(new, old))).where(F.col("events").isNotNull())
+    versions = versions.select("event_dt", "sign", st.ordered_depth(F.col("events"), steps).alias("depth"))
+    reached = [F.sum(F.when(F.col("depth") >= k, F.col("sign")).otherwise(0)) for k in range(len(steps) + 1)]
+    names = _counts_columns(len(steps))
+    return versions.groupBy("event_dt").agg(*[n.cast("bigint").alias(c) for n, c in zip(reached, names, strict=True)])
 
 
 def _committed_versions(spark: SparkSession, sink: str) -> list[int]:

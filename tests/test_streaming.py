@@ -100,3 +100,12 @@ def test_token_counts_close_hours_and_count_late_rows(spark, tmp_path):
     assert ("2016-11-19 01:00:00", 1) in rows
     assert all(n == 1 for _, n in rows)
     assert stream_tokens.late_rows_dropped(q) == 1
+
+
+def test_funnel_stream_updates_each_session_once(spark, tmp_path):
+    write_golden_files(tmp_path / "landing", with_bad=False)
+    lines = log_line_stream(spark, str(tmp_path / "landing"))
+    q = stream_sessions.start_funnel_by_day(lines, FUNNEL, str(tmp_path / "funnel"), str(tmp_path / "ckpt"), available_now=True)
+    q.awaitTermination()
+    updated = sum(op["numRowsUpdated"] for p in q.recentProgress for op in p["stateOperators"])
+    assert updated == len({(session, user) for session, user, _, _, _ in GOLDEN})
