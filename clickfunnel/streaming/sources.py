@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickfunnel.sources.logs import _root_path, _root_uri, relative_file_name
+from clickfunnel.sources.logs import _root_path, _root_uri, list_in_few_tasks, relative_file_name
 
 # Files are remembered for this long, so late re-deliveries are still recognized.
 MAX_FILE_AGE = "36500d"
@@ -21,6 +21,7 @@ def log_line_stream(
 ) -> DataFrame:
     """Stream of ``file_name`` (relative to ``root``) and ``value``, one row per line."""
     base = _root_uri(spark, root)
+    list_in_few_tasks(spark)
     reader = spark.readStream.format("text").option("lineSep", "\n").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

@@ -7,6 +7,7 @@ import time
 
 from builders import FUNNEL, GOLDEN, golden_lines, log_line
 from clickfunnel.operators import funnel, ingest, sessions
+from clickfunnel.sources import logs
 from clickfunnel.streaming import ingest as stream_ingest
 from clickfunnel.streaming import sessions as stream_sessions
 from clickfunnel.streaming import tokens as stream_tokens
@@ -109,3 +110,12 @@ def test_funnel_stream_updates_each_session_once(spark, tmp_path):
     q.awaitTermination()
     updated = sum(op["numRowsUpdated"] for p in q.recentProgress for op in p["stateOperators"])
     assert updated == len({(session, user) for session, user, _, _, _ in GOLDEN})
+
+
+def test_many_files_are_listed_in_few_tasks(spark, tmp_path):
+    write_golden_files(tmp_path / "landing")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    for read in (log_line_stream, logs.read_logs):
+        spark.conf.unset(setting)
+        read(spark, str(tmp_path / "landing"), "raw/*/*/*")
+        assert int(spark.conf.get(setting)) <= 4 * spark.sparkContext.defaultParallelism
