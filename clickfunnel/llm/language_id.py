@@ -103,16 +103,16 @@ class _Scorer(dict):
     def __init__(self, model: LanguageModel) -> None:
         super().__init__()
         self.model = model
-        self.grams = {x[1:]: row for x, row in model.rows.items() if x[0] == "#"}
         self.table = np.zeros((_CACHED_TOKENS, len(model.languages) + 1))
 
     def _model_rows(self, word: str) -> list[int]:
         """The word's row in the model, or those of its longest n-grams that the model knows."""
-        if word in self.model.rows:
-            return [self.model.rows[word]]
-        padded, grams = f"_{word}_", self.grams
+        rows = self.model.rows
+        if word in rows:
+            return [rows[word]]
+        padded = f"_{word}_"
         for size in range(min(LONGEST_GRAM, len(padded)), 0, -1):
-            known = [grams[x] for x in [padded[i : i + size] for i in range(len(padded) - size + 1)] if x in grams]
+            known = [rows[x] for x in [f"#{padded[i : i + size]}" for i in range(len(padded) - size + 1)] if x in rows]
             if known:
                 return known
         return []

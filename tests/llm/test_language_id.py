@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from documents import frame, odd_texts
@@ -62,3 +64,13 @@ def test_scores_are_sums_over_all_words(spark, monkeypatch, cached):
             known = [model.rows[word]] if word in model.rows else rows(word)
             want += n * model.table[known].mean(axis=0) if known else 0
         assert total == pytest.approx([*want, words.total()])
+
+
+def test_scoring_keeps_no_copy_of_the_model():
+    rows = {f"#{i}": i for i in range(100_000)}
+    model = language_id.LanguageModel(["en"], rows, np.zeros((len(rows), 1)))
+    tracemalloc.start()
+    scorer = language_id._Scorer(model)
+    used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert used - scorer.table.nbytes < 1_000_000
