@@ -59,6 +59,31 @@ def best_fit(sizes: np.ndarray, lengths: tuple[int, ...], overhead: float = 16.0
     return bins, places, np.array(sorted(lengths))[np.searchsorted(sorted(lengths), filled)]
 
 
+def _pieces(rows: pa.Table, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ChunkedArray]:
+    """Cut texts into pieces of at most ``most`` words: each one's row, first word, number of words and text.
+
+    Words are looked for in a few texts at a time, since their places take several times the memory of the texts.
+    """
+    docs, firsts, sizes, cuts, done = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], 0
+    for some in ta.pieces(rows.to_batches(), "text"):
+        data, offsets = ta.text_bytes(some.column("text"))
+        starts, ends = ta.word_bounds(data, offsets)
+        before = np.searchsorted(starts, offsets)
+        counts = np.diff(before)
+        pieces = -(-counts // most)
+        doc = np.repeat(np.arange(len(pieces)), pieces)
+        first = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * most
+        n = np.minimum(counts[doc] - first, most)
+        at = before[doc] + first
+        texts = [data[a:b].tobytes() for a, b in zip(starts[at], ends[at + n - 1], strict=True)]
+        cuts.append(pa.array(texts, pa.binary()).cast(pa.string()))
+        docs.append(doc + done)
+        firsts.append(first)
+        sizes.append(n)
+        done += some.num_rows
+    return np.concatenate(docs), np.concatenate(firsts), np.concatenate(sizes), pa.chunked_array(cuts, pa.string())
+
+
 def pack_documents(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
     """Place all words of ``docs`` (``doc_id``, ``text``) in sequences of the permitted lengths.
 
@@ -76,14 +101,8 @@ def pack_documents(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataF
 
     def packed(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks().sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        found = ta.words(pa.concat_arrays(rows.column("text").chunks))
-        pieces = -(-found.counts // most)
-        doc = np.repeat(np.arange(len(pieces)), pieces)
-        first = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * most
-        n = np.minimum(found.counts[doc] - first, most)
+        doc, first, n, cut = _pieces(rows, most)
         bins, places, held = best_fit(n + 1, lengths)
-        start = found.starts[found.first[doc] + first]
-        end = found.ends[found.first[doc] + first + n - 1]
         name = rows.column("group")[0].as_py()
         return pa.table(
             {
@@ -93,7 +112,7 @@ def pack_documents(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataF
                 "doc_id": rows.column("doc_id").take(pa.array(doc)),
                 "first_word": first.astype(np.int64),
                 "n_words": n.astype(np.int32),
-                "text": pa.array([found.data[a:b].tobytes() for a, b in zip(start, end, strict=True)], pa.binary()).cast(pa.string()),
+                "text": cut,
             }
         )
 

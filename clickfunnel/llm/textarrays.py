@@ -82,18 +82,23 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets.astype(np.int64) - int(offsets[0])
 
 
-def words(column: pa.Array, lower: bool = False) -> Words:
-    """Cut and hash the words of every document of a string column."""
-    data, offsets = text_bytes(column)
-    if lower:
-        data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of consecutive documents start and end in their bytes."""
     inside = (data != 32) & ((data < 9) | (data > 13))
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1] | edge[1:-1]
     stops[:-1] &= ~inside[1:] | edge[1:-1]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+    return np.flatnonzero(begins), np.flatnonzero(stops) + 1
+
+
+def words(column: pa.Array, lower: bool = False) -> Words:
+    """Cut and hash the words of every document of a string column."""
+    data, offsets = text_bytes(column)
+    if lower:
+        data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
+    starts, ends = word_bounds(data, offsets)
     hashes = np.zeros(len(starts), np.uint64)
     at = 0
     while at < len(starts):

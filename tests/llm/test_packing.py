@@ -1,7 +1,11 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from documents import frame, odd_texts, words
 
+from clickfunnel.llm import packing
 from clickfunnel.llm.packing import best_fit, pack_documents
 
 
@@ -38,3 +42,16 @@ def test_every_word_has_its_place(spark, lengths):
 
 def test_empty_table(spark):
     assert pack_documents(frame(spark, [])).collect() == []
+
+
+def test_cutting_many_texts_takes_little_more_memory_than_the_texts():
+    # Texts made up for this test.
+    texts = [f"{i} " + "some short words " * 120 for i in range(2000)]
+    rows = pa.table({"doc_id": range(len(texts)), "text": texts})
+    tracemalloc.start()
+    _, first, n, cut = packing._pieces(rows, 100)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 2 * rows.column("text").nbytes
+    assert n.sum() == sum(len(x.split()) for x in texts) and first.max() == 300
+    assert " ".join(cut.to_pylist()).split() == " ".join(texts).split()
