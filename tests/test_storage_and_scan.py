@@ -125,3 +125,17 @@ def test_number_of_files_follows_the_data(spark, tmp_path):
     )
     storage.write_partitioned(rows, str(tmp_path / "t"))
     assert len(list((tmp_path / "t").glob("event_dt=*/*.parquet"))) == 10
+
+
+def test_numbering_lines_leaves_them_where_they_are(spark, tmp_path):
+    spark.range(5000).select(F.sha2(F.col("id").cast("string"), 256)).coalesce(1).write.text(str(tmp_path / "logs"))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(setting)
+    spark.conf.set(setting, "50000")
+    try:
+        lines = logs.read_logs(spark, str(tmp_path / "logs"), "*.txt")
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.line_no for r in lines.collect()) == list(range(1, 5001))
+    finally:
+        spark.conf.set(setting, old)
+    assert "Exchange hashpartitioning" not in plan
