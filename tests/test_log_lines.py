@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import lines_df, log_line
+from clickfunnel.functions.fields import split_fields
 from clickfunnel.operators import ingest
 from clickfunnel.plans.ingest_jobs import ingest_events, ingest_events_quarantine
 from clickfunnel.sources import storage, tables
@@ -85,3 +87,16 @@ def test_quarantine_and_event_table_add_up_to_the_input(spark, small, tmp_path):
     events = spark.read.parquet(str(root / "events"))
     assert quarantine.count() + events.count() == tables.log_lines(spark, small).count()
     assert {r.reason for r in quarantine.select("reason").distinct().collect()} <= {"short", "bad_time"}
+
+
+def test_only_lines_ending_with_a_separator_are_trimmed(spark):
+    fields = spark.createDataFrame([("a|b",), ("a||b||",), ("||",), ("",), (None,)], "value string").select(split_fields(F.col("value")).alias("f"))
+    assert [r.f for r in fields.collect()] == [["a", "b"], ["a", "", "b"], [], [], None]
+    stored = spark.range(1).select(F.col("id").cast("string").alias("value")).select(split_fields(F.col("value")))
+    assert "endswith" in stored._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_the_time_of_a_line_is_parsed_once(spark, tmp_path):
+    spark.range(1).select(F.col("id").cast("string").alias("value")).write.text(str(tmp_path / "lines"))
+    events = ingest.parse_lines(spark.read.text(str(tmp_path / "lines")))
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("try_cast(") == 1
